@@ -2,23 +2,41 @@
 
 Every function here reads the stored tables and feeds under ``root`` with
 their declared schemas, runs one operator over the whole tables and returns
-the result as a DataFrame (lazily, where the job allows). Jobs that write
-tables take their output folder under the session's checkpoint folder.
-The names match the operator they run.
+the result as a DataFrame. Jobs that write tables put them in a new folder
+under the session's checkpoint folder (``spark.checkpoint.dir``), never
+next to their input. The names match the operator they run.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from agora.operators import counters, erasure, ingest, lookups, reports, rows, search, validation
+from agora.plans.daily_ingest import run_daily_ingest
+from agora.session import DEFAULT_NOW, scratch_path
+from agora.sources import store
+from agora.sources.store import bootstrap_namespace, load_published, write_tables
+from agora.sources.tables import id_list, load_dataset, read_table
 
-from agora.operators import lookups, reports
-from agora.sources.tables import id_list, read_table
+# Query text of the single-query search jobs.
+DEFAULT_QUERY = "mong sách quứng"
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _erase_ids(spark: SparkSession, root: str) -> DataFrame:
+    return id_list(_t(spark, root, "erase_requests"))
+
+
+def _stored(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {n: _t(spark, root, n) for n in ("users", "posts", "comments", "likes", "friends")}
+
+
 # --- reports -----------------------------------------------------------------
 
 def user_activity_report(spark: SparkSession, root: str) -> DataFrame:
@@ -67,12 +85,12 @@ def post_engagement(spark: SparkSession, root: str) -> DataFrame:
 
 def posts_by_author(spark: SparkSession, root: str) -> DataFrame:
     """Posts of the users named in the erase requests."""
-    return lookups.posts_by_author(_t(spark, root, "posts"), id_list(_t(spark, root, "erase_requests")))
+    return lookups.posts_by_author(_t(spark, root, "posts"), _erase_ids(spark, root))
 
 
 def friend_edges_of(spark: SparkSession, root: str) -> DataFrame:
     """Edges sent or received by the users named in the erase requests."""
-    return lookups.friend_edges_of(_t(spark, root, "friends"), id_list(_t(spark, root, "erase_requests")))
+    return lookups.friend_edges_of(_t(spark, root, "friends"), _erase_ids(spark, root))
 
 
 def identity_taken(spark: SparkSession, root: str) -> DataFrame:
@@ -88,8 +106,281 @@ def friend_pair_lookup(spark: SparkSession, root: str) -> DataFrame:
 def interactions_on_author_posts(spark: SparkSession, root: str) -> DataFrame:
     """Likes and comments on posts written by the users named in the erase requests."""
     return lookups.interactions_on_author_posts(
-        _t(spark, root, "posts"),
-        _t(spark, root, "likes"),
-        _t(spark, root, "comments"),
-        id_list(_t(spark, root, "erase_requests")),
+        _t(spark, root, "posts"), _t(spark, root, "likes"), _t(spark, root, "comments"), _erase_ids(spark, root)
+    )
+
+
+# --- rows ---------------------------------------------------------------------
+
+def append_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Friend requests appended unchecked to the friends table, columns by name."""
+    return rows.append_rows(_t(spark, root, "friends"), rows.requests_as_friends(_t(spark, root, "friend_requests")))
+
+
+def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    """New post ids for every post request, after the largest stored post id, in seq order."""
+    from agora.functions.ids import assign_ids as number, last_issued_id
+
+    last = last_issued_id(_t(spark, root, "posts"), "post_id")
+    return number(_t(spark, root, "post_requests").select("seq"), "seq", last).select("seq", "new_id")
+
+
+# --- counters -----------------------------------------------------------------
+
+def _removed(spark: SparkSession, root: str, table: str) -> DataFrame:
+    posts, ids = _t(spark, root, "posts"), _erase_ids(spark, root)
+    if table == "likes":
+        marked = erasure.erase_likes(posts, _t(spark, root, "likes"), ids)
+    else:
+        marked = erasure.erase_comments(posts, _t(spark, root, "comments"), ids)
+    return marked.where("removed")
+
+
+def like_count_decrement(spark: SparkSession, root: str) -> DataFrame:
+    """Like counters lowered for the likes that erasing the listed users removes."""
+    return counters.like_count_decrement(_t(spark, root, "posts"), _removed(spark, root, "likes"))
+
+
+def comment_count_decrement(spark: SparkSession, root: str) -> DataFrame:
+    """Comment counters lowered for the comments that erasing the listed users removes."""
+    return counters.comment_count_decrement(_t(spark, root, "posts"), _removed(spark, root, "comments"))
+
+
+def counter_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Recounted counters per post and their drift from the stored ones."""
+    return counters.counter_reconcile(_t(spark, root, "posts"), _t(spark, root, "likes"), _t(spark, root, "comments"))
+
+
+def counter_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Write posts with recounted counters to a new folder; return the posts that changed."""
+    repaired, changes = counters.counter_repair(
+        _t(spark, root, "posts"), _t(spark, root, "likes"), _t(spark, root, "comments")
+    )
+    out = scratch_path(spark, "counter_repair")
+    write_tables({"posts": repaired}, out)
+    return changes
+
+
+def validate_counter_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Reason per distinct change (NULL when valid); quarantined changes are written apart."""
+    judged = counters.judge_counter_changes(_t(spark, root, "posts"), _t(spark, root, "counter_changes"))
+    out = scratch_path(spark, "counter_changes")
+    judged.where("reason IS NOT NULL").write.mode("errorifexists").parquet(f"{out}/quarantined.parquet")
+    judged.where("reason IS NULL").drop("reason").write.mode("errorifexists").parquet(f"{out}/valid.parquet")
+    return judged.select("seq", "reason")
+
+
+def replay_counter_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Counters after applying the valid change feed in seq order with the zero floor."""
+    return counters.replay_counter_changes(_t(spark, root, "posts"), _t(spark, root, "counter_changes"))
+
+
+def feed_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Copies per seq of the two feeds that carry redelivered rows."""
+    return counters.feed_copies(_t(spark, root, "like_requests"), "like_requests").unionByName(
+        counters.feed_copies(_t(spark, root, "counter_changes"), "counter_changes")
+    )
+
+
+# --- validation ----------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs in required columns of the stored tables."""
+    return validation.check_not_null(_stored(spark, root))
+
+
+def check_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """Strings longer than their declared size."""
+    return validation.check_lengths(_stored(spark, root))
+
+
+def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated keys, usernames, emails and like pairs."""
+    return validation.check_unique_keys(_stored(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """References to users or posts that do not exist."""
+    return validation.check_foreign_keys(_stored(spark, root))
+
+
+def check_friend_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Stored edges the friend guard would have refused."""
+    return validation.check_friend_pairs(_t(spark, root, "friends"))
+
+
+def check_delete_restrict(spark: SparkSession, root: str) -> DataFrame:
+    """Child rows blocking a plain delete of each listed user."""
+    return validation.check_delete_restrict(_stored(spark, root), _erase_ids(spark, root))
+
+
+def dataset_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Finding counts per table and check; flagged rows are quarantined by table and check."""
+    return validation.dataset_audit(_stored(spark, root), quarantine_path=scratch_path(spark, "quarantine"))
+
+
+def reject_summary(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Refused sign-up requests by reason; strict mode fails before anything is written."""
+    result = ingest.register_users(_t(spark, root, "users"), _t(spark, root, "signup_requests"))
+    summary = ingest.reject_summary(result.verdicts, strict=strict)
+    return summary
+
+
+# --- ingestion ------------------------------------------------------------------
+
+def _write_result(spark: SparkSession, name: str, result: ingest.Ingested, tables: tuple[str, ...]) -> None:
+    out = scratch_path(spark, name)
+    write_tables({t: result.tables[t] for t in tables}, out)
+    result.verdicts.write.mode("errorifexists").parquet(f"{out}/verdicts.parquet")
+
+
+def register_users(spark: SparkSession, root: str) -> DataFrame:
+    """Verdicts and new ids for every sign-up request; users with accepted rows appended are written."""
+    result = ingest.register_users(_t(spark, root, "users"), _t(spark, root, "signup_requests"))
+    _write_result(spark, "register_users", result, ("users",))
+    return result.verdicts
+
+
+def ingest_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Verdicts and new ids for every post request; posts with accepted rows appended are written."""
+    result = ingest.ingest_posts(_t(spark, root, "users"), _t(spark, root, "posts"), _t(spark, root, "post_requests"))
+    _write_result(spark, "ingest_posts", result, ("posts",))
+    return result.verdicts
+
+
+def ingest_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Verdicts and new ids for every comment request; comments and raised counters are written."""
+    result = ingest.ingest_comments(
+        _t(spark, root, "users"), _t(spark, root, "posts"), _t(spark, root, "comments"), _t(spark, root, "comment_requests")
+    )
+    _write_result(spark, "ingest_comments", result, ("comments", "posts"))
+    return result.verdicts
+
+
+def ingest_likes(spark: SparkSession, root: str) -> DataFrame:
+    """Verdicts and new ids for every distinct like request; likes and raised counters are written."""
+    result = ingest.ingest_likes(
+        _t(spark, root, "users"), _t(spark, root, "posts"), _t(spark, root, "likes"), _t(spark, root, "like_requests")
+    )
+    _write_result(spark, "ingest_likes", result, ("likes", "posts"))
+    return result.verdicts
+
+
+def ingest_friend_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Verdicts and new ids for every friend request; friends with accepted edges appended are written."""
+    result = ingest.ingest_friend_requests(
+        _t(spark, root, "users"), _t(spark, root, "friends"), _t(spark, root, "friend_requests")
+    )
+    _write_result(spark, "ingest_friend_requests", result, ("friends",))
+    return result.verdicts
+
+
+def daily_ingest_run(spark: SparkSession, root: str) -> DataFrame:
+    """All five feeds in order into one dataset, published all or nothing; verdict counts per feed."""
+    return run_daily_ingest(spark, root, scratch_path(spark, "daily_ingest"))
+
+
+# --- erasure --------------------------------------------------------------------
+
+def erase_likes(spark: SparkSession, root: str) -> DataFrame:
+    """Every like, marked removed if erasing the listed users removes it."""
+    return erasure.erase_likes(_t(spark, root, "posts"), _t(spark, root, "likes"), _erase_ids(spark, root)).select(
+        "like_id", "post_id", "user_id", "removed"
+    )
+
+
+def erase_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Every comment, marked removed if erasing the listed users removes it."""
+    return erasure.erase_comments(
+        _t(spark, root, "posts"), _t(spark, root, "comments"), _erase_ids(spark, root)
+    ).select("comment_id", "post_id", "user_id", "removed")
+
+
+def erase_friendships(spark: SparkSession, root: str) -> DataFrame:
+    """Every edge, marked removed if a listed user sent or received it."""
+    return erasure.erase_friendships(_t(spark, root, "friends"), _erase_ids(spark, root)).select(
+        "friendship_id", "user_id", "friend_id", "removed"
+    )
+
+
+def erase_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Every post, marked removed if a listed user wrote it."""
+    return erasure.erase_posts(_t(spark, root, "posts"), _erase_ids(spark, root)).select("post_id", "user_id", "removed")
+
+
+def post_delete_log(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Audit rows for the posts that erasing the listed users removes, appended to a post log table."""
+    removed = erasure.erase_posts(_t(spark, root, "posts"), _erase_ids(spark, root)).where("removed")
+    log = erasure.post_delete_log(removed, now, 0)
+    out = scratch_path(spark, "post_logs")
+    log.write.mode("append").parquet(f"{out}/post_logs.parquet")
+    return log
+
+
+def erase_users(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Erase the listed users; the new dataset is published to a new folder; summary per table."""
+    ds = load_dataset(spark, root)
+    erased = erasure.erase_users(ds, _t(spark, root, "erase_requests"), now)
+    location = scratch_path(spark, "erased")
+    store.publish_dataset(erased, location)
+    return erasure.table_summary(load_published(spark, location))
+
+
+def erase_impact_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per listed user, what erasing that user alone would remove."""
+    t = _stored(spark, root)
+    return erasure.erase_impact_report(
+        t["users"], t["posts"], t["likes"], t["comments"], t["friends"], _t(spark, root, "erase_requests")
+    )
+
+
+# --- search ---------------------------------------------------------------------
+
+def fulltext_index(spark: SparkSession, root: str) -> DataFrame:
+    """Postings (term, post_id, tf) over post content."""
+    return search.fulltext_index(_t(spark, root, "posts"))
+
+
+def _n_docs(posts: DataFrame) -> int:
+    return int(search.count_documents(posts).first()["n_docs"])
+
+
+def fulltext_search(spark: SparkSession, root: str, query: str = DEFAULT_QUERY, k: int = 10, require_all: bool = False) -> DataFrame:
+    """Top k posts for a query by TF-IDF score."""
+    posts = _t(spark, root, "posts")
+    return search.fulltext_search(search.fulltext_index(posts), _n_docs(posts), query, k, require_all)
+
+
+def fulltext_natural_language_search(spark: SparkSession, root: str, query: str = DEFAULT_QUERY, k: int = 10) -> DataFrame:
+    """Relevance search as a natural-language full-text index answers it: stopwords out, relevance above 0."""
+    posts = _t(spark, root, "posts")
+    index = search.fulltext_index(posts, stopwords=search.INNODB_STOPWORDS)
+    return search.fulltext_search(
+        index, _n_docs(posts), query, k, stopwords=search.INNODB_STOPWORDS, positive_only=True
     )
+
+
+def fulltext_search_batch(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Top ten posts for every comment request's text."""
+    posts = _t(spark, root, "posts")
+    queries = _t(spark, root, "comment_requests").select("seq", F.col("content").alias("text"))
+    return search.fulltext_search_batch(search.fulltext_index(posts), _n_docs(posts), queries, k)
+
+
+def approx_top_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 terms held by the most posts."""
+    return search.approx_top_terms(_t(spark, root, "posts"))
+
+
+# --- datasets -------------------------------------------------------------------
+
+def publish_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Write the stored tables to a new folder, audit them there, report rows and findings."""
+    return store.publish_dataset(_stored(spark, root), scratch_path(spark, "published"))
+
+
+def dataset_bootstrap(spark: SparkSession, root: str, database: str = "agora") -> DataFrame:
+    """Create the namespace if missing and replace its six tables with typed copies."""
+    location = scratch_path(spark, "warehouse")
+    return bootstrap_namespace(spark, database, _stored(spark, root), location)
+

@@ -106,6 +106,12 @@ def update_activity_report(
     )
 
 
+def store_report(report: DataFrame, location: str) -> DataFrame:
+    """Write a report to ``location`` (which must not exist) and return it as written."""
+    report.write.mode("errorifexists").parquet(location)
+    return report.sparkSession.read.parquet(location)
+
+
 def most_active_users(report: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` users with the highest posts + likes + comments, ties by smaller user_id.
 
