@@ -121,3 +121,48 @@ def interactions_on_author_posts(
         F.lit("comment").alias("kind"), F.col("comment_id").alias("id"), "post_id", "user_id"
     )
     return lk.unionByName(cm)
+
+
+# Reference SQL (DuckDB) of the lookups, over the tables registered as views.
+# The listed users are the non-NULL user_id values of erase_requests.
+
+POSTS_BY_AUTHOR_SQL = """
+SELECT post_id, user_id FROM posts
+WHERE user_id IN (SELECT user_id FROM erase_requests WHERE user_id IS NOT NULL)
+"""
+
+FRIEND_EDGES_OF_SQL = """
+SELECT friendship_id, user_id, friend_id, status, created_at FROM friends
+WHERE user_id IN (SELECT user_id FROM erase_requests WHERE user_id IS NOT NULL)
+   OR friend_id IN (SELECT user_id FROM erase_requests WHERE user_id IS NOT NULL)
+"""
+
+IDENTITY_TAKEN_SQL = """
+SELECT r.seq,
+       EXISTS (SELECT 1 FROM users u
+               WHERE replace(strip_accents(lower(u.email)), 'đ', 'd')
+                   = replace(strip_accents(lower(r.email)), 'đ', 'd')) AS email_taken,
+       EXISTS (SELECT 1 FROM users u
+               WHERE replace(strip_accents(lower(u.username)), 'đ', 'd')
+                   = replace(strip_accents(lower(r.username)), 'đ', 'd')) AS username_taken
+FROM signup_requests r
+"""
+
+FRIEND_PAIR_LOOKUP_SQL = """
+SELECT r.seq,
+       EXISTS (SELECT 1 FROM friends f WHERE f.user_id = r.user_id AND f.friend_id = r.friend_id) AS same_exists,
+       EXISTS (SELECT 1 FROM friends f WHERE f.user_id = r.friend_id AND f.friend_id = r.user_id) AS reverse_exists
+FROM friend_requests r
+"""
+
+INTERACTIONS_ON_AUTHOR_POSTS_SQL = """
+WITH authored AS (
+  SELECT post_id FROM posts
+  WHERE user_id IN (SELECT user_id FROM erase_requests WHERE user_id IS NOT NULL)
+)
+SELECT 'like' AS kind, like_id AS id, post_id, user_id FROM likes WHERE post_id IN (SELECT post_id FROM authored)
+UNION ALL
+SELECT 'comment' AS kind, comment_id AS id, post_id, user_id FROM comments WHERE post_id IN (SELECT post_id FROM authored)
+"""
+
+TABLE_SCAN_SQL = "SELECT post_id, user_id, content, like_count, comment_count, created_at FROM posts"

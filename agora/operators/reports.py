@@ -202,3 +202,26 @@ def approx_distinct_likers(like_requests: DataFrame, rsd: float = 0.01) -> DataF
         .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("est_users"))
         .withColumn("est_users", F.greatest(F.col("est_users"), F.lit(1.0)))
     )
+
+
+# Reference SQL (DuckDB) of the ranked reports.
+MOST_ACTIVE_USERS_SQL = f"""
+WITH r AS ({USER_ACTIVITY_REPORT_SQL}),
+s AS (SELECT *, total_posts + total_likes_given + total_comments_written AS activity FROM r)
+SELECT CAST(row_number() OVER (ORDER BY activity DESC, user_id) AS INTEGER) AS rank,
+       user_id, username, total_posts, total_likes_given, total_comments_written, activity
+FROM s
+QUALIFY rank <= 100
+"""
+
+TOP_ENGAGED_POSTS_SQL = """
+WITH s AS (
+  SELECT post_id, user_id, like_count, comment_count,
+         CAST(coalesce(like_count, 0) + coalesce(comment_count, 0) AS BIGINT) AS score
+  FROM posts
+)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, post_id) AS INTEGER) AS rank,
+       post_id, user_id, like_count, comment_count, score
+FROM s
+QUALIFY rank <= 100
+"""

@@ -47,3 +47,16 @@ def apply_defaults(rows: DataFrame, table: str, now: datetime) -> DataFrame:
             out = out.withColumn(field.name, F.lit(now).cast("timestamp"))
     return out
 
+
+
+# Reference SQL (DuckDB): friend requests appended to friends, and new post ids.
+APPEND_ROWS_SQL = """
+SELECT friendship_id, user_id, friend_id, status, created_at FROM friends
+UNION ALL
+SELECT seq AS friendship_id, user_id, friend_id, status, created_at FROM friend_requests
+"""
+
+ASSIGN_IDS_SQL = """
+SELECT seq, (SELECT max(post_id) FROM posts) + row_number() OVER (ORDER BY seq) AS new_id
+FROM post_requests
+"""

@@ -30,11 +30,13 @@ def run_sql(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
         return round(v, 6)
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").value if v.tzinfo else v.tz_localize("UTC").value
