@@ -384,3 +384,103 @@ def dataset_bootstrap(spark: SparkSession, root: str, database: str = "agora") -
     location = scratch_path(spark, "warehouse")
     return bootstrap_namespace(spark, database, _stored(spark, root), location)
 
+
+
+# --- streaming ------------------------------------------------------------------
+
+def _feed(root: str, name: str) -> str:
+    from agora.sources.tables import table_path
+
+    return table_path(root, name)
+
+
+def stream_signup_guard(spark: SparkSession, root: str) -> DataFrame:
+    """Sign-up requests judged as a stream; accepted users appended to a sink."""
+    from agora.streaming import jobs as streams
+
+    return streams.stream_signup_guard(
+        spark, _t(spark, root, "users"), _feed(root, "signup_requests"), scratch_path(spark, "stream_signup")
+    )
+
+
+def stream_post_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Post requests judged as a stream; accepted posts appended to a sink."""
+    from agora.streaming import jobs as streams
+
+    return streams.stream_post_ingest(
+        spark, _t(spark, root, "users"), _t(spark, root, "posts"), _feed(root, "post_requests"),
+        scratch_path(spark, "stream_posts"),
+    )
+
+
+def stream_comment_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Comment requests judged as a stream; accepted comments and counter increments kept."""
+    from agora.streaming import jobs as streams
+
+    return streams.stream_comment_ingest(
+        spark, _t(spark, root, "users"), _t(spark, root, "posts"), _t(spark, root, "comments"),
+        _feed(root, "comment_requests"), scratch_path(spark, "stream_comments"),
+    )
+
+
+def stream_like_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Like requests judged as a stream; accepted likes and counter increments kept."""
+    from agora.streaming import jobs as streams
+
+    return streams.stream_like_ingest(
+        spark, _t(spark, root, "users"), _t(spark, root, "posts"), _t(spark, root, "likes"),
+        _feed(root, "like_requests"), scratch_path(spark, "stream_likes"),
+    )
+
+
+def stream_like_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Each valid new (user, post) pair of the like stream, once."""
+    from agora.streaming import jobs as streams
+
+    return streams.stream_like_dedup(
+        spark, _t(spark, root, "users"), _t(spark, root, "posts"), _t(spark, root, "likes"),
+        _feed(root, "like_requests"), scratch_path(spark, "stream_like_pairs"),
+    )
+
+
+def stream_friend_guard(spark: SparkSession, root: str) -> DataFrame:
+    """Friend requests judged as a stream with per-pair state."""
+    from agora.streaming import jobs as streams
+
+    return streams.stream_friend_guard(
+        spark, _t(spark, root, "users"), _t(spark, root, "friends"), _feed(root, "friend_requests"),
+        scratch_path(spark, "stream_friends"),
+    )
+
+
+def stream_counters(spark: SparkSession, root: str) -> DataFrame:
+    """Live post counters from the change feed read as a stream."""
+    from agora.streaming import jobs as streams
+
+    return streams.stream_counters(spark, _t(spark, root, "posts"), _feed(root, "counter_changes"), scratch_path(spark, "stream_counters"))
+
+
+def stream_activity_report(spark: SparkSession, root: str) -> DataFrame:
+    """The activity report kept live from posts, likes and comments read as streams."""
+    from agora.streaming import jobs as streams
+
+    return streams.stream_activity_report(
+        spark, _t(spark, root, "users"), _feed(root, "posts"), _feed(root, "likes"), _feed(root, "comments"),
+        scratch_path(spark, "stream_report"),
+    )
+
+
+def stream_fulltext_index(spark: SparkSession, root: str) -> DataFrame:
+    """The search index maintained from posts read as a stream."""
+    from agora.streaming import jobs as streams
+
+    return streams.stream_fulltext_index(spark, _feed(root, "posts"), scratch_path(spark, "stream_index"))
+
+
+def stream_erase_users(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Erase requests applied as a stream, one published dataset version per micro-batch."""
+    from agora.streaming import jobs as streams
+
+    return streams.stream_erase_users(
+        spark, load_dataset(spark, root), _feed(root, "erase_requests"), scratch_path(spark, "stream_erase"), now
+    )
