@@ -106,7 +106,11 @@ def erase_users(ds: Dataset, user_ids: DataFrame, now: datetime) -> Dataset:
     survivors = counters.lower_counter(survivors, likes_marked.where("removed"), "like_count")
     survivors = counters.lower_counter(survivors, comments_marked.where("removed"), "comment_count")
 
-    last_ids = {name: last_issued_id(ds.table(name), key, ds.last_ids.get(name)) for name, key in PRIMARY_KEYS.items()}
+    # The largest ids issued so far for the tables whose rows erasure removes
+    # and that new rows will be numbered after; other entries carry over.
+    last_ids = dict(ds.last_ids)
+    for name in ("users", "posts", "post_logs"):
+        last_ids[name] = last_issued_id(ds.table(name), PRIMARY_KEYS[name], ds.last_ids.get(name))
     log_rows = post_delete_log(
         posts_marked.where("removed").drop("removed"), now, last_ids["post_logs"]
     )

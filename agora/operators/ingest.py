@@ -76,8 +76,13 @@ def _known(df: DataFrame, key: str, alias: str) -> DataFrame:
 
 
 def _with_new_ids(judged: DataFrame, last_id: int) -> DataFrame:
-    """Number the accepted requests after ``last_id`` in seq order; others get NULL."""
-    accepted = assign_ids(judged.where(F.col("verdict") == ACCEPTED).select("seq"), "seq", last_id)
+    """Number the accepted requests after ``last_id`` in seq order; others get NULL.
+
+    The judged requests are checkpointed once; the numbering reads the
+    checkpoint, so it is deterministic and the judging runs a single time.
+    """
+    judged = _materialize(judged)
+    accepted = assign_ids(judged.where(F.col("verdict") == ACCEPTED).select("seq"), "seq", last_id, materialize=False)
     return judged.join(accepted, "seq", "left")
 
 
@@ -103,7 +108,7 @@ def ingest_posts(users: DataFrame, posts: DataFrame, requests: DataFrame, last_p
         .drop("_u", "_u_ok")
     )
     last_id = last_issued_id(posts, "post_id", last_post_id)
-    numbered = _with_new_ids(judged, last_id).transform(_materialize)
+    numbered = _with_new_ids(judged, last_id)
     new_posts = numbered.where(F.col("verdict") == ACCEPTED).select(
         F.col("new_id").alias("post_id"),
         "user_id",
@@ -142,7 +147,7 @@ def ingest_comments(
         .drop("_u", "_u_ok", "_p", "_p_ok")
     )
     last_id = last_issued_id(comments, "comment_id", last_comment_id)
-    numbered = _with_new_ids(judged, last_id).transform(_materialize)
+    numbered = _with_new_ids(judged, last_id)
     new_comments = numbered.where(F.col("verdict") == ACCEPTED).select(
         F.col("new_id").alias("comment_id"), "post_id", "user_id", "content", "created_at"
     )
@@ -212,7 +217,7 @@ def ingest_likes(
         .drop("_pre", "_first")
     )
     last_id = last_issued_id(likes, "like_id", last_like_id)
-    numbered = _with_new_ids(judged, last_id).transform(_materialize)
+    numbered = _with_new_ids(judged, last_id)
     new_likes = numbered.where(F.col("verdict") == ACCEPTED).select(
         F.col("new_id").alias("like_id"), "post_id", "user_id", "created_at"
     )
@@ -293,7 +298,7 @@ def ingest_friend_requests(
         .drop("_lo", "_hi", "_pre", "_unknown", "_wseq", "_wfrom")
     )
     last_id = last_issued_id(friends, "friendship_id", last_friendship_id)
-    numbered = _with_new_ids(judged, last_id).transform(_materialize)
+    numbered = _with_new_ids(judged, last_id)
     new_friends = numbered.where(F.col("verdict") == ACCEPTED).select(
         F.col("new_id").alias("friendship_id"), "user_id", "friend_id", "status", "created_at"
     )
@@ -363,13 +368,12 @@ def register_users(
         first_e = open_.groupBy("_ek").agg(F.min("seq").alias("seq"))
         first_u = open_.groupBy("_uk").agg(F.min("seq").alias("seq"))
         won = open_.join(first_e.select("seq"), "seq", "left_semi").join(first_u.select("seq"), "seq", "left_semi")
-        won = won.transform(_materialize)
         accepted = accepted.unionByName(won)
         open_ = (
             open_.join(won.select("_ek"), "_ek", "left_anti")
             .join(won.select("_uk"), "_uk", "left_anti")
         )
-    accepted = accepted.transform(_materialize)
+    accepted = _materialize(accepted)
 
     by_e = accepted.select("_ek", F.col("seq").alias("_e_seq"))
     by_u = accepted.select("_uk", F.col("seq").alias("_u_seq"))
@@ -387,7 +391,7 @@ def register_users(
         )
     )
     last_id = last_issued_id(users, "user_id", last_user_id)
-    numbered = _with_new_ids(judged, last_id).transform(_materialize)
+    numbered = _with_new_ids(judged, last_id)
     new_users = numbered.where(F.col("verdict") == ACCEPTED).select(
         F.col("new_id").alias("user_id"), "username", "password", "email", "created_at"
     )

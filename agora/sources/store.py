@@ -46,12 +46,20 @@ def _remove_own(spark: SparkSession, path: str) -> None:
 
 def write_tables(tables: dict[str, DataFrame], location: str, mode: str = "errorifexists") -> dict[str, int]:
     """Write each table as ``<location>/<name>.parquet``; returns rows written per table."""
-    counts = {}
+    spark = None
     for name, df in tables.items():
         df.write.mode(mode).parquet(table_path(location, name))
-    for name in tables:
-        spark = tables[name].sparkSession
-        counts[name] = spark.read.parquet(table_path(location, name)).count()
+        spark = df.sparkSession
+    # One job counts every written table (Parquet footers answer most of it).
+    parts = [
+        spark.read.parquet(table_path(location, name)).select(F.lit(name).alias("t")).groupBy("t").count()
+        for name in tables
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    counts = {name: 0 for name in tables}
+    counts.update({r["t"]: r["count"] for r in union.collect()})
     return counts
 
 
