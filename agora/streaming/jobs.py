@@ -222,7 +222,7 @@ def _judge_pair(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
     yield out
 
 
-def stream_friend_guard(
+def stream_friend_guard_keyed(
     spark: SparkSession, users: DataFrame, friends: DataFrame, feed: str, run_dir: str, max_files: int = 1
 ) -> DataFrame:
     """Friend-request verdicts across micro-batches, as ingest_friend_requests gives them.
@@ -317,7 +317,7 @@ def _apply_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     )
 
 
-def stream_counters(spark: SparkSession, posts: DataFrame, feed: str, run_dir: str, max_files: int = 1) -> DataFrame:
+def stream_counters_keyed(spark: SparkSession, posts: DataFrame, feed: str, run_dir: str, max_files: int = 1) -> DataFrame:
     """Live counters from the change feed with the zero floor, as replay_counter_changes gives them.
 
     Two queries share the feed: one sets invalid changes aside with their
@@ -505,3 +505,73 @@ def stream_post_delete_log(spark: SparkSession, deletions: str, run_dir: str, no
     out = os.path.join(sink, "post_logs")
     run_available(stream, ckpt, sink=out)
     return spark.read.schema("post_id bigint, post_content string, deleted_at timestamp").parquet(out)
+
+
+# --- set-based guards per micro-batch ------------------------------------------------
+
+
+def stream_friend_guard(
+    spark: SparkSession, users: DataFrame, friends: DataFrame, feed: str, run_dir: str, max_files: int = 1
+) -> DataFrame:
+    """Friend-request verdicts across micro-batches, as ingest_friend_requests gives them.
+
+    Each micro-batch is judged by the batch guard against the stored edges
+    plus the edges accepted by earlier micro-batches: since requests arrive
+    in seq order, an earlier accepted request is exactly a stored edge for
+    every later one. Judging stays in the JVM (joins and one aggregation per
+    unordered pair); accepted edges go to a friends sink with new ids.
+    :func:`stream_friend_guard_keyed` is the same guard with the accepted
+    direction kept per pair in the state store.
+    """
+    ckpt, sink = _dirs(run_dir)
+    last_stored = last_issued_id(friends, "friendship_id")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        earlier = read_batches(spark, sink, "friends", schemas.FRIENDS, before=batch_id)
+        last = max(last_stored, last_issued_id(earlier, "friendship_id"))
+        result = ingest.ingest_friend_requests(users, friends.unionByName(earlier), batch, last_friendship_id=last)
+        write_batch(result.verdicts, sink, "verdicts", batch_id)
+        write_batch(result.tables["new_friends"], sink, "friends", batch_id)
+
+    run_available(read_feed_stream(spark, feed, "friend_requests", max_files), ckpt, process)
+    return read_batches(spark, sink, "verdicts", VERDICTS).select("seq", "verdict")
+
+
+def stream_counters(spark: SparkSession, posts: DataFrame, feed: str, run_dir: str, max_files: int = 1) -> DataFrame:
+    """Live counters from the change feed with the zero floor, as replay_counter_changes gives them.
+
+    Redelivered rows are dropped by streaming deduplication on seq. Each
+    micro-batch sets its invalid changes aside with their reason and replays
+    its valid changes with the batch operator, starting from each post's
+    latest counters (the stored ones, overlaid with those an earlier
+    micro-batch wrote): the floored fold composes, so the end state equals
+    one replay of the whole feed. :func:`stream_counters_keyed` keeps the
+    counters in the state store instead.
+    """
+    ckpt, sink = _dirs(run_dir)
+    stored = posts.select("post_id", "like_count", "comment_count")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        judged = counters.judge_counter_changes(posts, batch)
+        write_batch(judged.where(F.col("reason").isNotNull()), sink, "quarantined", batch_id)
+        earlier = read_batches(spark, sink, "counters", COUNTER_OUT, before=batch_id)
+        if earlier.isEmpty():
+            current = stored
+        else:
+            newest = _latest(spark, sink, batch_id)
+            current = stored.join(newest.select("post_id"), "post_id", "left_anti").unionByName(newest)
+        start = posts.drop("like_count", "comment_count").join(current, "post_id")
+        write_batch(counters.replay_counter_changes(start, judged.where(F.col("reason").isNull())), sink, "counters", batch_id)
+
+    stream = read_feed_stream(spark, feed, "counter_changes", max_files).dropDuplicates(["seq"])
+    run_available(stream, ckpt, process)
+    return latest_per_key(spark, sink, "counters", COUNTER_OUT, "post_id")
+
+
+def _latest(spark: SparkSession, sink: str, before: int) -> DataFrame:
+    """Latest counters per post written by micro-batches before ``before``."""
+    path = os.path.join(sink, "counters")
+    df = spark.read.schema(T.StructType(list(COUNTER_OUT.fields) + [T.StructField("batch", T.LongType())])).parquet(path)
+    df = df.where(F.col("batch") < before)
+    newest = df.groupBy("post_id").agg(F.max("batch").alias("batch"))
+    return df.join(newest, ["post_id", "batch"]).drop("batch")

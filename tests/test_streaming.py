@@ -117,19 +117,21 @@ def test_stream_like_dedup_equals_accepted_pairs(spark, root):
     _same(got, accepted)
 
 
-def test_stream_friend_guard_equals_batch(spark, root):
+@pytest.mark.parametrize("job", [streams.stream_friend_guard, streams.stream_friend_guard_keyed])
+def test_stream_friend_guard_equals_batch(spark, root, job):
     users, friends, reqs = (read_table(spark, root, n) for n in ("users", "friends", "friend_requests"))
     folder, files = _split(reqs, "seq")
     run_dir = tempfile.mkdtemp(prefix="run-")
-    got = _run_twice(lambda: streams.stream_friend_guard(spark, users, friends, folder, run_dir), files)
+    got = _run_twice(lambda: job(spark, users, friends, folder, run_dir), files)
     _same(got, ingest.ingest_friend_requests(users, friends, reqs).verdicts.select("seq", "verdict"))
 
 
-def test_stream_counters_equal_replay(spark, root):
+@pytest.mark.parametrize("job", [streams.stream_counters, streams.stream_counters_keyed])
+def test_stream_counters_equal_replay(spark, root, job):
     posts, changes = read_table(spark, root, "posts"), read_table(spark, root, "counter_changes")
     folder, files = _split(changes, "seq")
     run_dir = tempfile.mkdtemp(prefix="run-")
-    got = _run_twice(lambda: streams.stream_counters(spark, posts, folder, run_dir), files)
+    got = _run_twice(lambda: job(spark, posts, folder, run_dir), files)
     _same(got, counters.replay_counter_changes(posts, changes))
 
 
