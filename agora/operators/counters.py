@@ -124,15 +124,14 @@ def validate_counter_changes(posts: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _well_formed(changes: DataFrame) -> DataFrame:
-    return distinct_seq(changes).where(
-        F.col("post_id").isNotNull() & F.col("kind").isin(*KINDS) & F.col("delta").isin(1, -1)
-    )
+    """Changes with a post, a known kind and a unit delta; copies are removed later, per slice."""
+    return changes.where(F.col("post_id").isNotNull() & F.col("kind").isin(*KINDS) & F.col("delta").isin(1, -1))
 
 
 def change_summaries(changes: DataFrame, seq_range: int = DEFAULT_SEQ_RANGE) -> DataFrame:
     """Per (post_id, kind): total change ``s`` and minimum running sum at decrements ``m``.
 
-    Changes must already be one per seq and well formed. Each post's history
+    Changes must be well formed; identical copies of a seq count once. Each post's history
     is cut into seq ranges; running sums are taken inside a range (a window
     partitioned by post, kind and range), then ranges are chained in order
     with the prefix of the ranges before them.
@@ -140,6 +139,11 @@ def change_summaries(changes: DataFrame, seq_range: int = DEFAULT_SEQ_RANGE) ->
     w_in = Window.partitionBy("post_id", "kind", "_range").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     pieces = (
         changes.withColumn("_range", F.floor(F.col("seq") / F.lit(seq_range)))
+        # Copies of a seq are identical rows, so they land in the same
+        # (post, kind, range) slice: de-duplicating there reuses the window's
+        # partitioning instead of shuffling the feed by seq first.
+        .repartition("post_id", "kind", "_range")
+        .dropDuplicates(["post_id", "kind", "_range", "seq"])
         .withColumn("_run", F.sum("delta").over(w_in))
         .groupBy("post_id", "kind", "_range")
         .agg(
