@@ -171,8 +171,16 @@ def validate_counter_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replay_counter_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Counters after applying the valid change feed in seq order with the zero floor."""
-    return counters.replay_counter_changes(_t(spark, root, "posts"), _t(spark, root, "counter_changes"))
+    """Counters after applying the valid change feed in seq order with the zero floor.
+
+    Invalid changes are set aside with their reason in a quarantine table
+    before the valid ones are replayed.
+    """
+    posts, changes = _t(spark, root, "posts"), _t(spark, root, "counter_changes")
+    judged = counters.judge_counter_changes(posts, changes)
+    out = scratch_path(spark, "counter_replay")
+    judged.where("reason IS NOT NULL").write.mode("errorifexists").parquet(f"{out}/quarantined.parquet")
+    return counters.replay_counter_changes(posts, changes)
 
 
 def feed_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -188,3 +188,75 @@ def test_reject_summary_strict_fails(spark):
     assert summary == {"USERNAME_TAKEN": ("45000", 1, 1)}
     with pytest.raises(ingest.RefusedRequests):
         ingest.reject_summary(result.verdicts, strict=True)
+
+
+def _posts_model(users, posts, requests):
+    known = {u["user_id"] for u in users}
+    last = max([p["post_id"] for p in posts] or [0])
+    out, new = {}, []
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        if r["user_id"] is None or r["content"] is None:
+            v = "NULL_VALUE"
+        elif len(r["content"].encode("utf-8")) > 65535:
+            v = "TOO_LONG"
+        elif r["user_id"] not in known:
+            v = "UNKNOWN_USER"
+        else:
+            v = "ACCEPTED"
+        if v == "ACCEPTED":
+            last += 1
+            new.append({"post_id": last})
+            out[r["seq"]] = (v, last)
+        else:
+            out[r["seq"]] = (v, None)
+    return out, new
+
+
+def _comments_model(users, posts, comments, requests):
+    known_u = {u["user_id"] for u in users}
+    known_p = {p["post_id"] for p in posts}
+    last = max([c["comment_id"] for c in comments] or [0])
+    out = {}
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        if r["post_id"] is None or r["user_id"] is None or r["content"] is None:
+            v = "NULL_VALUE"
+        elif len(r["content"].encode("utf-8")) > 65535:
+            v = "TOO_LONG"
+        elif r["post_id"] not in known_p:
+            v = "UNKNOWN_POST"
+        elif r["user_id"] not in known_u:
+            v = "UNKNOWN_USER"
+        else:
+            v = "ACCEPTED"
+        if v == "ACCEPTED":
+            last += 1
+            out[r["seq"]] = (v, last)
+        else:
+            out[r["seq"]] = (v, None)
+    return out
+
+
+def test_daily_ingest_equals_feeds_one_at_a_time(spark, sf0001):
+    import tempfile
+
+    from agora.plans.daily_ingest import run_daily_ingest
+
+    t = {n: _dicts(read_table(spark, sf0001, n)) for n in (
+        "users", "posts", "comments", "likes", "friends",
+        "signup_requests", "post_requests", "comment_requests", "like_requests", "friend_requests")}
+    signup = sequential.register(t["users"], t["signup_requests"])
+    users = t["users"] + [{"user_id": nid} for v, nid in signup.values() if v == "ACCEPTED"]
+    posts_v, new_posts = _posts_model(users, t["posts"], t["post_requests"])
+    posts = t["posts"] + new_posts
+    comments_v = _comments_model(users, posts, t["comments"], t["comment_requests"])
+    likes_v = sequential.like(users, posts, t["likes"], t["like_requests"])
+    friends_v = sequential.befriend(users, t["friends"], t["friend_requests"])
+    expected = {}
+    for feed, verdicts in (("signup_requests", signup), ("post_requests", posts_v), ("comment_requests", comments_v),
+                           ("like_requests", likes_v), ("friend_requests", friends_v)):
+        for seq, (v, _) in verdicts.items():
+            n, first = expected.get((feed, v), (0, seq))
+            expected[(feed, v)] = (n + 1, min(first, seq))
+    got = {(r["feed"], r["verdict"]): (r["n_rows"], r["first_seq"])
+           for r in run_daily_ingest(spark, sf0001, tempfile.mkdtemp(prefix="daily-")).collect()}
+    assert got == expected
