@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 REPORT_COLUMNS = ("user_id", "username", "total_posts", "total_likes_given", "total_comments_written")
 
-# Reference SQL of the activity report, in the join-then-count-distinct form of
-# the original stored procedure. It runs on DuckDB or Spark with the tables
-# registered as views under their names.
+# Reference SQL of the activity report, in the plain join-then-count-distinct
+# form. It runs on DuckDB or Spark with the tables registered as views under
+# their names.
 USER_ACTIVITY_REPORT_SQL = """
 SELECT u.user_id,
        u.username,

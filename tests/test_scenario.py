@@ -1,4 +1,4 @@
-"""The demo scenario of the original schema, with results checked by hand.
+"""A small end-to-end scenario with results checked by hand.
 
 Three users, three posts, two likes on post 1, one comment on post 1 and one
 friend request; then the report and the erasure of user 3. Names and texts
