@@ -68,10 +68,12 @@ def assign_ids(
     for b in range(len(bounds) + 1):
         offsets.append(running)
         running += counts.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_range") + 1)
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_range") + 1)
     numbered = bucketed.withColumn(
         id_col,
-        F.lit(int(last_id or 0)) + offset + F.row_number().over(Window.partitionBy("_range").orderBy(order)),
+        F.lit(int(last_id or 0)).cast("bigint")
+        + offset
+        + F.row_number().over(Window.partitionBy("_range").orderBy(order)).cast("bigint"),
     )
     return numbered.drop("_range")
 
