@@ -147,9 +147,11 @@ def test_publish_reports_rows_and_findings(spark, sf001):
     tables = {n: read_table(spark, sf001, n) for n in ("users", "posts", "comments", "likes", "friends")}
     got = {r["table_name"]: (r["n_rows"], r["n_findings"]) for r in publish_dataset(tables, target).collect()}
     assert got["users"][0] == 1500 and got["posts"][0] == 1650
-    assert all(n >= 0 for _, n in got.values())
-    with pytest.raises(PublishError):
-        publish_dataset(tables, target, strict=True)
+    assert sum(n for _, n in got.values()) > 0
+    strict_target = os.path.join(os.path.dirname(target), "v2")
+    with pytest.raises(PublishError, match="audit found problems"):
+        publish_dataset(tables, strict_target, strict=True)
+    assert not os.path.exists(strict_target)
 
 
 def test_bootstrap_twice_gives_same_tables(spark, sf0001):
@@ -186,11 +188,17 @@ BATCH_JOBS = [
 ]
 
 
+# Jobs whose single-partition step only sees the k rows left after a per-task top-k.
+TOP_K_JOBS = {"most_active_users"}
+
+
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_batch_plans_have_no_nested_loops_or_python(spark, sf0001, name):
     plan = _plan(getattr(jobs, name)(spark, sf0001))
     for bad in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan, f"{name} plans {bad}"
+    if name not in TOP_K_JOBS:
+        assert "SinglePartition" not in plan, f"{name} moves table-sized data to one partition"
 
 
 def test_profiles_never_read_the_password(spark, sf0001):

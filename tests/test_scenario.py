@@ -159,3 +159,16 @@ def test_search_demo_posts(spark, demo):
     assert got[0]["score"] == pytest.approx(round(1 * 0.47712125471966244**2, 6))
     both = search.fulltext_search(ix, 3, "nay", require_all=False).collect()
     assert sorted(r["post_id"] for r in both) == [1, 2]
+
+
+def test_clean_data_has_no_findings_before_or_after_changes(spark, demo):
+    from agora.operators import validation
+
+    assert validation.dataset_audit(demo).count() == 0
+    after = erasure.erase_users(demo, spark.createDataFrame([(2,)], "user_id bigint"), NOW)
+    assert validation.dataset_audit(after).count() == 0
+    more = ingest.ingest_likes(
+        after.users, after.posts, after.likes,
+        spark.createDataFrame([(1, 1, 1, T0), (2, 3, 1, T0), (3, 3, 1, T0)], schemas.LIKE_REQUESTS),
+    )
+    assert validation.dataset_audit(after.with_tables(likes=more.tables["likes"], posts=more.tables["posts"])).count() == 0
