@@ -187,19 +187,22 @@ def engagement_quantiles(posts: DataFrame, quantiles=QUANTILES, accuracy: int =
     )
 
 
-def approx_distinct_likers(like_requests: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_likers(like_requests: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per requested post, an estimate of how many distinct users asked to like it.
 
-    HyperLogLog++ (``approx_count_distinct``) keeps a fixed-size sketch per
-    post and merges partial sketches across tasks, so a post that holds a
-    tenth of all requests costs no more memory than any other. With
-    ``rsd=0.01`` the relative standard deviation is 1%; small counts are
-    exact in the sparse representation.
+    A DataSketches HLL sketch (``hll_sketch_agg``) per post, merged across
+    tasks: a post that holds a tenth of all requests costs no more than one
+    sketch (2^14 four-bit registers at most), and the many posts with few
+    likers stay in the sketch's sparse list mode, which is exact for small
+    counts. With ``lg_config_k=14`` the relative standard error is about
+    0.8%. (Spark's ``approx_count_distinct`` keeps a dense buffer per group
+    even for two likers, and its small-count estimates can be off by a
+    third.)
     """
     return (
         like_requests.where(F.col("user_id").isNotNull() & F.col("post_id").isNotNull())
         .groupBy("post_id")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("est_users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("double").alias("est_users"))
         .withColumn("est_users", F.greatest(F.col("est_users"), F.lit(1.0)))
     )
 

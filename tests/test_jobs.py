@@ -21,7 +21,7 @@ from tests.oracle import assert_same, run_sql, spark_rows
 CUTOFF = datetime(2024, 7, 1, tzinfo=timezone.utc)
 
 
-@pytest.mark.parametrize("where", ["sf001", "odd"])
+@pytest.mark.parametrize("where", ["sf001", "odd", "sf01"])
 def test_approx_distinct_likers_within_five_percent(spark, request, where):
     root = request.getfixturevalue(where)
     got = {r["post_id"]: r["est_users"] for r in jobs.approx_distinct_likers(spark, root).collect()}
@@ -36,7 +36,7 @@ def test_approx_distinct_likers_within_five_percent(spark, request, where):
         assert got[post] >= 1 and abs(got[post] - n) <= 0.05 * n
 
 
-@pytest.mark.parametrize("where", ["sf001", "odd"])
+@pytest.mark.parametrize("where", ["sf001", "odd", "sf01"])
 def test_engagement_quantiles_rank_error(spark, request, where):
     root = request.getfixturevalue(where)
     posts = read_table(spark, root, "posts")
@@ -48,7 +48,7 @@ def test_engagement_quantiles_rank_error(spark, request, where):
         assert any(abs(p - r["q"] * n) <= 0.001 * n + 1e-9 for p in positions)
 
 
-@pytest.mark.parametrize("where", ["sf001", "odd"])
+@pytest.mark.parametrize("where", ["sf001", "odd", "sf01"])
 def test_approx_top_terms(spark, request, where):
     root = request.getfixturevalue(where)
     got = {r["term"]: r["est_df"] for r in jobs.approx_top_terms(spark, root).collect()}
