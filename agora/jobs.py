@@ -46,6 +46,18 @@ def user_activity_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def user_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored user and calendar month: posts written, likes given, comments written."""
+    return reports.user_activity_by_month(
+        _t(spark, root, "users"), _t(spark, root, "posts"), _t(spark, root, "likes"), _t(spark, root, "comments")
+    )
+
+
+def friend_graph_degrees(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored user: friendship edges sent and received, and distinct users linked."""
+    return reports.friend_graph_degrees(_t(spark, root, "users"), _t(spark, root, "friends"))
+
+
 def most_active_users(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The k most active users by posts + likes given + comments written."""
     return reports.most_active_users(user_activity_report(spark, root), k)

@@ -76,6 +76,77 @@ def user_activity_report(users: DataFrame, posts: DataFrame, likes: DataFrame, c
     )
 
 
+def user_activity_by_month(users: DataFrame, posts: DataFrame, likes: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per stored user and calendar month (UTC) of ``created_at``: posts, likes given, comments written.
+
+    Only (user, month) pairs with activity appear. Rows without a
+    ``created_at`` fall in a NULL month, so each user's months add up to the
+    totals of the activity report. As there, the three tables are unioned
+    and counted in one aggregation keyed by (user_id, month); a user who
+    writes a tenth of all rows spreads over as many keys as they have
+    active months, and the partial aggregation absorbs the rest. The small
+    per-key counts are joined to users afterwards.
+    """
+    month = F.to_date(F.date_trunc("month", F.col("created_at"))).alias("month")
+    parts = [
+        t.where(F.col(key).isNotNull() & F.col("user_id").isNotNull()).select(
+            "user_id", month, *[F.lit(int(kind == k)).alias(k) for k in ("p", "l", "c")]
+        )
+        for t, key, kind in ((posts, "post_id", "p"), (likes, "like_id", "l"), (comments, "comment_id", "c"))
+    ]
+    counts = (
+        parts[0]
+        .unionByName(parts[1])
+        .unionByName(parts[2])
+        .groupBy("user_id", "month")
+        .agg(
+            F.sum("p").cast("bigint").alias("posts"),
+            F.sum("l").cast("bigint").alias("likes_given"),
+            F.sum("c").cast("bigint").alias("comments_written"),
+        )
+    )
+    return counts.join(users.select("user_id", "username").where(F.col("user_id").isNotNull()), "user_id").select(
+        "user_id", "username", "month", "posts", "likes_given", "comments_written"
+    )
+
+
+def friend_graph_degrees(users: DataFrame, friends: DataFrame) -> DataFrame:
+    """Per stored user: friendship edges sent and received (any status) and distinct other users linked.
+
+    Each edge is read once and emitted twice, once per endpoint, tagged
+    with its direction. A first aggregation by (user, other) counts both
+    directions per pair, so a hot user's edges spread over as many keys as
+    they have partners; a second, by user, adds the pair counts up and
+    counts the pairs whose other end is a different user. Users without any
+    edge get zeros.
+    """
+    ends = (
+        friends.where(F.col("friendship_id").isNotNull())
+        .select(
+            F.explode(
+                F.array(
+                    F.struct(F.col("user_id").alias("u"), F.col("friend_id").alias("o"), F.lit(1).alias("s")),
+                    F.struct(F.col("friend_id").alias("u"), F.col("user_id").alias("o"), F.lit(0).alias("s")),
+                )
+            ).alias("x")
+        )
+        .select("x.u", "x.o", "x.s")
+        .where(F.col("u").isNotNull())
+    )
+    pairs = ends.groupBy("u", "o").agg(F.sum("s").alias("sent"), F.sum(1 - F.col("s")).alias("received"))
+    deg = pairs.groupBy(F.col("u").alias("user_id")).agg(
+        F.sum("sent").cast("bigint").alias("edges_sent"),
+        F.sum("received").cast("bigint").alias("edges_received"),
+        F.count(F.when(F.col("o").isNotNull() & (F.col("o") != F.col("u")), F.lit(1))).cast("bigint").alias("neighbours"),
+    )
+    names = ("edges_sent", "edges_received", "neighbours")
+    return (
+        users.select("user_id", "username")
+        .join(deg, "user_id", "left")
+        .select("user_id", "username", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
+    )
+
+
 def update_activity_report(
     old_report: DataFrame,
     users: DataFrame,
@@ -228,3 +299,36 @@ SELECT CAST(row_number() OVER (ORDER BY score DESC, post_id) AS INTEGER) AS rank
 FROM s
 QUALIFY rank <= 100
 """
+
+# Reference SQL (DuckDB or Spark) of the monthly activity report and the
+# friend-graph degrees, in the plain per-table form.
+USER_ACTIVITY_BY_MONTH_SQL = """
+WITH a AS (
+  SELECT user_id, CAST(date_trunc('month', created_at) AS DATE) AS month, 1 AS p, 0 AS l, 0 AS c
+  FROM posts WHERE post_id IS NOT NULL
+  UNION ALL
+  SELECT user_id, CAST(date_trunc('month', created_at) AS DATE), 0, 1, 0 FROM likes WHERE like_id IS NOT NULL
+  UNION ALL
+  SELECT user_id, CAST(date_trunc('month', created_at) AS DATE), 0, 0, 1 FROM comments WHERE comment_id IS NOT NULL
+)
+SELECT u.user_id, u.username, a.month,
+       CAST(sum(a.p) AS BIGINT) AS posts,
+       CAST(sum(a.l) AS BIGINT) AS likes_given,
+       CAST(sum(a.c) AS BIGINT) AS comments_written
+FROM users u JOIN a ON u.user_id = a.user_id
+GROUP BY u.user_id, u.username, a.month
+"""
+
+FRIEND_GRAPH_DEGREES_SQL = """
+SELECT u.user_id, u.username,
+       CAST((SELECT count(*) FROM friends f WHERE f.friendship_id IS NOT NULL AND f.user_id = u.user_id) AS BIGINT)
+         AS edges_sent,
+       CAST((SELECT count(*) FROM friends f WHERE f.friendship_id IS NOT NULL AND f.friend_id = u.user_id) AS BIGINT)
+         AS edges_received,
+       CAST((SELECT count(DISTINCT CASE WHEN f.user_id = u.user_id THEN f.friend_id ELSE f.user_id END)
+             FROM friends f
+             WHERE f.friendship_id IS NOT NULL
+               AND (f.user_id = u.user_id OR f.friend_id = u.user_id)
+               AND f.user_id <> f.friend_id) AS BIGINT) AS neighbours
+FROM users u
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -40,6 +41,8 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").value if v.tzinfo else v.tz_localize("UTC").value
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v).tz_localize("UTC").value
     if hasattr(v, "item"):
         return _norm(v.item())
     return v

@@ -185,6 +185,7 @@ BATCH_JOBS = [
     "friend_pair_lookup", "interactions_on_author_posts", "like_count_decrement", "counter_reconcile",
     "replay_counter_changes", "check_unique_keys", "check_foreign_keys", "check_friend_pairs",
     "check_delete_restrict", "erase_likes", "erase_friendships", "erase_impact_report", "fulltext_index",
+    "user_activity_by_month", "friend_graph_degrees",
 ]
 
 
@@ -209,3 +210,50 @@ def test_profiles_never_read_the_password(spark, sf0001):
 
 def test_scores_are_finite(spark, sf001):
     assert all(math.isfinite(r["score"]) for r in jobs.fulltext_search(spark, sf001).collect())
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_monthly_activity_adds_up_to_the_report(spark, request, where):
+    root = request.getfixturevalue(where)
+    monthly = jobs.user_activity_by_month(spark, root)
+    summed = monthly.groupBy("user_id").agg(
+        F.sum("posts").alias("total_posts"),
+        F.sum("likes_given").alias("total_likes_given"),
+        F.sum("comments_written").alias("total_comments_written"),
+    )
+    report = jobs.user_activity_report(spark, root).where(
+        (F.col("total_posts") + F.col("total_likes_given") + F.col("total_comments_written")) > 0
+    )
+    cols = ["user_id", "total_posts", "total_likes_given", "total_comments_written"]
+    assert spark_rows(summed, cols) == spark_rows(report, cols)
+
+
+def test_reports_on_small_odd_rows(spark):
+    users = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "idle")], "user_id bigint, username string")
+    ts = "created_at timestamp"
+    jan, feb = datetime(2024, 1, 31, 23, 59, tzinfo=timezone.utc), datetime(2024, 2, 1, tzinfo=timezone.utc)
+    posts = spark.createDataFrame(
+        [(10, 1, jan), (11, 1, feb), (12, 1, None), (13, 9, jan), (None, 2, jan)],
+        f"post_id bigint, user_id bigint, {ts}",
+    )
+    likes = spark.createDataFrame([(20, 2, feb), (21, 2, feb)], f"like_id bigint, user_id bigint, {ts}")
+    comments = spark.createDataFrame([(30, None, jan), (31, 3, jan)], f"comment_id bigint, user_id bigint, {ts}")
+    got = {
+        (r["user_id"], r["month"] and r["month"].isoformat()): (r["posts"], r["likes_given"], r["comments_written"])
+        for r in reports.user_activity_by_month(users, posts, likes, comments).collect()
+    }
+    assert got == {
+        (1, "2024-01-01"): (1, 0, 0),
+        (1, "2024-02-01"): (1, 0, 0),
+        (1, None): (1, 0, 0),
+        (2, "2024-02-01"): (0, 2, 0),
+        (3, "2024-01-01"): (0, 0, 1),
+    }
+
+    # Edges: a repeated edge, a reverse edge, a self edge, an edge to an unknown user, a NULL endpoint.
+    friends = spark.createDataFrame(
+        [(1, 1, 2), (2, 1, 2), (3, 2, 1), (4, 3, 3), (5, 3, 9), (6, None, 1), (None, 1, 3)],
+        "friendship_id bigint, user_id bigint, friend_id bigint",
+    )
+    deg = {r["user_id"]: (r["edges_sent"], r["edges_received"], r["neighbours"]) for r in reports.friend_graph_degrees(users, friends).collect()}
+    assert deg == {1: (2, 2, 1), 2: (1, 2, 1), 3: (2, 1, 1), 4: (0, 0, 0)}
