@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from agora.functions.ids import assign_ids, last_issued_id
 from agora.functions.text import identity_key
 from agora.operators import counters
-from agora.session import checkpoint_root
+from agora.session import checkpoint_root, scratch_path
 from agora.sources.schemas import LENGTH_LIMITS, MAX_TEXT_BYTES
 
 ACCEPTED = "ACCEPTED"
@@ -65,6 +65,9 @@ def _too_long_bytes(col: str) -> Column:
     return F.coalesce(F.octet_length(F.col(col)) > MAX_TEXT_BYTES, F.lit(False))
 
 
+_WINNERS = "seq bigint, _ek string, _uk string"
+
+
 def _materialize(df: DataFrame) -> DataFrame:
     """Checkpoint to the shared checkpoint folder: one evaluation, lineage cut, safe on executor loss."""
     checkpoint_root(df.sparkSession)
@@ -328,8 +331,9 @@ def register_users(
     still open, accept each one that has the smallest seq for both its
     username and its email; close the open requests that share a key with
     one just accepted; repeat until none is open. Each round is a few
-    shuffles over the open requests only and its result is checkpointed, so
-    lineage does not grow with the number of rounds.
+    shuffles over the open requests only; the open requests are checkpointed
+    and the round's winners written to the shared scratch folder, so neither
+    lineage nor plan size grows with the number of rounds.
     """
     spark = requests.sparkSession
     too_long = F.lit(False)
@@ -356,7 +360,7 @@ def register_users(
     open_ = flagged.where(
         ~F.col("_too_long") & ~F.col("_null") & F.col("_e_stored").isNull() & F.col("_u_stored").isNull()
     ).select("seq", "_ek", "_uk")
-    accepted = spark.createDataFrame([], "seq bigint, _ek string, _uk string")
+    winners = scratch_path(spark, "registration-winners")
     rounds = 0
     while True:
         open_ = open_.transform(_materialize)
@@ -367,13 +371,21 @@ def register_users(
             raise RuntimeError(f"registration did not settle within {max_rounds} rounds")
         first_e = open_.groupBy("_ek").agg(F.min("seq").alias("seq"))
         first_u = open_.groupBy("_uk").agg(F.min("seq").alias("seq"))
-        won = open_.join(first_e.select("seq"), "seq", "left_semi").join(first_u.select("seq"), "seq", "left_semi")
-        accepted = accepted.unionByName(won)
+        won_path = f"{winners}/{rounds:08d}"
+        open_.join(first_e.select("seq"), "seq", "left_semi").join(
+            first_u.select("seq"), "seq", "left_semi"
+        ).write.parquet(won_path)
+        won = spark.read.schema(_WINNERS).parquet(won_path)
         open_ = (
             open_.join(won.select("_ek"), "_ek", "left_anti")
             .join(won.select("_uk"), "_uk", "left_anti")
         )
-    accepted = _materialize(accepted)
+    # Each round's winners are one folder of a single table, so the accepted
+    # set is one scan however many rounds ran.
+    if rounds:
+        accepted = spark.read.schema(_WINNERS).option("recursiveFileLookup", "true").parquet(winners)
+    else:
+        accepted = spark.createDataFrame([], _WINNERS)
 
     by_e = accepted.select("_ek", F.col("seq").alias("_e_seq"))
     by_u = accepted.select("_uk", F.col("seq").alias("_u_seq"))

@@ -105,6 +105,23 @@ def test_nfd_spelling_is_the_same_name(spark):
     assert got == {1: ("USERNAME_TAKEN", None), 2: ("ACCEPTED", 2), 3: ("USERNAME_TAKEN", None)}
 
 
+def test_long_chain_settles_over_many_rounds(spark):
+    """(n0,m0), (n0,m1), (n1,m1), (n1,m2), ...: each link waits for the one before it to be judged."""
+    users = _users(spark, [(1, "ana", "ana@example.com")])
+    rows, seq = [], 0
+    for i in range(12):
+        seq += 1
+        rows.append((seq, f"n{i}", f"m{i}"))
+        seq += 1
+        rows.append((seq, f"n{i}", f"m{i + 1}"))
+    reqs = _signups(spark, rows)
+    got = _verdicts(ingest.register_users(users, reqs))
+    assert got == sequential.register(_dicts(users), _dicts(reqs))
+    assert [got[s][0] for s in (1, 2, 3, 4)] == ["ACCEPTED", "USERNAME_TAKEN", "ACCEPTED", "USERNAME_TAKEN"]
+    with pytest.raises(RuntimeError):
+        ingest.register_users(users, reqs, max_rounds=3)
+
+
 names = st.sampled_from(["a", "b", "c", "A", "á"])
 mails = st.sampled_from(["x", "y", "z", "X"])
 
