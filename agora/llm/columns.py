@@ -1,11 +1,11 @@
-"""Column expressions and table access shared by the corpus operators."""
+"""Column expressions, intermediate tables and table access shared by the corpus operators."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.session import checkpoint_root
+from agora.session import checkpoint_root, scratch_path
 
 #: White space other than the blank: tab, line feed, vertical tab, form feed, carriage return.
 OTHER_WHITE_SPACE = "\t\n\x0b\x0c\r"
@@ -36,7 +36,29 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of ``docs`` as one struct, so that helper columns cannot clash with them."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+
+
+def row_id(doc_id: Column, text: Column) -> Column:
+    """``doc_id``, or for a NULL one a number above all usual ids that follows from the text."""
+    return F.coalesce(doc_id.cast("bigint"), F.shiftrightunsigned(F.xxhash64(text), 2) + F.lit(2**62))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the cluster's shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as a compressed table in the shared folder, for reading by column.
+
+    Asks the JVM to collect garbage afterwards: Spark deletes the files of finished
+    shuffles only when their objects are collected, and the next step needs the disk.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return df.sparkSession.read.schema(df.schema).parquet(path)

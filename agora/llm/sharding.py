@@ -5,7 +5,8 @@ hash of the id, as hex digits). The shard boundaries are found without sorting:
 every round counts the exact bytes under candidate key prefixes across all
 partitions, then extends only the prefixes that still hold a boundary. When each
 boundary is within the tolerance, every row knows its shard and its place from the
-key alone and the data is exchanged once.
+key alone and the data is exchanged once. Equal texts are neighbours in this order and
+stay in one shard, unless they fill a good part of it.
 
 Per round the driver sees at most ``(n_shards - 1) * 4096`` prefix totals.
 """
@@ -17,8 +18,10 @@ from pyspark.sql import functions as F
 
 from agora.llm.columns import cut_lineage
 
-KEY_DIGITS = 32
+KEY_DIGITS = 30
 DIGITS_PER_ROUND = 3
+#: Equal texts of up to this part of a shard are not divided between two.
+WHOLE_GROUP = 0.01
 #: Each shard is numbered in this many independent pieces (two hex digits of the id's hash).
 PIECES = 256
 
@@ -29,8 +32,8 @@ def text_size(text: Column) -> Column:
 
 
 def sort_key(doc_id: Column, text: Column) -> Column:
-    """32 hex digits: equal texts share the first 16, and the id's hash orders them."""
-    digits = [F.lpad(F.hex(F.xxhash64(c)), KEY_DIGITS // 2, "0") for c in (text, doc_id)]
+    """30 hex digits: equal texts share the first 15, and the id's hash orders them."""
+    digits = [F.substring(F.lpad(F.hex(F.xxhash64(c)), 16, "0"), 1, KEY_DIGITS // 2) for c in (text, doc_id)]
     return F.concat(*digits)
 
 
@@ -38,7 +41,8 @@ def find_splitters(sizes: DataFrame, n_shards: int, tolerance: float = 1e-4) ->
     """Key prefixes that cut ``sizes`` (key, size) into ``n_shards`` runs of near-equal bytes.
 
     A boundary is final once the bytes below it miss its target by no more than
-    ``tolerance`` of a shard, or once a single row (or repeats of one row) straddles it.
+    ``tolerance`` of a shard, or once a single row, repeats of one row or a small group
+    of equal texts straddles it.
     """
     total = sizes.agg(F.sum("size")).first()[0] or 0
     if not total:
@@ -65,7 +69,8 @@ def find_splitters(sizes: DataFrame, n_shards: int, tolerance: float = 1e-4) ->
                     below += size
                     continue
                 under, over = target - below, below + size - target
-                if n == 1 or min(under, over) <= tolerance * share or depth >= KEY_DIGITS:
+                small_group = depth >= KEY_DIGITS // 2 and size <= WHOLE_GROUP * share
+                if n == 1 or small_group or min(under, over) <= tolerance * share or depth >= KEY_DIGITS:
                     # "~" follows every hex digit, so that bound lies just above the prefix
                     found[i] = prefix if under <= over else prefix + "~"
                     del pending[i]

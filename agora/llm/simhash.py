@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agora.llm.columns import cut_lineage
+from agora.llm.columns import cut_lineage, row_id, whole_row
 from agora.llm.graph import connected_components
 
 SEED = 42
@@ -53,22 +53,26 @@ def fingerprint(text: bytes | None, shingle: int = 3) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``simhash`` of every row."""
+    """``doc`` (the id, or a stand-in for a NULL one), ``text_key`` and ``simhash`` of every row."""
 
     def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in found:
             simhash = pa.array([fingerprint(t.as_py(), shingle) for t in batch.column("text")], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), simhash], ["doc_id", "simhash"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("text_key"), simhash], ["doc", "text_key", "simhash"])
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(batches, "doc_id bigint, simhash bigint")
+    texts = docs.select(*row_keys(), F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(batches, "doc bigint, text_key bigint, simhash bigint")
+
+
+def row_keys() -> tuple[Column, Column]:
+    return row_id(F.col("doc_id"), F.col("text")).alias("doc"), F.xxhash64("text").alias("text_key")
 
 
 def segment_counts(simhash: Column) -> Column:
     """Set bits of each four-bit segment, one hexadecimal digit per segment, each raised by one."""
-    mask = lambda digit: F.lit(int.from_bytes(bytes([digit * 17] * 8), "big", signed=True))
-    pairs = simhash - F.shiftrightunsigned(simhash, 1).bitwiseAND(mask(5))
-    return pairs.bitwiseAND(mask(3)) + F.shiftrightunsigned(pairs, 2).bitwiseAND(mask(3)) + mask(1)
+    one_in_four = F.lit(0x1111111111111111)
+    bits = [F.shiftrightunsigned(simhash, k).bitwiseAND(one_in_four) for k in range(4)]
+    return sum(bits, one_in_four)
 
 
 def close_links(prints: DataFrame) -> DataFrame:
@@ -96,6 +100,20 @@ def close_links(prints: DataFrame) -> DataFrame:
     return pairs.union(through).distinct()
 
 
+def grouped(docs: DataFrame, shingle: int) -> DataFrame:
+    """``doc``, ``text_key`` and ``simhash`` of every row, with the ``first`` (doc, text_key) of its component."""
+    marked = cut_lineage(with_fingerprints(docs, shingle))
+    prints = cut_lineage(marked.groupBy("simhash").agg(F.min(F.struct("doc", "text_key")).alias("first")))
+    roots = connected_components(close_links(prints))
+    rooted = prints.join(roots, prints["simhash"] == roots["node"], "left").select(
+        "simhash", "first", F.coalesce("root", "simhash").alias("root")
+    )
+    rooted = cut_lineage(rooted)
+    named = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    named = rooted.select("simhash", "root").join(named, "root").select("simhash", "first")
+    return marked.join(named, "simhash").select("doc", "text_key", "simhash", "first")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """``doc_id``, ``simhash`` and ``component_id`` of every row of ``docs`` (doc_id, text).
 
@@ -105,13 +123,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     shingle; a component without any id has a NULL one; repeated rows stay; an empty
     table gives an empty result.
     """
-    marked = cut_lineage(with_fingerprints(docs, shingle))
-    prints = cut_lineage(marked.groupBy("simhash").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(close_links(prints))
-    rooted = prints.join(roots, prints["simhash"] == roots["node"], "left").select(
-        "simhash", "first_id", F.coalesce("root", "simhash").alias("root")
+    known = lambda doc: F.when(doc < F.lit(2**62), doc)
+    return grouped(docs, shingle).select(
+        known(F.col("doc")).alias("doc_id"), "simhash", known(F.col("first.doc")).alias("component_id")
     )
-    rooted = cut_lineage(rooted)
-    named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(named, "root").select("simhash", "component_id")
-    return marked.join(named, "simhash").select("doc_id", "simhash", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
+    """One row of ``docs`` for each component: that of the smallest ``doc_id``, columns unchanged.
+
+    Repeats of that very row go, too; rows with NULL ids stay only where no other is linked.
+    """
+    first = grouped(docs, shingle).select("first.*").distinct()
+    keyed = docs.select(whole_row(docs), *row_keys())
+    return keyed.join(first, ["doc", "text_key"]).dropDuplicates(["doc", "text_key"]).select("row.*")
