@@ -21,7 +21,7 @@ from agora.llm.substring_dedup import suffix_order
 
 MATCH_BYTES = 200
 ANCHOR_BYTES = 64
-#: An anchor with more places than this travels window by window.
+#: An anchor with more different segments than this travels window by window.
 CROWD = 20_000
 
 

@@ -12,8 +12,8 @@ segment, and equal windows have equal anchors wherever they stand.
    index over them tells which windows repeat.
 4. The answers return to all places of a segment and join the texts.
 
-An anchor with very many places would overfill one task. Its windows travel singly,
-each under its own hash, and equal ones merge on the way.
+An anchor with very many different segments would overfill one task. Its windows travel
+singly, each under its own hash, and equal ones merge on the way.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from agora.llm.columns import row_id, stored
 #: Texts are worked on in slices of about this many bytes.
 SLICE_BYTES = 2_000_000
 #: Segments are indexed together up to about this many bytes, whole anchors at a time.
-INDEX_BYTES = 4_000_000
+INDEX_BYTES = 3_000_000
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
 SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
@@ -161,36 +161,53 @@ def find_anchors(read: Callable, window: int, gram: int) -> Callable:
 
 
 def cut_segments(read: Callable, window: int, gram: int) -> Callable:
-    names = ["doc", "text_key", "start", "size", "anchor", "segment"]
+    names = ["doc", "text_key", "start", "size", "anchor", "segment", "busy"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in slices(batches):
             symbols = read(data, offsets)
             if len(symbols.values) < window:
                 continue
-            anchors, _, rolling = window_anchors(symbols, window, gram)
+            anchors, _, _ = window_anchors(symbols, window, gram)
             places = np.flatnonzero(anchors)
             own = anchors[places].view(np.int64)
             new = np.append(True, (own[1:] != own[:-1]) | (places[1:] != places[:-1] + 1))[: len(own)]
             first = np.flatnonzero(new)
-            count = np.diff(np.append(first, len(own)))
+            sizes = np.diff(np.append(first, len(own))) + window - 1
+            starts, own = places[first], own[first]
             wanted = rows.column("anchors").flatten().to_numpy()
-            kept = np.isin(own[first], wanted)
-            crowded = np.isin(own[first], -wanted[wanted < 0])
-            starts, names_, sizes = places[first[kept]], own[first[kept]], count[kept]
-            single = places[np.repeat(crowded, count)]
-            if len(single):
-                starts = np.concatenate((starts, single))
-                whole = rolling.between(single, single + window) >> np.uint64(1)
-                names_ = np.concatenate((names_, whole.view(np.int64)))
-                sizes = np.concatenate((sizes, np.ones(len(single), np.int64)))
-            sizes = sizes + window - 1
-            row = np.searchsorted(symbols.bounds, starts, "right") - 1
-            begins, ends = symbols.begins[starts].tolist(), symbols.ends[starts + sizes - 1].tolist()
-            segments = pa.array([symbols.data[a:b] for a, b in zip(begins, ends)], pa.binary())
+            busy = np.isin(own, -wanted[wanted < 0])
+            kept = np.isin(own, wanted) | busy
+            starts, own, sizes, busy = starts[kept], own[kept], sizes[kept], busy[kept]
+            row, segments = segments_at(symbols, starts, sizes)
             columns = [rows.column(c).to_numpy()[row] for c in ("doc", "text_key")]
-            columns += [starts - symbols.bounds[row], sizes, names_]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns] + [segments], names)
+            columns += [starts - symbols.bounds[row], sizes, own]
+            yield pa.RecordBatch.from_arrays([*[pa.array(c, pa.int64()) for c in columns], segments, pa.array(busy)], names)
+
+    return cut
+
+
+def segments_at(symbols: Symbols, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The text that each segment belongs to, and the segments' bytes."""
+    begins, ends = symbols.begins[starts].tolist(), symbols.ends[starts + sizes - 1].tolist()
+    row = np.searchsorted(symbols.bounds, starts, "right") - 1
+    return row, pa.array([symbols.data[a:b] for a, b in zip(begins, ends)], pa.binary())
+
+
+def single_windows(read: Callable, window: int) -> Callable:
+    """Cuts segments into their windows, each with its own hash for an anchor."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in slices(batches):
+            symbols = read(data, offsets)
+            stops = np.repeat(symbols.bounds[1:], np.diff(symbols.bounds))
+            starts = np.flatnonzero(np.arange(len(stops)) + window <= stops)
+            anchors = (Rolling(symbols.values).between(starts, starts + window) >> np.uint64(1)).view(np.int64)
+            row, segments = segments_at(symbols, starts, np.full(len(starts), window))
+            doc, text_key, start = (rows.column(c).to_numpy()[row] for c in ("doc", "text_key", "start"))
+            columns = [doc, text_key, start + starts - symbols.bounds[row], np.full(len(starts), window), anchors]
+            columns = [*[pa.array(c, pa.int64()) for c in columns], segments]
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "text_key", "start", "size", "anchor", "segment"])
 
     return cut
 
@@ -271,7 +288,8 @@ def repeated_runs(
     elsewhere cover; they may overlap. With ``across``, elsewhere means a smaller
     ``doc_id``; otherwise any other place. ``read`` turns bytes into symbols. ``index``
     gets the different segments of whole anchors, and yields (segment, start, stop) for
-    what repeats among them. Anchors with more than ``crowd`` places travel window by window.
+    what repeats among them. Anchors with more than ``crowd`` different segments travel
+    window by window.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     keyed = docs.select(
@@ -291,8 +309,15 @@ def repeated_runs(
     wanted = stored(wanted, "wanted-anchors")
 
     schema = "doc bigint, text_key bigint, start bigint, size bigint, anchor bigint, segment binary"
-    segments = texts.join(wanted, "doc").mapInArrow(cut_segments(read, window, gram), schema)
+    segments = texts.join(wanted, "doc").mapInArrow(cut_segments(read, window, gram), f"{schema}, busy boolean")
     segments = stored(segments.withColumn("segment_key", F.xxhash64("segment")), "segments")
+    crowded = segments.where("busy").select("anchor", "segment_key").distinct().groupBy("anchor").count()
+    crowded = stored(crowded.where(F.col("count") > crowd).select("anchor"), "crowded-anchors")
+    segments = segments.drop("busy")
+    if not crowded.isEmpty():
+        cut = segments.join(crowded, "anchor").select("doc", "text_key", "start", F.col("segment").alias("text"))
+        cut = cut.mapInArrow(single_windows(read, window), schema).withColumn("segment_key", F.xxhash64("segment"))
+        segments = segments.join(crowded, "anchor", "left_anti").unionByName(stored(cut, "single-windows"))
 
     different = segments.groupBy("anchor", "segment_key", "segment").agg(F.min("doc").alias("first_doc"), F.count(F.lit(1)).alias("times"))
     by_anchor = different.repartition("anchor").sortWithinPartitions("anchor")

@@ -22,7 +22,7 @@ from agora.llm.repeats import covered, repeated_runs, runs_of, word_symbols
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
-#: An anchor with more places than this travels window by window.
+#: An anchor with more different segments than this travels window by window.
 CROWD = 40_000
 
 
