@@ -9,6 +9,9 @@ probability with which each of its documents is sampled.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,20 +20,22 @@ from agora.llm.columns import cut_lineage, words
 DIMENSIONS = ("source", "lang", "topic")
 MISSING = "(none)"
 
-#: First matching pattern names a text's topic; text that matches none is general.
-TOPIC_PATTERNS = (
-    ("legal", r"(?i)\blicen[sc]e|copyright|warranty"),
-    ("web", r"(?i)https?://|www\."),
-    ("contact", r"\w@\w"),
-    ("tables", r" \| "),
-    ("figures", r"\d{3}"),
-)
+#: Sweeps run in the driver for up to this many cells (some 10 MB), as Spark jobs beyond.
+LOCAL_CELLS = 100_000
+
+#: The first topic with one of its marks in a text names the text's topic; without any it is general.
+TOPIC_MARKS = {
+    "legal": ("icense", "opyright", "arranty"),
+    "web": ("http://", "https://", "www."),
+    "contact": ("@",),
+    "tables": (" | ",),
+}
 
 
 def topic_of(text: Column) -> Column:
     """A coarse topic from the text's wording, the same rule in every language."""
-    named = [F.when(text.rlike(pattern), name) for name, pattern in TOPIC_PATTERNS]
-    return F.coalesce(*named, F.lit("general"))
+    holds = lambda found: reduce(or_, [F.contains(text, F.lit(mark)) for mark in found])
+    return F.coalesce(*[F.when(holds(found), name) for name, found in TOPIC_MARKS.items()], F.lit("general"))
 
 
 def tempered_targets(cells: DataFrame, budget: float, exponent: float) -> dict[str, DataFrame]:
@@ -55,24 +60,40 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], start: float, toleranc
     ``tolerance`` of itself. Where the targets ask for more than the bounded cells hold,
     ``max_sweeps`` ends the fit and the weights are as close as the sweeps came.
     """
+    for name, target in targets.items():
+        cells = cells.join(target.withColumnRenamed("target", f"target_{name}"), name, "left").fillna(0.0, f"target_{name}")
     fitted = cut_lineage(cells.withColumn("weight", F.col("tokens") * F.lit(start)))
+    sweep = sweep_locally if fitted.count() <= LOCAL_CELLS else sweep_in_jobs
+    return sweep(fitted, list(targets), tolerance, max_sweeps)
+
+
+def sweep_locally(cells: DataFrame, names: list[str], tolerance: float, max_sweeps: int) -> DataFrame:
+    held = cells.toPandas()
+    groups = {name: held.groupby(name, sort=False).ngroup() for name in names}
+    for _ in range(max_sweeps if len(held) else 0):
+        previous = held["weight"]
+        for name, group in groups.items():
+            now = held["weight"].groupby(group).transform("sum")
+            scale = (held[f"target_{name}"] / now.where(now > 0)).fillna(0.0)
+            held["weight"] = (held["weight"] * scale).clip(upper=held["tokens"])
+        if ((held["weight"] - previous).abs() <= tolerance * previous).all():
+            break
+    return cells.sparkSession.createDataFrame(held, cells.schema)
+
+
+def sweep_in_jobs(cells: DataFrame, names: list[str], tolerance: float, max_sweeps: int) -> DataFrame:
     for _ in range(max_sweeps):
-        swept = fitted.withColumn("previous", F.col("weight"))
-        for name, target in targets.items():
-            scale = (
-                swept.groupBy(name)
-                .agg(F.sum("weight").alias("now"))
-                .join(target, name, "left")
-                .select(name, F.coalesce(F.col("target") / F.nullif("now", F.lit(0.0)), F.lit(0.0)).alias("scale"))
-            )
-            bounded = F.least(F.col("weight") * F.col("scale"), F.col("tokens"))
-            swept = swept.join(scale, name).withColumn("weight", bounded).drop("scale")
-        swept = cut_lineage(swept)
-        moved = swept.agg(F.max(F.abs(F.col("weight") - F.col("previous")) / F.greatest("previous", F.lit(1e-9)))).first()[0]
-        fitted = swept.drop("previous")
-        if moved is None or moved <= tolerance:
+        swept = cells.withColumn("previous", F.col("weight"))
+        for name in names:
+            now = swept.groupBy(name).agg(F.sum("weight").alias("now"))
+            scale = F.coalesce(F.col(f"target_{name}") / F.nullif("now", F.lit(0.0)), F.lit(0.0))
+            swept = swept.join(now, name).withColumn("weight", F.least(F.col("weight") * scale, F.col("tokens"))).drop("now")
+            swept = cut_lineage(swept)
+        moved = swept.where(F.abs(F.col("weight") - F.col("previous")) > tolerance * F.col("previous"))
+        cells = swept.drop("previous")
+        if moved.isEmpty():
             break
-    return fitted
+    return cells
 
 
 def mixing_probabilities(docs: DataFrame, fraction: float = 0.7, exponent: float = 0.7, seed: int = 17) -> DataFrame:

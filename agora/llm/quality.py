@@ -28,11 +28,6 @@ MAX_CHAR_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.3
 
 
-def without_space(text: Column) -> Column:
-    """Characters of the text that are not white space."""
-    return F.length(text) - occurrences(text, " " + OTHER_WHITE_SPACE)
-
-
 def marks(text: Column) -> Column:
     """The text without plain lower-case letters, blanks and line feeds: what the classes tell apart."""
     return F.regexp_replace(text, r"[a-z \n]+", "")
@@ -77,7 +72,7 @@ def jensen_shannon_distance(p: Column, q: Column) -> Column:
 def repeated_window_words(found: Column) -> Column:
     """Words covered by three-word windows that occur at least twice in the text.
 
-    Each window becomes one number: its hash, with the low bits giving way to the
+    Each window becomes one number: the hash of its words' hashes, with the low bits giving way to the
     window's place. Sorting the numbers brings equal windows together.
     """
     place_bits = F.length(F.bin(F.size(found)))
@@ -97,7 +92,8 @@ def repeated_window_words(found: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda i: F.sequence(i, i + 2)))))
 
     some = lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h))
-    return F.when(F.size(found) < 4, 0).otherwise(let(found, lambda w: let(windows(w), some)))
+    hashes = F.transform(found, lambda word: F.xxhash64(word))
+    return F.when(F.size(found) < 4, 0).otherwise(let(hashes, lambda h: let(windows(h), some)))
 
 
 def repeated_lines(text: Column) -> Column:
@@ -110,7 +106,8 @@ def language_references(docs: DataFrame, n_common: int = COMMON_WORDS) -> DataFr
     """One row per language: ``char_shares``, ``common`` words and ``word_shares`` over all its documents."""
     text = F.coalesce(F.col("text"), F.lit(""))
     language = F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang")
-    measured = docs.select(language, text.alias("text"), marks(text).alias("marks"), without_space(text).alias("word_chars"))
+    spaces = occurrences(text, " " + OTHER_WHITE_SPACE)
+    measured = docs.select(language, text.alias("text"), marks(text).alias("marks"), (F.length(text) - spaces).alias("word_chars"))
     counted = measured.select("lang", character_counts(F.col("text"), F.col("marks"), F.col("word_chars")).alias("n"))
     totals = counted.groupBy("lang").agg(*[F.sum(F.col("n")[i]).alias(name) for i, name in enumerate(CLASSES)])
     char_shares = totals.select("lang", shares(F.array(*CLASSES)).alias("char_shares"))
@@ -148,6 +145,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
             words(F.col("text")).alias("words"),
             marks(F.coalesce(F.col("text"), F.lit(""))).alias("marks"),
         )
+        .withColumn("word_chars", F.length(F.array_join("words", "")))
         .join(references, "lang", "left")
         .select(
             "row",
@@ -156,11 +154,11 @@ def judge_quality(docs: DataFrame) -> DataFrame:
             "word_shares",
             "char_shares",
             F.size(found).cast("bigint").alias("n_words"),
-            without_space(text).cast("bigint").alias("word_chars"),
+            F.col("word_chars").cast("bigint").alias("word_chars"),
             occurrences(F.col("marks"), SYMBOLS).cast("bigint").alias("n_symbols"),
             repeated_lines(text).cast("bigint").alias("n_dup_lines"),
             repeated_window_words(found).cast("bigint").alias("n_repeat_words"),
-            character_counts(text, F.col("marks"), without_space(text)).alias("characters"),
+            character_counts(text, F.col("marks"), F.col("word_chars")).alias("characters"),
         )
         .withColumn("char_distance", jensen_shannon_distance(shares(F.col("characters")), F.col("char_shares")))
         .withColumn(
