@@ -1,81 +1,45 @@
 """Surrogate ids that do not depend on partitioning.
 
 A global ``row_number()`` without ``partitionBy`` runs in one task, and
-``monotonically_increasing_id`` changes with the partition layout. Instead
-the rows are cut into ranges of the order key (bounds from an approximate
-quantile pass), numbered inside each range in parallel, and each range is
-shifted by the number of rows in the ranges before it. Only the range bounds
-and one count per range reach the driver, so the driver's share is bounded by
-the number of ranges, not by the data.
+``monotonically_increasing_id`` alone changes with the partition layout. Instead
+the rows are range-partitioned by the order key and checkpointed in order. A row's
+id is then its place in its partition plus the rows in the partitions before, which
+come from a table of one row per partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from agora.session import checkpoint_root
 
-def _range_count(spark_conf_partitions: str | None, requested: int | None) -> int:
-    if requested:
-        return max(1, int(requested))
-    try:
-        return max(1, int(spark_conf_partitions or 8))
-    except ValueError:
-        return 8
+#: Bits of ``monotonically_increasing_id`` that number the rows of one partition.
+PLACE_BITS = 33
 
 
-def _bucket_of(order: Column, bounds: list) -> Column:
-    """Index of the key range holding ``order``: the number of bounds at or below it."""
-    if not bounds:
-        return F.lit(0)
-    expr = F.lit(0)
-    for b in bounds:
-        expr = expr + F.when(order >= F.lit(b), 1).otherwise(0)
-    return expr
-
-
-def assign_ids(
-    rows: DataFrame,
-    order_col: str,
-    last_id: int,
-    id_col: str = "new_id",
-    n_ranges: int | None = None,
-    materialize: bool = True,
-) -> DataFrame:
+def assign_ids(rows: DataFrame, order_col: str, last_id: int, id_col: str = "new_id", n_ranges: int | None = None) -> DataFrame:
     """Number ``rows`` as ``last_id + 1, + 2, ...`` in ascending ``order_col``.
 
     ``order_col`` must be unique and non-NULL among ``rows``. The result has
-    no gaps or repeats and is the same for any partitioning of the input.
-    With ``materialize`` the input is checkpointed first, so the two small
-    summary passes and the numbering read it once instead of recomputing it.
+    no gaps or repeats and is the same for any partitioning of the input and
+    any number of ranges (by default the session's shuffle partitions).
     """
     spark = rows.sparkSession
-    if materialize:
-        from agora.session import checkpoint_root
-
-        checkpoint_root(spark)
-        rows = rows.checkpoint(eager=True)
-    n = _range_count(spark.conf.get("spark.sql.shuffle.partitions", None), n_ranges)
-    order = F.col(order_col)
-    bounds: list = []
-    if n > 1:
-        probs = [i / n for i in range(1, n)]
-        row = rows.agg(F.percentile_approx(order, probs, 10000).alias("b")).first()
-        bounds = sorted(set(row["b"] or [])) if row is not None else []
-    bucketed = rows.withColumn("_range", _bucket_of(order, bounds))
-    counts = {r["_range"]: r["n"] for r in bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, running = [], 0
-    for b in range(len(bounds) + 1):
-        offsets.append(running)
-        running += counts.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_range") + 1)
-    numbered = bucketed.withColumn(
-        id_col,
-        F.lit(int(last_id or 0)).cast("bigint")
-        + offset
-        + F.row_number().over(Window.partitionBy("_range").orderBy(order)).cast("bigint"),
+    checkpoint_root(spark)
+    n = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartitionByRange(n, order_col).sortWithinPartitions(order_col).checkpoint(eager=True)
+    placed = ordered.withColumn("_place", F.monotonically_increasing_id())
+    partition = F.shiftright("_place", PLACE_BITS).alias("_range")
+    counts = placed.groupBy(partition).agg(F.count(F.lit(1)).alias("n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(F.col("_range").alias("_offset_range"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_offset"))
+    place = F.col("_place").bitwiseAND(F.lit(2**PLACE_BITS - 1))
+    return (
+        placed.join(F.broadcast(offsets), partition == F.col("_offset_range"))
+        .withColumn(id_col, (F.lit(int(last_id or 0) + 1) + F.col("_offset") + place).cast("bigint"))
+        .drop("_place", "_offset_range", "_offset")
     )
-    return numbered.drop("_range")
 
 
 def last_issued_id(df: DataFrame, id_col: str, known: int | None = None) -> int:

@@ -14,12 +14,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import counters, erasure, ingest, lookups, reports, rows, search, validation
+from agora.functions.ids import last_issued_id
+from agora.operators import counters, erasure, feeds, ingest, lookups, reports, rows, search, validation
 from agora.plans.daily_ingest import run_daily_ingest
 from agora.session import DEFAULT_NOW, scratch_path
 from agora.sources import store
-from agora.sources.store import bootstrap_namespace, load_published, write_tables
-from agora.sources.tables import id_list, load_dataset, read_table
+from agora.sources.store import bootstrap_namespace, write_tables
+from agora.sources.tables import id_list, load_dataset, path_exists, read_table, table_path
 
 # Query text of the single-query search jobs.
 DEFAULT_QUERY = "mong sách quứng"
@@ -53,6 +54,16 @@ def user_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per sign-up month, how many users are still active in each later month."""
+    return reports.cohort_retention(*[_t(spark, root, n) for n in ("users", "posts", "likes", "comments")])
+
+
+def home_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's newest 20 posts written by their friends."""
+    return feeds.home_feed(_t(spark, root, "users"), _t(spark, root, "posts"), _t(spark, root, "friends"))
+
+
 def friend_graph_degrees(spark: SparkSession, root: str) -> DataFrame:
     """Per stored user: friendship edges sent and received, and distinct users linked."""
     return reports.friend_graph_degrees(_t(spark, root, "users"), _t(spark, root, "friends"))
@@ -330,10 +341,10 @@ def erase_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def post_delete_log(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Audit rows for the posts that erasing the listed users removes, appended to a post log table."""
-    removed = erasure.erase_posts(_t(spark, root, "posts"), _erase_ids(spark, root)).where("removed")
-    log = erasure.post_delete_log(removed, now, 0)
-    out = scratch_path(spark, "post_logs")
-    log.write.mode("append").parquet(f"{out}/post_logs.parquet")
+    ds = load_dataset(spark, root)
+    removed = erasure.erase_posts(ds.posts, _erase_ids(spark, root)).where("removed")
+    log = erasure.post_delete_log(removed, now, last_issued_id(ds.post_logs, "log_id", ds.last_ids.get("post_logs")))
+    ds.post_logs.unionByName(log).write.parquet(table_path(scratch_path(spark, "post_logs"), "post_logs"))
     return log
 
 
@@ -343,7 +354,7 @@ def erase_users(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) ->
     erased = erasure.erase_users(ds, _t(spark, root, "erase_requests"), now)
     location = scratch_path(spark, "erased")
     store.publish_dataset(erased, location)
-    return erasure.table_summary(load_published(spark, location))
+    return erasure.table_summary(load_dataset(spark, location))
 
 
 def erase_impact_report(spark: SparkSession, root: str) -> DataFrame:
@@ -396,7 +407,8 @@ def approx_top_terms(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Write the stored tables to a new folder, audit them there, report rows and findings."""
-    return store.publish_dataset(_stored(spark, root), scratch_path(spark, "published"))
+    has_log = path_exists(spark, table_path(root, "post_logs"))
+    return store.publish_dataset(load_dataset(spark, root) if has_log else _stored(spark, root), scratch_path(spark, "published"))
 
 
 def dataset_bootstrap(spark: SparkSession, root: str, database: str = "agora") -> DataFrame:
@@ -405,12 +417,20 @@ def dataset_bootstrap(spark: SparkSession, root: str, database: str = "agora") -
     return bootstrap_namespace(spark, database, _stored(spark, root), location)
 
 
+def profile_view_current(spark: SparkSession, root: str, database: str = "agora_profiles") -> DataFrame:
+    """The profile view registered over the stored users, read by name after new sign-ups were appended to them."""
+    users = _t(spark, root, "users")
+    bootstrap_namespace(spark, database, {"users": users}, scratch_path(spark, "profiles"))
+    view = store.register_profile_view(spark, database)
+    new_users = ingest.register_users(users, _t(spark, root, "signup_requests")).tables["new_users"]
+    new_users.select(*users.columns).write.insertInto(f"`{database}`.`users`")
+    return spark.table(view)
+
+
 
 # --- streaming ------------------------------------------------------------------
 
 def _feed(root: str, name: str) -> str:
-    from agora.sources.tables import table_path
-
     return table_path(root, name)
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from agora.functions.ids import assign_ids, last_issued_id
 from agora.operators import counters
 from agora.operators.lookups import _mark_edges
+from agora.session import checkpoint_root
 from agora.sources.schemas import PRIMARY_KEYS
 from agora.sources.tables import Dataset
 
@@ -89,15 +90,18 @@ def post_delete_log(removed_posts: DataFrame, now: datetime, last_log_id: int =
 
 
 def erase_users(ds: Dataset, user_ids: DataFrame, now: datetime) -> Dataset:
-    """The dataset after erasing ``user_ids``; unknown or NULL ids change nothing.
+    """The dataset after erasing ``user_ids``; NULL ids change nothing.
+
+    An id that is not in ``users`` still removes the rows that name it.
 
     ``last_ids`` of the result keep the largest ids issued before the
     erasure, so a later insert never reuses an erased post's id that the
     log still names.
     """
-    ids = erased_ids(user_ids)
+    checkpoint_root(user_ids.sparkSession)
+    ids = erased_ids(user_ids).checkpoint()
     posts_marked = erase_posts(ds.posts, ids)
-    gone_posts = posts_marked.where("removed").select("post_id").distinct()
+    gone_posts = posts_marked.where("removed").select("post_id").distinct().checkpoint()
     likes_marked = _mark_interactions(ds.likes, ids, gone_posts)
     comments_marked = _mark_interactions(ds.comments, ids, gone_posts)
     friends_marked = erase_friendships(ds.friends, ids)
@@ -106,11 +110,7 @@ def erase_users(ds: Dataset, user_ids: DataFrame, now: datetime) -> Dataset:
     survivors = counters.lower_counter(survivors, likes_marked.where("removed"), "like_count")
     survivors = counters.lower_counter(survivors, comments_marked.where("removed"), "comment_count")
 
-    # The largest ids issued so far for the tables whose rows erasure removes
-    # and that new rows will be numbered after; other entries carry over.
-    last_ids = dict(ds.last_ids)
-    for name in ("users", "posts", "post_logs"):
-        last_ids[name] = last_issued_id(ds.table(name), PRIMARY_KEYS[name], ds.last_ids.get(name))
+    last_ids = {name: last_issued_id(ds.table(name), key, ds.last_ids.get(name)) for name, key in PRIMARY_KEYS.items()}
     log_rows = post_delete_log(
         posts_marked.where("removed").drop("removed"), now, last_ids["post_logs"]
     )

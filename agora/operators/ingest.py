@@ -39,10 +39,6 @@ SQLSTATE = {
 }
 DEFAULT_SQLSTATE = "23000"
 
-# Registration needs one round per link of the longest chain of colliding
-# requests; past this many rounds the job fails instead of answering partly.
-MAX_ROUNDS = 10000
-
 
 @dataclass(frozen=True)
 class Ingested:
@@ -85,7 +81,7 @@ def _with_new_ids(judged: DataFrame, last_id: int) -> DataFrame:
     checkpoint, so it is deterministic and the judging runs a single time.
     """
     judged = _materialize(judged)
-    accepted = assign_ids(judged.where(F.col("verdict") == ACCEPTED).select("seq"), "seq", last_id, materialize=False)
+    accepted = assign_ids(judged.where(F.col("verdict") == ACCEPTED).select("seq"), "seq", last_id)
     return judged.join(accepted, "seq", "left")
 
 
@@ -316,12 +312,7 @@ def _user_limits() -> list[tuple[str, int]]:
     return [(col, LENGTH_LIMITS[("users", col)][0]) for col in ("username", "password", "email")]
 
 
-def register_users(
-    users: DataFrame,
-    requests: DataFrame,
-    last_user_id: int | None = None,
-    max_rounds: int = MAX_ROUNDS,
-) -> Ingested:
+def register_users(users: DataFrame, requests: DataFrame, last_user_id: int | None = None) -> Ingested:
     """Judge sign-up requests in seq order against stored users and earlier accepted requests.
 
     A refused request claims no key, so a plain "first per key" filter is
@@ -330,7 +321,8 @@ def register_users(
     greedy matching in seq order, computed in rounds: among the requests
     still open, accept each one that has the smallest seq for both its
     username and its email; close the open requests that share a key with
-    one just accepted; repeat until none is open. Each round is a few
+    one just accepted; repeat until none is open, which takes a round for each link of
+    the longest chain of colliding requests at most. Each round is a few
     shuffles over the open requests only; the open requests are checkpointed
     and the round's winners written to the shared scratch folder, so neither
     lineage nor plan size grows with the number of rounds.
@@ -367,8 +359,6 @@ def register_users(
         if open_.isEmpty():
             break
         rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError(f"registration did not settle within {max_rounds} rounds")
         first_e = open_.groupBy("_ek").agg(F.min("seq").alias("seq"))
         first_u = open_.groupBy("_uk").agg(F.min("seq").alias("seq"))
         won_path = f"{winners}/{rounds:08d}"

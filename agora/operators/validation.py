@@ -227,7 +227,7 @@ def dataset_audit(ds: Dataset | dict, quarantine_path: str | None = None) -> Dat
     findings = audit_findings(tables)
     if quarantine_path:
         findings.write.mode("errorifexists").partitionBy("table_name", "check").parquet(quarantine_path)
-        findings = findings.sparkSession.read.parquet(quarantine_path)
+        findings = findings.sparkSession.read.schema(findings.schema).parquet(quarantine_path)
     return findings.groupBy("table_name", "check").agg(F.count(F.lit(1)).cast("bigint").alias("n_findings"))
 
 

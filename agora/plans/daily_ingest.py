@@ -17,14 +17,18 @@ from __future__ import annotations
 
 import json
 import os
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agora.functions.ids import last_issued_id
 from agora.operators import ingest
+from agora.operators.erasure import erase_users
 from agora.sources import schemas
 from agora.sources.store import publish_dataset
-from agora.sources.tables import load_dataset, path_exists, read_table, table_path
+from agora.sources.tables import Dataset, load_dataset, path_exists, read_table, table_path
 
 FEED_ORDER = ("signup_requests", "post_requests", "comment_requests", "like_requests", "friend_requests")
 
@@ -53,29 +57,37 @@ def _load_tables(spark: SparkSession, locations: dict[str, str]) -> dict[str, Da
     return {name: spark.read.schema(schemas.SCHEMAS[name]).parquet(loc) for name, loc in locations.items()}
 
 
-def _apply(feed: str, tables: dict[str, DataFrame], requests: DataFrame) -> ingest.Ingested:
+def _apply(feed: str, tables: dict[str, DataFrame], requests: DataFrame, last: dict[str, int]) -> ingest.Ingested:
+    """``last`` has the last ids issued where the stored rows alone don't tell."""
     if feed == "signup_requests":
-        return ingest.register_users(tables["users"], requests)
+        return ingest.register_users(tables["users"], requests, last.get("users"))
     if feed == "post_requests":
-        return ingest.ingest_posts(tables["users"], tables["posts"], requests)
+        return ingest.ingest_posts(tables["users"], tables["posts"], requests, last.get("posts"))
     if feed == "comment_requests":
-        return ingest.ingest_comments(tables["users"], tables["posts"], tables["comments"], requests)
+        return ingest.ingest_comments(tables["users"], tables["posts"], tables["comments"], requests, last.get("comments"))
     if feed == "like_requests":
-        return ingest.ingest_likes(tables["users"], tables["posts"], tables["likes"], requests)
+        return ingest.ingest_likes(tables["users"], tables["posts"], tables["likes"], requests, last.get("likes"))
     if feed == "friend_requests":
-        return ingest.ingest_friend_requests(tables["users"], tables["friends"], requests)
+        return ingest.ingest_friend_requests(tables["users"], tables["friends"], requests, last.get("friends"))
     raise ValueError(feed)
 
 
-def run_daily_ingest(spark: SparkSession, root: str, run_dir: str) -> DataFrame:
+def run_daily_ingest(spark: SparkSession, root: str, run_dir: str, dataset: str | None = None) -> DataFrame:
     """Apply the five feeds under ``root`` in order and publish; returns verdict counts per feed.
 
+    The stored tables come from the folder ``dataset``, by default ``root`` as well. An
+    existing post log is published with them; what the audit of the published tables
+    finds is written to ``audit.parquet`` in the run folder.
+
     Returns (feed, verdict, n_rows, first_seq): per feed and verdict, the
     number of distinct seq and the smallest. Rerunning with the same
     ``run_dir`` resumes after the last finished feed.
     """
-    base = load_dataset(spark, root)
-    locations = {name: table_path(root, name) for name in schemas.STORED_TABLES if name != "post_logs"}
+    dataset = dataset or root
+    base = load_dataset(spark, dataset)
+    locations = {name: table_path(dataset, name) for name in schemas.STORED_TABLES}
+    if not path_exists(spark, locations["post_logs"]):
+        del locations["post_logs"]
     tables: dict[str, DataFrame] = {n: base.table(n) for n in locations}
     start = 0
     for step in range(len(FEED_ORDER), 0, -1):
@@ -89,7 +101,7 @@ def run_daily_ingest(spark: SparkSession, root: str, run_dir: str) -> DataFrame:
     for step in range(start + 1, len(FEED_ORDER) + 1):
         feed = FEED_ORDER[step - 1]
         requests = read_table(spark, root, feed)
-        result = _apply(feed, tables, requests)
+        result = _apply(feed, tables, requests, base.last_ids)
         verdict_path = os.path.join(run_dir, "verdicts", f"{feed}.parquet")
         result.verdicts.write.mode("overwrite").parquet(verdict_path)
         changed = {k: v for k, v in result.tables.items() if k in locations}
@@ -102,16 +114,33 @@ def run_daily_ingest(spark: SparkSession, root: str, run_dir: str) -> DataFrame:
 
     published = os.path.join(run_dir, "published")
     if not path_exists(spark, published):
-        publish_dataset(tables, published)
-
-    parts = []
-    for feed in FEED_ORDER:
-        v = spark.read.parquet(os.path.join(run_dir, "verdicts", f"{feed}.parquet"))
-        parts.append(
-            v.groupBy("verdict").agg(F.countDistinct("seq").alias("n_rows"), F.min("seq").alias("first_seq"))
-            .select(F.lit(feed).alias("feed"), "verdict", F.col("n_rows").cast("bigint"), F.col("first_seq").cast("bigint"))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        last_ids = {name: last_issued_id(df, schemas.PRIMARY_KEYS[name]) for name, df in tables.items()}
+        last_ids = {name: max(last, base.last_ids.get(name, 0)) for name, last in last_ids.items()}
+        complete = {name: tables.get(name, base.table(name)) for name in schemas.STORED_TABLES}
+        audit = publish_dataset(Dataset(**complete, last_ids=last_ids), published)
+        audit.write.mode("overwrite").parquet(os.path.join(run_dir, "audit.parquet"))
+
+    return (
+        feed_verdicts(spark, run_dir)
+        .groupBy("feed", "verdict")
+        .agg(F.countDistinct("seq").alias("n_rows"), F.min("seq").alias("first_seq"))
+    )
+
+
+def feed_verdicts(spark: SparkSession, run_dir: str) -> DataFrame:
+    """(feed, seq, verdict, new_id) of every request judged by the run in ``run_dir``."""
+    paths = {feed: os.path.join(run_dir, "verdicts", f"{feed}.parquet") for feed in FEED_ORDER}
+    judged = [spark.read.parquet(path).select(F.lit(feed).alias("feed"), "seq", "verdict", "new_id") for feed, path in paths.items()]
+    return reduce(DataFrame.unionByName, judged)
+
+
+def run_erasure_then_ingest(spark: SparkSession, root: str, user_ids: DataFrame, run_dir: str, now: datetime) -> DataFrame:
+    """Erase users, publish the rest with its log and last ids, and ingest the feeds into what was published.
+
+    Returns (feed, seq, verdict, new_id) per feed and distinct seq. No id is issued twice.
+    """
+    erased = os.path.join(run_dir, "erased")
+    if not path_exists(spark, erased):
+        publish_dataset(erase_users(load_dataset(spark, root), user_ids, now), erased)
+    run_daily_ingest(spark, root, run_dir, erased)
+    return feed_verdicts(spark, run_dir).distinct()

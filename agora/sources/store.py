@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.sources import schemas
-from agora.sources.tables import Dataset, empty_table, path_exists, read_table, table_path
+from agora.sources.tables import LAST_IDS, Dataset, empty_table, path_exists, read_table, table_path
 
 
 class PublishError(RuntimeError):
@@ -77,6 +77,8 @@ def publish_dataset(
 
     ``audit`` maps the written tables to a frame of (table_name, n_findings);
     by default the not-null, length, unique-key and foreign-key checks run.
+    The last issued ids of a :class:`Dataset` are stored along, so that later inserts
+    never reuse the id of a row that is gone.
     Returns (table_name, n_rows, n_findings) per table. With ``strict`` any
     finding fails the publish. Either every table appears at ``location`` or
     none does.
@@ -90,6 +92,9 @@ def publish_dataset(
     staging = f"{location.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     try:
         counts = write_tables(tables, staging)
+        if isinstance(ds, Dataset) and ds.last_ids:
+            last_ids = spark.createDataFrame(list(ds.last_ids.items()), "table_name string, last_id bigint")
+            last_ids.coalesce(1).write.parquet(table_path(staging, LAST_IDS))
         written = read_written(spark, staging, tables)
         if audit is None:
             from agora.operators.validation import publish_audit
@@ -106,17 +111,6 @@ def publish_dataset(
     return spark.createDataFrame(rows, "table_name string, n_rows bigint, n_findings bigint")
 
 
-def load_published(spark: SparkSession, location: str) -> Dataset:
-    """A published dataset version; a missing post log reads as empty."""
-    tables = {}
-    for name in schemas.STORED_TABLES:
-        if path_exists(spark, table_path(location, name)):
-            tables[name] = read_table(spark, location, name)
-        else:
-            tables[name] = empty_table(spark, name)
-    return Dataset(**tables)
-
-
 def bootstrap_namespace(spark: SparkSession, database: str, tables: dict[str, DataFrame], location: str | None = None) -> DataFrame:
     """Create the namespace if missing, drop and recreate the six stored tables, load them.
 
@@ -138,3 +132,13 @@ def bootstrap_namespace(spark: SparkSession, database: str, tables: dict[str, Da
         typed.write.format("parquet").mode("overwrite").saveAsTable(f"`{database}`.`{name}`")
         out.append((name, spark.table(f"`{database}`.`{name}`").count()))
     return spark.createDataFrame(out, "table_name string, n_rows bigint")
+
+
+def register_profile_view(spark: SparkSession, database: str) -> str:
+    """Create ``view_user_info`` over the namespace's users, without the password; returns its full name.
+
+    The view is stored as a query, so it always shows the users table as it is.
+    """
+    view = f"`{database}`.view_user_info"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT user_id, username, email, created_at FROM `{database}`.users")
+    return view

@@ -54,15 +54,22 @@ class Dataset:
         return replace(self, **changes)
 
 
+#: Table of the last id issued per stored table, written beside the tables of a published dataset.
+LAST_IDS = "last_ids"
+
+
 def load_dataset(spark: SparkSession, root: str) -> Dataset:
-    """Read the stored tables under ``root``; a missing post log is empty."""
+    """Read the stored tables under ``root``, with the last issued ids if it has them; a missing post log is empty."""
     tables = {}
     for name in schemas.STORED_TABLES:
         if name == "post_logs" and not _exists(spark, table_path(root, name)):
             tables[name] = empty_table(spark, name)
         else:
             tables[name] = read_table(spark, root, name)
-    return Dataset(**tables)
+    last_ids = {}
+    if _exists(spark, table_path(root, LAST_IDS)):
+        last_ids = {r["table_name"]: r["last_id"] for r in spark.read.parquet(table_path(root, LAST_IDS)).collect()}
+    return Dataset(**tables, last_ids=last_ids)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -29,8 +29,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from agora.functions.ids import assign_ids, last_issued_id
 from agora.operators import counters, erasure, ingest, reports, search
 from agora.sources import schemas
-from agora.sources.store import load_published, publish_dataset
-from agora.sources.tables import Dataset, path_exists
+from agora.sources.store import publish_dataset
+from agora.sources.tables import Dataset, load_dataset, path_exists
 from agora.streaming.runner import latest_per_key, read_batches, read_feed_stream, run_available, write_batch
 
 VERDICTS = T.StructType(
@@ -481,12 +481,12 @@ def stream_erase_users(
         if path_exists(spark, target):
             return
         previous = _latest_version(spark, versions)
-        ds = base if previous is None else load_published(spark, previous)
+        ds = base if previous is None else load_dataset(spark, previous)
         publish_dataset(erasure.erase_users(ds, batch, now), target)
 
     run_available(read_feed_stream(spark, feed, "erase_requests", max_files), ckpt, process)
     latest = _latest_version(spark, versions)
-    return erasure.table_summary(base if latest is None else load_published(spark, latest))
+    return erasure.table_summary(base if latest is None else load_dataset(spark, latest))
 
 
 DELETED_POSTS = T.StructType([T.StructField("post_id", T.LongType()), T.StructField("content", T.StringType())])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from agora.functions.ids import assign_ids
 
 
-@pytest.mark.parametrize("partitions,ranges", [(1, 1), (7, 5), (16, 8)])
+@pytest.mark.parametrize("partitions,ranges", [(1, 1), (7, 5), (16, 8), (4, 3000)])
 def test_ids_follow_the_order_key_for_any_layout(spark, partitions, ranges):
     # Sparse, shuffled order keys with a big last id, so sums pass 2^31.
     rows = spark.range(0, 3000).select((F.col("id") * 37 + 11).alias("seq")).orderBy(F.rand(7)).repartition(partitions)

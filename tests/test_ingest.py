@@ -118,8 +118,6 @@ def test_long_chain_settles_over_many_rounds(spark):
     got = _verdicts(ingest.register_users(users, reqs))
     assert got == sequential.register(_dicts(users), _dicts(reqs))
     assert [got[s][0] for s in (1, 2, 3, 4)] == ["ACCEPTED", "USERNAME_TAKEN", "ACCEPTED", "USERNAME_TAKEN"]
-    with pytest.raises(RuntimeError):
-        ingest.register_users(users, reqs, max_rounds=3)
 
 
 names = st.sampled_from(["a", "b", "c", "A", "á"])
