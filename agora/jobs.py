@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.functions.ids import last_issued_id
-from agora.operators import counters, erasure, feeds, ingest, lookups, reports, rows, search, validation
+from agora.operators import counters, erasure, feeds, ingest, lookups, reports, rows, search, stored_search, validation
+from agora.plans.clean_import import import_clean
 from agora.plans.daily_ingest import run_daily_ingest
 from agora.session import DEFAULT_NOW, scratch_path
 from agora.sources import store
@@ -64,6 +65,11 @@ def home_feed(spark: SparkSession, root: str) -> DataFrame:
     return feeds.home_feed(_t(spark, root, "users"), _t(spark, root, "posts"), _t(spark, root, "friends"))
 
 
+def friend_suggestions(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For every user, the k people with whom they share the most friends and have no link yet."""
+    return feeds.friend_suggestions(_t(spark, root, "users"), _t(spark, root, "friends"), k)
+
+
 def friend_graph_degrees(spark: SparkSession, root: str) -> DataFrame:
     """Per stored user: friendship edges sent and received, and distinct users linked."""
     return reports.friend_graph_degrees(_t(spark, root, "users"), _t(spark, root, "friends"))
@@ -311,6 +317,11 @@ def daily_ingest_run(spark: SparkSession, root: str) -> DataFrame:
     return run_daily_ingest(spark, root, scratch_path(spark, "daily_ingest"))
 
 
+def clean_import_run(spark: SparkSession, root: str) -> DataFrame:
+    """The stored tables loaded as a dump into a dataset without any finding; refused rows with their reason."""
+    return import_clean(spark, _stored(spark, root), scratch_path(spark, "clean_import"))
+
+
 # --- erasure --------------------------------------------------------------------
 
 def erase_likes(spark: SparkSession, root: str) -> DataFrame:
@@ -398,6 +409,17 @@ def fulltext_search_batch(spark: SparkSession, root: str, k: int = 10) -> DataFr
     return search.fulltext_search_batch(search.fulltext_index(posts), _n_docs(posts), queries, k)
 
 
+def fulltext_index_store(spark: SparkSession, root: str) -> DataFrame:
+    """Store the index of the search posts; per term its statistics, read back from the stored index."""
+    return stored_search.store_index(_t(spark, root, "search_posts"), scratch_path(spark, "search_index")).terms
+
+
+def fulltext_search_ranked_pruned(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Top ten posts for every search request, from a stored index."""
+    index = stored_search.store_index(_t(spark, root, "search_posts"), scratch_path(spark, "search_index"))
+    return stored_search.ranked_search(index, _t(spark, root, "search_requests").select("seq", F.col("query").alias("text")), k)
+
+
 def approx_top_terms(spark: SparkSession, root: str) -> DataFrame:
     """The 100 terms held by the most posts."""
     return search.approx_top_terms(_t(spark, root, "posts"))
@@ -473,6 +495,16 @@ def stream_like_ingest(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stream_trending_posts(spark: SparkSession, root: str) -> DataFrame:
+    """The ten posts per day that gained the most likes, kept up to date from like requests read as a stream."""
+    from agora.streaming import jobs as streams
+
+    return streams.stream_trending_posts(
+        spark, _t(spark, root, "users"), _t(spark, root, "posts"), _t(spark, root, "likes"),
+        _feed(root, "like_requests"), scratch_path(spark, "stream_trending"),
+    )
+
+
 def stream_like_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Each valid new (user, post) pair of the like stream, once."""
     from agora.streaming import jobs as streams

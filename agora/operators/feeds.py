@@ -1,10 +1,15 @@
-"""What a user sees of their friends: the home feed."""
+"""What a user sees of their friends: the home feed, and people they may know."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from agora.session import checkpoint_root
+
+#: Friends of one person that a task pairs with all the others at a time.
+FRIENDS_PER_BLOCK = 1000
+
 
 def friendships(users: DataFrame, friends: DataFrame) -> DataFrame:
     """(user_id, friend_id) both ways for every accepted friendship between two stored users, once each."""
@@ -28,3 +33,29 @@ def home_feed(users: DataFrame, posts: DataFrame, friends: DataFrame, k: int = 2
     recent = first_k(posts.select("post_id", F.col("user_id").alias("author_id"), "created_at"), "author_id").drop("rank")
     links = friendships(users, friends).withColumnRenamed("friend_id", "author_id")
     return first_k(links.join(recent, "author_id"), "user_id").select("user_id", "rank", "post_id", "author_id", "created_at")
+
+
+def friend_suggestions(users: DataFrame, friends: DataFrame, k: int = 10) -> DataFrame:
+    """Per user, the ``k`` people with whom they share the most friends and have no edge of any status.
+
+    Two people share a friend if both appear in that friend's list, so each list is paired
+    with itself. Long lists are cut into blocks that different tasks pair, and each pair
+    of people is counted once, for both of them.
+    """
+    checkpoint_root(users.sparkSession)
+    links = friendships(users, friends).select(F.col("user_id").alias("shared_id"), F.col("friend_id").alias("low")).checkpoint()
+    blocks = links.groupBy("shared_id").agg(F.ceil(F.count(F.lit(1)) / FRIENDS_PER_BLOCK).cast("int").alias("n_blocks"))
+    sized = links.join(blocks, "shared_id")
+    dealt = sized.select("shared_id", "low", F.pmod(F.xxhash64("low"), "n_blocks").cast("int").alias("block"))
+    copied = sized.select("shared_id", F.col("low").alias("high"), F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"))
+    common = dealt.join(copied, ["shared_id", "block"]).where("low < high").groupBy("low", "high").agg(F.count(F.lit(1)).alias("n_common"))
+    linked = friends.select(F.least("user_id", "friend_id").alias("low"), F.greatest("user_id", "friend_id").alias("high"))
+    both_ways = F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("high").alias("b")), F.struct(F.col("high").alias("a"), F.col("low").alias("b"))))
+    candidates = common.join(linked, ["low", "high"], "left_anti").select(both_ways.alias("pair"), "n_common")
+    best = Window.partitionBy("user_id").orderBy(F.col("n_common").desc(), "suggested_id")
+    return (
+        candidates.select(F.col("pair.a").alias("user_id"), F.col("pair.b").alias("suggested_id"), "n_common")
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= k)
+        .select("user_id", "rank", "suggested_id", "n_common")
+    )

@@ -10,7 +10,7 @@ order, without gaps.
 Conflicts inside a batch are settled per key with set operations (the
 smallest ``seq`` per key wins), so no step walks the feed row by row.
 Registration is the exception that needs rounds, because a refused request
-frees the keys it asked for (see :func:`register_users`).
+frees the keys it asked for (see :func:`judge_sign_ups`).
 """
 
 from __future__ import annotations
@@ -91,10 +91,10 @@ def _verdicts(numbered: DataFrame) -> DataFrame:
 
 # --- posts --------------------------------------------------------------------
 
-def ingest_posts(users: DataFrame, posts: DataFrame, requests: DataFrame, last_post_id: int | None = None) -> Ingested:
-    """Judge post requests: NULL_VALUE, TOO_LONG, UNKNOWN_USER, else ACCEPTED with zero counters."""
+def judge_posts(users: DataFrame, requests: DataFrame) -> DataFrame:
+    """Post requests with their verdict: NULL_VALUE, TOO_LONG, UNKNOWN_USER, else ACCEPTED."""
     known = _known(users, "user_id", "_u")
-    judged = (
+    return (
         requests.join(known, requests["user_id"] == F.col("_u"), "left")
         .withColumn(
             "verdict",
@@ -106,6 +106,11 @@ def ingest_posts(users: DataFrame, posts: DataFrame, requests: DataFrame, last_p
         )
         .drop("_u", "_u_ok")
     )
+
+
+def ingest_posts(users: DataFrame, posts: DataFrame, requests: DataFrame, last_post_id: int | None = None) -> Ingested:
+    """Judge post requests and insert the accepted ones with zero counters."""
+    judged = judge_posts(users, requests)
     last_id = last_issued_id(posts, "post_id", last_post_id)
     numbered = _with_new_ids(judged, last_id)
     new_posts = numbered.where(F.col("verdict") == ACCEPTED).select(
@@ -121,17 +126,11 @@ def ingest_posts(users: DataFrame, posts: DataFrame, requests: DataFrame, last_p
 
 # --- comments -----------------------------------------------------------------
 
-def ingest_comments(
-    users: DataFrame,
-    posts: DataFrame,
-    comments: DataFrame,
-    requests: DataFrame,
-    last_comment_id: int | None = None,
-) -> Ingested:
-    """Judge comment requests and raise comment counters; repeats of a payload are allowed."""
+def judge_comments(users: DataFrame, posts: DataFrame, requests: DataFrame) -> DataFrame:
+    """Comment requests with their verdict: NULL_VALUE, TOO_LONG, UNKNOWN_POST, UNKNOWN_USER, else ACCEPTED."""
     known_u = _known(users, "user_id", "_u")
     known_p = _known(posts, "post_id", "_p")
-    judged = (
+    return (
         requests.join(known_p, requests["post_id"] == F.col("_p"), "left")
         .join(known_u, requests["user_id"] == F.col("_u"), "left")
         .withColumn(
@@ -145,6 +144,17 @@ def ingest_comments(
         )
         .drop("_u", "_u_ok", "_p", "_p_ok")
     )
+
+
+def ingest_comments(
+    users: DataFrame,
+    posts: DataFrame,
+    comments: DataFrame,
+    requests: DataFrame,
+    last_comment_id: int | None = None,
+) -> Ingested:
+    """Judge comment requests and raise comment counters; repeats of a payload are allowed."""
+    judged = judge_comments(users, posts, requests)
     last_id = last_issued_id(comments, "comment_id", last_comment_id)
     numbered = _with_new_ids(judged, last_id)
     new_comments = numbered.where(F.col("verdict") == ACCEPTED).select(
@@ -163,14 +173,8 @@ def ingest_comments(
 
 # --- likes --------------------------------------------------------------------
 
-def ingest_likes(
-    users: DataFrame,
-    posts: DataFrame,
-    likes: DataFrame,
-    requests: DataFrame,
-    last_like_id: int | None = None,
-) -> Ingested:
-    """Judge like requests: the first request per new (user, post) pair wins; raise like counters.
+def judge_likes(users: DataFrame, posts: DataFrame, likes: DataFrame, requests: DataFrame) -> DataFrame:
+    """Distinct like requests with their verdict.
 
     Redelivered copies (same seq) are one request. Among valid requests for
     a pair that is not stored yet, the smallest seq is ACCEPTED and every
@@ -205,7 +209,7 @@ def ingest_likes(
         .agg(F.min("seq").alias("seq"))
         .select("seq", F.lit(True).alias("_first"))
     )
-    judged = (
+    return (
         checked.join(firsts, "seq", "left")
         .withColumn(
             "verdict",
@@ -215,6 +219,17 @@ def ingest_likes(
         )
         .drop("_pre", "_first")
     )
+
+
+def ingest_likes(
+    users: DataFrame,
+    posts: DataFrame,
+    likes: DataFrame,
+    requests: DataFrame,
+    last_like_id: int | None = None,
+) -> Ingested:
+    """Judge like requests, insert the accepted ones and raise like counters."""
+    judged = judge_likes(users, posts, likes, requests)
     last_id = last_issued_id(likes, "like_id", last_like_id)
     numbered = _with_new_ids(judged, last_id)
     new_likes = numbered.where(F.col("verdict") == ACCEPTED).select(
@@ -233,12 +248,7 @@ def ingest_likes(
 
 # --- friendships --------------------------------------------------------------
 
-def ingest_friend_requests(
-    users: DataFrame,
-    friends: DataFrame,
-    requests: DataFrame,
-    last_friendship_id: int | None = None,
-) -> Ingested:
+def judge_friend_requests(users: DataFrame, friends: DataFrame, requests: DataFrame) -> DataFrame:
     """Judge friend requests: no self, duplicate or reverse requests, then both users must exist.
 
     Per unordered pair, a stored edge decides; without one, the valid
@@ -278,7 +288,7 @@ def ingest_friend_requests(
         .agg(F.min(F.struct("seq", "user_id")).alias("_w"))
         .select("_lo", "_hi", F.col("_w.seq").alias("_wseq"), F.col("_w.user_id").alias("_wfrom"))
     )
-    judged = (
+    return (
         base.join(winners, ["_lo", "_hi"], "left")
         .withColumn(
             "verdict",
@@ -296,6 +306,16 @@ def ingest_friend_requests(
         )
         .drop("_lo", "_hi", "_pre", "_unknown", "_wseq", "_wfrom")
     )
+
+
+def ingest_friend_requests(
+    users: DataFrame,
+    friends: DataFrame,
+    requests: DataFrame,
+    last_friendship_id: int | None = None,
+) -> Ingested:
+    """Judge friend requests and insert the accepted edges."""
+    judged = judge_friend_requests(users, friends, requests)
     last_id = last_issued_id(friends, "friendship_id", last_friendship_id)
     numbered = _with_new_ids(judged, last_id)
     new_friends = numbered.where(F.col("verdict") == ACCEPTED).select(
@@ -312,7 +332,7 @@ def _user_limits() -> list[tuple[str, int]]:
     return [(col, LENGTH_LIMITS[("users", col)][0]) for col in ("username", "password", "email")]
 
 
-def register_users(users: DataFrame, requests: DataFrame, last_user_id: int | None = None) -> Ingested:
+def judge_sign_ups(users: DataFrame, requests: DataFrame) -> DataFrame:
     """Judge sign-up requests in seq order against stored users and earlier accepted requests.
 
     A refused request claims no key, so a plain "first per key" filter is
@@ -379,7 +399,7 @@ def register_users(users: DataFrame, requests: DataFrame, last_user_id: int | No
 
     by_e = accepted.select("_ek", F.col("seq").alias("_e_seq"))
     by_u = accepted.select("_uk", F.col("seq").alias("_u_seq"))
-    judged = (
+    return (
         flagged.join(by_e, "_ek", "left")
         .join(by_u, "_uk", "left")
         .withColumn(
@@ -392,6 +412,11 @@ def register_users(users: DataFrame, requests: DataFrame, last_user_id: int | No
             ),
         )
     )
+
+
+def register_users(users: DataFrame, requests: DataFrame, last_user_id: int | None = None) -> Ingested:
+    """Judge sign-up requests (see :func:`judge_sign_ups`) and insert the accepted users."""
+    judged = judge_sign_ups(users, requests)
     last_id = last_issued_id(users, "user_id", last_user_id)
     numbered = _with_new_ids(judged, last_id)
     new_users = numbered.where(F.col("verdict") == ACCEPTED).select(

@@ -115,7 +115,7 @@ def check_foreign_keys(tables: dict) -> DataFrame:
     for child, col, parent, pcol in FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue
-        parents = tables[parent].where(F.col(pcol).isNotNull()).select(F.col(pcol).alias(col)).distinct()
+        parents = tables[parent].where(F.col(pcol).isNotNull()).select(F.col(pcol).alias(col))
         parts.append(
             tables[child]
             .where(F.col(col).isNotNull())

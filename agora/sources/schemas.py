@@ -35,6 +35,8 @@ LIKE_REQUESTS = _schema(("seq", _L), ("user_id", _L), ("post_id", _L), ("created
 FRIEND_REQUESTS = _schema(("seq", _L), ("user_id", _L), ("friend_id", _L), ("status", _S), ("created_at", _TS))
 COUNTER_CHANGES = _schema(("seq", _L), ("post_id", _L), ("kind", _S), ("delta", _I), ("ts", _TS))
 ERASE_REQUESTS = _schema(("seq", _L), ("user_id", _L), ("requested_at", _TS))
+SEARCH_POSTS = _schema(("post_id", _L), ("user_id", _L), ("content", _S), ("created_at", _TS))
+SEARCH_REQUESTS = _schema(("seq", _L), ("query", _S), ("requested_at", _TS))
 
 SCHEMAS: dict[str, T.StructType] = {
     "users": USERS,
@@ -50,6 +52,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "friend_requests": FRIEND_REQUESTS,
     "counter_changes": COUNTER_CHANGES,
     "erase_requests": ERASE_REQUESTS,
+    "search_posts": SEARCH_POSTS,
+    "search_requests": SEARCH_REQUESTS,
 }
 
 # The six stored tables, parents before children, and the key of each.

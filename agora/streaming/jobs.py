@@ -21,7 +21,7 @@ from collections.abc import Iterator
 from datetime import datetime
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -36,6 +36,10 @@ from agora.streaming.runner import latest_per_key, read_batches, read_feed_strea
 VERDICTS = T.StructType(
     [T.StructField("seq", T.LongType()), T.StructField("verdict", T.StringType()), T.StructField("new_id", T.LongType())]
 )
+DAY_COUNTS = T.StructType(
+    [T.StructField("day", T.DateType()), T.StructField("post_id", T.LongType()), T.StructField("n_likes", T.LongType())]
+)
+TRENDING = T.StructType([DAY_COUNTS["day"], T.StructField("rank", T.IntegerType()), *DAY_COUNTS.fields[1:]])
 COUNTS = T.StructType([T.StructField("post_id", T.LongType()), T.StructField("n", T.LongType())])
 
 
@@ -136,6 +140,36 @@ def stream_like_ingest(
     return read_batches(spark, sink, "verdicts", VERDICTS)
 
 
+def stream_trending_posts(
+    spark: SparkSession, users: DataFrame, posts: DataFrame, likes: DataFrame, feed: str, run_dir: str, k: int = 10, max_files: int = 1
+) -> DataFrame:
+    """Per UTC day, the ``k`` posts that gained the most likes: (day, rank, post_id, n_likes).
+
+    A like counts on the day of its ``created_at``, however late it arrives. Each
+    micro-batch adds its new likes per day and post to a sink and publishes the days it
+    changed; the result is the latest ranking of each day.
+    """
+    ckpt, sink = _dirs(run_dir)
+    best = Window.partitionBy("day").orderBy(F.col("n_likes").desc(), "post_id")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        earlier = read_batches(spark, sink, "likes", schemas.LIKES, before=batch_id)
+        judged = ingest.judge_likes(users, posts, likes.unionByName(earlier), batch)
+        new = judged.where(F.col("verdict") == ingest.ACCEPTED).select(F.col("seq").alias("like_id"), "post_id", "user_id", "created_at")
+        write_batch(new, sink, "likes", batch_id)
+        written = read_batches(spark, sink, "likes", schemas.LIKES, before=batch_id + 1, since=batch_id)
+        per_day = written.groupBy(F.to_date("created_at").alias("day"), "post_id").agg(F.count(F.lit(1)).alias("n_likes"))
+        write_batch(per_day, sink, "day_counts", batch_id)
+        changed = read_batches(spark, sink, "day_counts", DAY_COUNTS, before=batch_id + 1, since=batch_id).select("day").distinct()
+        counts = read_batches(spark, sink, "day_counts", DAY_COUNTS, before=batch_id + 1).join(changed, "day", "left_semi")
+        totals = counts.groupBy("day", "post_id").agg(F.sum("n_likes").alias("n_likes"))
+        ranking = totals.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+        write_batch(ranking.select(*TRENDING.names), sink, "trending", batch_id)
+
+    run_available(read_feed_stream(spark, feed, "like_requests", max_files).dropDuplicates(["seq"]), ckpt, process)
+    return latest_per_key(spark, sink, "trending", TRENDING, "day")
+
+
 def live_counters(spark: SparkSession, posts: DataFrame, run_dir: str, table: str, counter: str) -> DataFrame:
     """Stored counters plus the increments a streaming ingest recorded (NULL stays NULL)."""
     _, sink = _dirs(run_dir)

@@ -74,14 +74,18 @@ def write_batch(df: DataFrame, sink: str, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(sink, table, f"{BATCH}={batch_id:010d}"))
 
 
-def read_batches(spark: SparkSession, sink: str, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """Rows of ``table`` written by the micro-batches before ``before`` (all if None)."""
+def read_batches(
+    spark: SparkSession, sink: str, table: str, schema: T.StructType, before: int | None = None, since: int = 0
+) -> DataFrame:
+    """Rows of ``table`` written by the micro-batches from ``since`` on and before ``before`` (all if None)."""
     path = os.path.join(sink, table)
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])).parquet(path)
     if before is not None:
         df = df.where(F.col(BATCH) < before)
+    if since:
+        df = df.where(F.col(BATCH) >= since)
     return df.drop(BATCH)
 
 

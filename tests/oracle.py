@@ -12,7 +12,7 @@ import pandas as pd
 TABLES = (
     "users", "posts", "comments", "likes", "friends",
     "signup_requests", "post_requests", "comment_requests", "like_requests",
-    "friend_requests", "counter_changes", "erase_requests",
+    "friend_requests", "counter_changes", "erase_requests", "search_posts", "search_requests",
 )
 
 
