@@ -275,7 +275,7 @@ def runs_of(marked: np.ndarray, owner: np.ndarray, place: np.ndarray, window: in
     owner, place = owner[marked], place[marked]
     new = np.append(True, (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1))[: len(owner)]
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(owner)) - 1
+    last = np.append(first[1:], len(owner))[: len(first)] - 1
     return zip(owner[first].tolist(), place[first].tolist(), (place[last] + window).tolist())
 
 

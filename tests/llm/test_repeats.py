@@ -7,8 +7,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from agora.llm.long_matches import RunLengthIndex, remove_repeated_bytes
-from agora.llm.substring_dedup import WaveletMatrix, remove_earlier_passages, suffix_order
+from agora.llm.long_matches import RunLengthIndex, remove_repeated_bytes, repeated_bytes
+from agora.llm.substring_dedup import WaveletMatrix, earlier_windows, remove_earlier_passages, suffix_order
 
 
 def order_of(row: tuple) -> float:
@@ -52,6 +52,12 @@ def test_empty_tables(no_docs):
     assert remove_earlier_passages(no_docs).count() == remove_repeated_bytes(no_docs).count() == 0
 
 
+def test_segments_without_a_common_window_have_no_runs():
+    segments, ones = [b"abcdefgh", b"bcdefghi", b"xyz12345"], np.ones(3, int)
+    assert list(repeated_bytes(segments, ones, ones, 8)) == list(earlier_windows([b"a b c", b"b c d", b"x y z"], ones, ones, 3)) == []
+    assert list(repeated_bytes(segments, ones, ones, 7)) == [(0, 1, 8), (1, 0, 7)]
+
+
 def test_wavelet_matrix_counts_symbols():
     symbols = np.random.default_rng(1).integers(0, 37, 500)
     matrix, asked = WaveletMatrix(symbols), np.arange(37)
