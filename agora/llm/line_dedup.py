@@ -1,19 +1,19 @@
-"""Removing blocks of lines that an earlier document holds, by pairwise alignment.
+"""Removing blocks of lines that an earlier document holds.
 
-Only documents that share a rare line are compared. Of each stretch of lines that other
-documents hold too, the rarest lines point to the first document that has them; so the
-pairs stay as many as the stretches, however many documents share a line. Each pair is
-aligned as patience diff does it: lines that are unique on both sides, in the longest
-order common to both. Blocks of neighbouring aligned lines go from the later document.
+A block is a series of neighbouring lines with enough words. Every document is held
+against all earlier ones at once: it is cut into the shortest runs of lines that reach
+the least number of words, one from each line onwards and one back from each line. Any
+longer common block is covered by such runs, so a line goes exactly if the first
+document that holds one of its runs is an earlier one.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.llm.columns import row_id, stored
@@ -22,44 +22,43 @@ from agora.llm.columns import row_id, stored
 MIN_BLOCK_WORDS = 10
 #: White space around a line, which doesn't count.
 AROUND = " \t\r\x0b\x0c"
+#: Odd factor that makes a run's hash depend on the order of its lines.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def longest_common_order(pairs: list[tuple[int, int]]) -> list[int]:
-    """Of (later line, earlier line) pairs sorted by the first, the most that are sorted by the second as well.
+def shortest_runs(n_words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First lines and lengths of the shortest runs of ``MIN_BLOCK_WORDS`` that begin or end at any line.
 
-    Patience sorting: piles keep their top cards sorted, and each card remembers the top of the pile to its left.
+    ``bounds`` has the number of each document's first line, and the end. Lines have a
+    word at least, so no run has more lines than ``MIN_BLOCK_WORDS``.
     """
-    tops: list[int] = []
-    piles: list[int] = []
-    before: list[int] = []
-    for i, (_, place) in enumerate(pairs):
-        pile = bisect_left(tops, place)
-        before.append(piles[pile - 1] if pile else -1)
-        tops[pile : pile + 1] = [place]
-        piles[pile : pile + 1] = [i]
-    chosen, i = [], piles[-1] if piles else -1
-    while i >= 0:
-        chosen.append(i)
-        i = before[i]
-    return chosen[::-1]
-
-
-def _aligned_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    before = np.concatenate(([0], np.cumsum(n_words, dtype=np.int64)))
+    numbers, sizes = np.arange(len(n_words)), np.diff(bounds)
+    stops = np.searchsorted(before, before[:-1] + MIN_BLOCK_WORDS)
+    onwards = stops <= np.repeat(bounds[1:], sizes)
+    starts = np.searchsorted(before, before[1:] - MIN_BLOCK_WORDS, "right") - 1
+    back = starts >= np.repeat(bounds[:-1], sizes)
+    firsts = np.concatenate((numbers[onwards], starts[back]))
+    lengths = np.concatenate(((stops - numbers)[onwards], (numbers + 1 - starts)[back]))
+    return np.divmod(np.unique(firsts * (MIN_BLOCK_WORDS + 1) + lengths), MIN_BLOCK_WORDS + 1)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        removed = []
-        for shared in batch.column("shared").to_pylist():
-            chosen = [shared[i] for i in longest_common_order([(x["line"], x["other"]) for x in shared])]
-            lines, block = [], []
-            for x in [*chosen, None]:
-                if block and (not x or (x["line"], x["other"]) != (block[-1]["line"] + 1, block[-1]["other"] + 1)):
-                    if sum(y["n_words"] for y in block) >= MIN_BLOCK_WORDS:
-                        lines += [y["line"] for y in block]
-                    block = []
-                if x:
-                    block.append(x)
-            removed.append(lines)
-        columns = [batch.column("doc"), batch.column("text_key"), pa.array(removed, pa.list_(pa.int32()))]
-        yield pa.RecordBatch.from_arrays(columns, ["doc", "text_key", "removed"])
+        hashes = batch.column("hashes")
+        bounds = hashes.offsets.to_numpy().astype(np.int64)
+        bounds -= bounds[0]
+        lines = hashes.flatten().to_numpy().view(np.uint64)
+        firsts, lengths = shortest_runs(batch.column("n_words").flatten().to_numpy(), bounds)
+        mixed = np.zeros(len(firsts), np.uint64)
+        for i in range(lengths.max(initial=0)):
+            longer = lengths > i
+            mixed[longer] = mixed[longer] * MIXER + lines[firsts[longer] + i]
+        rows = np.repeat(np.arange(len(batch)), np.diff(bounds))[firsts]
+        line = firsts - bounds[rows]
+        columns = [batch.column(c).take(pa.array(rows)) for c in ("doc", "text_key")]
+        columns += [pa.array(line, pa.int32()), pa.array(line + lengths - 1, pa.int32()), pa.array(mixed.view(np.int64))]
+        yield pa.RecordBatch.from_arrays(columns, ["doc", "text_key", "first", "last", "hash"])
 
 
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,41 +78,26 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def remove_shared_lines(docs: DataFrame) -> DataFrame:
     """``row`` (the other columns), ``n_lines`` with a word, ``n_removed`` and the ``kept`` text of every row of ``docs``.
 
-    Lines compare without white space around them. A repeated line is told apart by its
-    number within the document. Blocks of ``MIN_BLOCK_WORDS`` words or more that align
-    with a document of smaller ``doc_id`` are removed, judged on the texts as given. A
-    NULL text stays NULL and has no lines; a NULL ``doc_id`` counts as later than any
-    other; rows with one same ``doc_id`` don't count as earlier than each other; an
-    empty table gives an empty result.
+    Lines compare without white space around them, and lines without a word don't
+    count. Every block of ``MIN_BLOCK_WORDS`` words or more that also stands in a
+    document of smaller ``doc_id`` is removed, wherever and however often it stands,
+    judged on the texts as given. A NULL text stays NULL and has no lines; a NULL
+    ``doc_id`` counts as later than any other; rows with one same ``doc_id`` don't
+    count as earlier than each other; an empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
     keyed = docs.select(others, row_id(F.col("doc_id"), text).alias("doc"), F.xxhash64(text).alias("text_key"), "text")
     trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(AROUND)))
     filled = F.filter(trimmed, lambda line: line != "")
-    lines = keyed.select("doc", "text_key", F.posexplode(filled).alias("line", "content"))
-    n_words = F.size(F.split("content", " "))
-    lines = lines.select("doc", "text_key", "line", F.xxhash64("content").alias("hash"), n_words.alias("n_words"))
-    copy = F.row_number().over(Window.partitionBy("doc", "text_key", "hash").orderBy("line"))
-    lines = stored(lines.withColumn("copy", copy), "lines")
-
-    holders = lines.where("copy = 1").groupBy("hash").agg(F.min("doc").alias("first_doc"), F.count(F.lit(1)).alias("n_docs"))
-    shared = lines.where("copy = 1").join(holders.where("n_docs > 1"), "hash")
-    # consecutive shared lines have one same difference between line number and rank
-    place = Window.partitionBy("doc", "text_key").orderBy("line")
-    shared = shared.withColumn("stretch", F.col("line") - F.row_number().over(place))
-    stretch = Window.partitionBy("doc", "text_key", "stretch").orderBy("line")
-    rarer = [F.coalesce(step("n_docs").over(stretch), F.col("n_docs")) >= F.col("n_docs") for step in (F.lag, F.lead)]
-    whole = F.sum("n_words").over(Window.partitionBy("doc", "text_key", "stretch"))
-    shared = shared.select("*", (rarer[0] & rarer[1]).alias("rarest"), whole.alias("stretch_words"))
-    links = shared.where(F.col("rarest") & (F.col("stretch_words") >= MIN_BLOCK_WORDS) & (F.col("first_doc") < F.col("doc")))
-    links = links.select("doc", "text_key", F.col("first_doc").alias("partner")).distinct()
-
-    earlier = lines.select(F.col("doc").alias("partner"), "hash", "copy", F.col("line").alias("other"))
-    common = lines.join(links, ["doc", "text_key"]).join(earlier, ["partner", "hash", "copy"])
-    pairs = common.groupBy("doc", "text_key", "partner").agg(F.sort_array(F.collect_list(F.struct("line", "other", "n_words"))).alias("shared"))
-    removed = pairs.select("doc", "text_key", "shared").mapInArrow(_aligned_blocks, "doc bigint, text_key bigint, removed array<int>")
-    removed = removed.where("size(removed) > 0").groupBy("doc", "text_key").agg(F.flatten(F.collect_list("removed")).alias("removed"))
+    hashes = F.transform("filled", lambda line: F.xxhash64(line)).alias("hashes")
+    n_words = F.transform("filled", lambda line: F.size(F.split(line, " "))).alias("n_words")
+    lines = keyed.select("doc", "text_key", filled.alias("filled")).select("doc", "text_key", hashes, n_words)
+    runs = stored(lines.mapInArrow(_runs, "doc bigint, text_key bigint, first int, last int, hash bigint"), "runs")
+
+    holders = runs.groupBy("hash").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
+    held = runs.join(holders.where("first_doc < last_doc"), "hash").where("first_doc < doc")
+    removed = held.groupBy("doc", "text_key").agg(F.flatten(F.collect_set(F.sequence("first", "last"))).alias("removed"))
     found = keyed.join(removed, ["doc", "text_key"], "left").select("row", "text", "removed")
     row = found.schema["row"].dataType.simpleString()
     return found.mapInArrow(_without_lines, f"row {row}, n_lines bigint, n_removed bigint, kept string")

@@ -56,6 +56,14 @@ def test_aligned_lines_go_from_the_later_document(spark):
     assert kept == {0: lines[:10], 1: [lines[20], lines[21], "short"], 2: [*lines[30:33], "short"], 3: [lines[35]]}
 
 
+def test_frequent_lines_go_next_to_rarer_ones(spark):
+    frequent, rare = (invented(i, 12).replace("\n", "") for i in (50, 51))
+    texts = [frequent, frequent, f"{rare}\n{frequent}", rare]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    kept = {r["row"]["doc_id"]: r["kept"] for r in line_dedup.remove_shared_lines(docs).collect()}
+    assert kept == {0: frequent, 1: "", 2: rare, 3: ""}
+
+
 def test_quality_rejects_what_strays_from_its_language(spark):
     common = "the of and to in is that it was for on are with as they at be this from have".split()
     draw = np.random.default_rng(5)
