@@ -64,6 +64,13 @@ def test_frequent_lines_go_next_to_rarer_ones(spark):
     assert kept == {0: frequent, 1: "", 2: rare, 3: ""}
 
 
+def test_blocks_of_short_lines_go_where_the_lines_first_stood_apart(spark):
+    x, y = (invented(i, 6) for i in (52, 53))
+    docs = spark.createDataFrame(list(enumerate([x, y, f"{x}\n{y}", f"{x}\n{y}"])), "doc_id int, text string")
+    kept = {r["row"]["doc_id"]: r["kept"] for r in line_dedup.remove_shared_lines(docs).collect()}
+    assert kept == {0: x, 1: y, 2: f"{x}\n{y}", 3: ""}
+
+
 def test_quality_rejects_what_strays_from_its_language(spark):
     common = "the of and to in is that it was for on are with as they at be this from have".split()
     draw = np.random.default_rng(5)
