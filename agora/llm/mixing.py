@@ -41,13 +41,23 @@ def topic_of(text: Column) -> Column:
 def tempered_targets(cells: DataFrame, budget: float, exponent: float) -> dict[str, DataFrame]:
     """Target tokens per source, language and topic: shares raised to ``exponent``, adding up to ``budget``.
 
-    An exponent of 1 keeps today's shares; smaller ones lift rare values.
+    An exponent of 1 keeps today's shares; smaller ones lift rare values. No target
+    exceeds the tokens that its value has; what it can't give falls to the other
+    values, in proportion to their shares. If all tokens don't reach ``budget``, the
+    targets are all tokens.
     """
     targets = {}
     for name in DIMENSIONS:
-        shares = cells.groupBy(name).agg(F.pow(F.sum("tokens"), F.lit(exponent)).alias("share"))
-        total = shares.agg(F.sum("share")).first()[0] or 1.0
-        targets[name] = shares.select(name, (F.col("share") * (budget / total)).alias("target"))
+        held = cells.groupBy(name).agg(F.sum("tokens").alias("held"))
+        shares = cut_lineage(held.withColumn("share", F.pow("held", F.lit(exponent))))
+        scale, n_full = 0.0, -1
+        while True:
+            full = F.col("held") <= F.col("share") * scale
+            given, open_shares, n = shares.agg(F.sum(F.when(full, F.col("held"))), F.sum(F.when(~full, F.col("share"))), F.count_if(full)).first()
+            if n == n_full or not open_shares:
+                break
+            scale, n_full = (budget - (given or 0.0)) / open_shares, n
+        targets[name] = shares.select(name, F.least("held", F.col("share") * scale if open_shares else F.col("held")).alias("target"))
     return targets
 
 

@@ -147,6 +147,18 @@ def test_mixture_meets_targets_both_ways(spark, monkeypatch):
             assert fitted.groupby(name)["weight"].sum().to_dict() == pytest.approx(target, rel=0.02)
 
 
+def test_what_rare_topics_lack_falls_to_the_others(spark):
+    rows = [(i, invented(i, 40) + " @" * (i % 25 == 0), "xy"[i % 2], "ab"[i // 2 % 2]) for i in range(400)]
+    mixed = mixing.mixing_probabilities(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")).toPandas()
+    mixed["wanted"] = mixed["n_tokens"] * mixed["probability"]
+    contact = mixed["topic"] == "contact"
+    tokens, rare = mixed["n_tokens"].sum(), mixed["n_tokens"][contact].sum()
+    assert contact.sum() == 16 and mixed["wanted"][contact].sum() == pytest.approx(rare, rel=0.02)
+    assert mixed["wanted"].sum() == pytest.approx(0.7 * tokens, rel=0.01)
+    for name in ("source", "lang"):
+        assert mixed.groupby(name)["wanted"].sum().tolist() == pytest.approx([0.35 * tokens] * 2, rel=0.02)
+
+
 def test_main_text_of_held_out_pages():
     model = html_extraction.trained_model()
     pages = [html_extraction.labelled_page(seed) for seed in range(90_000, 90_200)]
