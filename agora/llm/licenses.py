@@ -9,7 +9,9 @@ Common phrases are counted besides, wherever their words stand side by side.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from agora.llm.repeats import slices, word_symbols
 #: Phrases that name a licence, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Openings and characteristic clauses of common licences, by label.
+#: Notices by which works name common licences, and the openings of short ones, by label.
 TEMPLATES = {
     "mit": """Released under the MIT License. Permission is hereby granted, free of charge, to any person obtaining
         a copy of this software and associated documentation files (the "Software"), to deal in the Software without
@@ -53,6 +55,18 @@ TEMPLATES = {
     "cc-by-nc": "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License. Licensed under CC BY-NC 4.0.",
     "proprietary": "All rights reserved. No part of this publication may be reproduced without prior written permission.",
 }
+#: Full licence texts, by the names of their files in ``licence_texts``, and their labels.
+FULL_TEXTS = {name: name for name in ("mit", "apache", "bsd", "isc", "mpl", "cc-by", "cc-by-sa", "cc-by-nc")} | {"gpl-2": "gpl", "gpl-3": "gpl"}
+#: Warranty wording of notices of all kinds, which points to no licence.
+ORDINARY = (
+    "the implied warranty of merchantability or fitness for a particular purpose",
+    "the implied warranty of merchantability and fitness for a particular purpose",
+    "any implied warranties of merchantability or fitness for a particular purpose",
+    "including but not limited to the implied warranties of merchantability and fitness for a particular purpose",
+    "without warranty of any kind either express or implied",
+)
+#: Shortest stretch that counts if it stands only in full texts, which share shorter ones with any prose.
+MIN_TEXT_MATCH = 10
 #: Shortest stretch of template words that counts, and the most foreign words between two chained stretches.
 MIN_MATCH = 5
 MAX_GAP = 20
@@ -67,28 +81,37 @@ def word_numbers(text: str) -> list[int]:
 
 
 class LicenceAutomaton:
-    """Generalised suffix automaton; every state knows the labels of the templates its strings stand in."""
+    """Generalised suffix automaton; every state knows the labels of the templates its strings stand in.
+
+    ``texts`` are further (label, text) pairs, of which only stretches of
+    ``MIN_TEXT_MATCH`` words count. An empty label stands for wording of no licence.
+    """
 
-    def __init__(self, templates: dict[str, str]):
+    def __init__(self, templates: dict[str, str], texts: Iterable[tuple[str, str]] = ()):
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
         self.labels: list[set[str]] = [set()]
         self.bigrams, self.sizes = set(), {}
-        for label, text in templates.items():
-            words = word_numbers(text)
-            self.sizes[label] = len(words)
+        read = [(label, word_numbers(text)) for label, text in [*templates.items(), *texts]]
+        for label, words in read:
+            self.sizes[label] = max(len(words), self.sizes.get(label, 0))
             self.bigrams.update(zip(words, words[1:]))
             last = 0
             for word in words:
                 last = self._extend(last, word)
-        for label, text in templates.items():
+        self.in_templates: set[int] = set()
+        for i, (label, words) in enumerate(read):
             state = 0
-            for word in word_numbers(text):
+            for word in words:
                 state = self.next[state][word]
                 above = state
                 while above > 0 and label not in self.labels[above]:
                     self.labels[above].add(label)
                     above = self.link[above]
+                above = state if i < len(templates) else 0
+                while above > 0 and above not in self.in_templates:
+                    self.in_templates.add(above)
+                    above = self.link[above]
 
     def _add(self, length: int, following: dict[int, int], link: int) -> int:
         self.next.append(following)
@@ -128,20 +151,27 @@ class LicenceAutomaton:
             if word in self.next[state]:
                 state, length = self.next[state][word], length + 1
                 continue
-            if length >= MIN_MATCH:
+            if length >= (MIN_MATCH if state in self.in_templates else MIN_TEXT_MATCH):
                 yield i - length, i, frozenset(self.labels[state])
             while state >= 0 and word not in self.next[state]:
                 state = self.link[state]
             state, length = (0, 0) if state < 0 else (self.next[state][word], self.length[state] + 1)
 
 
+@cache
+def licence_automaton() -> LicenceAutomaton:
+    folder = files("agora.llm") / "licence_texts"
+    texts = [(label, (folder / f"{name}.txt").read_text("utf-8")) for name, label in FULL_TEXTS.items()]
+    return LicenceAutomaton(TEMPLATES, [*texts, *(("", wording) for wording in ORDINARY)])
+
+
 def chained(matches: list[tuple[int, int, frozenset[str]]], sizes: dict[str, int]) -> list[dict]:
     """Spans of chained matches: label, first and last word, and the share of the template or span that is covered.
 
     A match that several templates hold joins a chain but begins none.
     """
     spans = []
-    for label in sorted({x for m in matches if len(m[2]) == 1 for x in m[2]}):
+    for label in sorted({x for m in matches if len(m[2]) == 1 for x in m[2] if x}):
         own = [m for m in matches if label in m[2]]
         chains = [[own[0]]]
         for m in own[1:]:
@@ -161,7 +191,7 @@ def chained(matches: list[tuple[int, int, frozenset[str]]], sizes: dict[str, int
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    automaton = LicenceAutomaton(TEMPLATES)
+    automaton = licence_automaton()
     bigrams = np.array(sorted({hash_pair(np.array([a, b], np.uint64))[0] for a, b in automaton.bigrams}), np.uint64)
     phrases = [(np.array(word_numbers(p), np.uint64), label) for p, label in PHRASES.items()]
     for rows, data, offsets in slices(batches):

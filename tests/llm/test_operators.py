@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -42,6 +43,19 @@ def test_licence_phrases_and_texts(spark):
     assert found[3].labels == [] and found[3].score == 0
 
 
+def test_full_licence_texts_get_their_own_label_alone(spark):
+    folder = files("agora.llm") / "licence_texts"
+    full = {name: (folder / f"{name}.txt").read_text("utf-8") for name in licenses.FULL_TEXTS}
+    later = full["mit"][full["mit"].index("IN NO EVENT") :]
+    notice = "Sold without any implied warranty of merchantability or fitness for a particular purpose."
+    rows = [*full.items(), ("later part", later), ("notice", notice)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    found = {r["row"]["doc_id"]: r["scan"] for r in licenses.scan_licences(docs).collect()}
+    for name, label in licenses.FULL_TEXTS.items():
+        assert [(s.label, s.start, s.stop) for s in found[name].spans] == [(label, 0, found[name].n_words)]
+    assert found["mit"].labels == found["later part"].labels == ["mit"] and found["notice"].labels == []
+
+
 def test_automaton_finds_the_longest_stretches():
     automaton = licenses.LicenceAutomaton({"x": "a b c d e f g", "y": "q c d e f g h i"})
     words = licenses.word_numbers("z a b c d e f g h i z c d e f g")
