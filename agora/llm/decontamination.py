@@ -25,7 +25,6 @@ from agora.llm.repeats import Rolling, slices, word_symbols
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 N_HASHES = 64
-SMALLEST_CLASS = 8
 #: Items are searched in blocks of about this many bytes, each in one pass over the documents.
 BLOCK_BYTES = 4_000_000
 
@@ -50,7 +49,7 @@ def minima(shingles: np.ndarray, number: int, width: int) -> np.ndarray:
 
 
 def size_class(n_shingles: int) -> int:
-    return max(SMALLEST_CLASS, 1 << math.ceil(math.log2(n_shingles)))
+    return 1 << math.ceil(math.log2(n_shingles))
 
 
 def read_items(rows: list[tuple[int, str]]) -> Items:

@@ -10,6 +10,7 @@ import pytest
 
 from agora.llm import decontamination, html_extraction, licenses, line_dedup, mixing, quality, sharding, simhash
 from agora.llm.html_blocks import leaf_blocks
+from agora.llm.repeats import Rolling
 from tests.llm.conftest import invented
 
 OPERATORS = {
@@ -136,6 +137,13 @@ def test_items_are_found_with_small_edits(spark, odd_docs, no_docs):
     assert decontamination.find_test_items(no_docs, items).isEmpty()
 
 
+def test_items_of_one_shingle_are_not_missed():
+    texts = invented(9, 20_000).split()
+    items = decontamination.read_items([(i, " ".join(texts[20 * i : 20 * i + 5])) for i in range(1000)])
+    shingles = Rolling(np.array(licenses.word_numbers(" ".join(texts)), np.uint64)).grams(5)
+    assert {item for _, _, item in decontamination.candidates(shingles, items)} == set(range(1000))
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     rows = [(i, invented(i % 3000, 20)) for i in range(4000)]
     placed = sharding.shard_documents(spark.createDataFrame(rows, "doc_id int, text string"), 8).collect()
