@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from agora.llm.columns import read_table
 from agora.llm.decontamination import find_test_items
 from agora.llm.html_extraction import extract_main_text
+from agora.llm.lexical_search import rank_documents
 from agora.llm.licenses import scan_licences
 from agora.llm.line_dedup import remove_shared_lines
 from agora.llm.long_matches import remove_repeated_bytes
 from agora.llm.mixing import mixing_probabilities
+from agora.llm.nearest_vectors import nearest_vectors
 from agora.llm.quality import judge_quality
 from agora.llm.sharding import shard_documents, text_size
 from agora.llm.simhash import near_duplicates
@@ -84,3 +86,15 @@ def mixture(spark: SparkSession, root: str) -> DataFrame:
     """The sampling probability and draw of every document for a mixture with lifted rare sources, languages and topics."""
     mixed = mixing_probabilities(read_table(spark, root, "documents"))
     return mixed.select("row.doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vectors of the largest inner product for every twentieth vector, among all others."""
+    vectors = read_table(spark, root, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def item_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's words best."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return rank_documents(docs, read_table(spark, root, "benchmark"), k=50)
