@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.functions.ids import last_issued_id
-from agora.operators import counters, erasure, feeds, ingest, lookups, reports, rows, search, stored_search, validation
+from agora.operators import (
+    counters, erasure, feeds, friend_graph, influence, ingest, lookups, moments, phrases, reports, rows, search, stored_search, validation,
+)
 from agora.plans.clean_import import import_clean
 from agora.plans.daily_ingest import run_daily_ingest
 from agora.session import DEFAULT_NOW, scratch_path
@@ -70,6 +72,26 @@ def friend_suggestions(spark: SparkSession, root: str, k: int = 10) -> DataFrame
     return feeds.friend_suggestions(_t(spark, root, "users"), _t(spark, root, "friends"), k)
 
 
+def friend_distance(spark: SparkSession, root: str) -> DataFrame:
+    """For every friend request, over how many friendships its two users already know each other."""
+    return friend_graph.friend_distances(_t(spark, root, "users"), _t(spark, root, "friends"), _t(spark, root, "friend_requests"))
+
+
+def friend_core_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """For every user, how deep inside the friend network they sit."""
+    return friend_graph.core_numbers(_t(spark, root, "users"), _t(spark, root, "friends"))
+
+
+def author_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's influence by the likes their posts get, likes of influential users weighing more."""
+    return influence.author_influence(_t(spark, root, "users"), _t(spark, root, "posts"), _t(spark, root, "likes"))
+
+
+def post_counters_at_comment(spark: SparkSession, root: str) -> DataFrame:
+    """For every comment, the likes and comments its post had when it was written."""
+    return moments.post_counters_at_comments(_t(spark, root, "comments"), _t(spark, root, "likes"))
+
+
 def friend_graph_degrees(spark: SparkSession, root: str) -> DataFrame:
     """Per stored user: friendship edges sent and received, and distinct users linked."""
     return reports.friend_graph_degrees(_t(spark, root, "users"), _t(spark, root, "friends"))
@@ -420,6 +442,18 @@ def fulltext_search_ranked_pruned(spark: SparkSession, root: str, k: int = 10) -
     return stored_search.ranked_search(index, _t(spark, root, "search_requests").select("seq", F.col("query").alias("text")), k)
 
 
+def fulltext_phrase_search(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Top ten posts for every search request by how often they hold its words as a phrase."""
+    index = phrases.store_phrase_index(_t(spark, root, "search_posts"), scratch_path(spark, "phrase_index"))
+    return phrases.phrase_search(index, _t(spark, root, "search_requests").select("seq", F.col("query").alias("text")), k)
+
+
+def fulltext_search_typo_tolerant(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Top ten posts for every search request, mistyped words corrected to words that posts hold."""
+    index = stored_search.store_index(_t(spark, root, "search_posts"), scratch_path(spark, "search_index"))
+    return stored_search.typo_tolerant_search(index, _t(spark, root, "search_requests").select("seq", F.col("query").alias("text")), k)
+
+
 def approx_top_terms(spark: SparkSession, root: str) -> DataFrame:
     """The 100 terms held by the most posts."""
     return search.approx_top_terms(_t(spark, root, "posts"))
@@ -505,6 +539,14 @@ def stream_trending_posts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stream_user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's sessions from post, comment and like requests read as streams."""
+    from agora.streaming import sessions
+
+    feeds_by_kind = {kind: _feed(root, feed) for kind, feed in sessions.FEEDS.items()}
+    return sessions.stream_user_sessions(spark, feeds_by_kind, scratch_path(spark, "stream_sessions"))
+
+
 def stream_like_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Each valid new (user, post) pair of the like stream, once."""
     from agora.streaming import jobs as streams

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from agora.functions.times import utc_date
+
 REPORT_COLUMNS = ("user_id", "username", "total_posts", "total_likes_given", "total_comments_written")
 
 # Reference SQL of the activity report: one count per user and child table. It runs
@@ -82,7 +84,7 @@ def user_activity_by_month(users: DataFrame, posts: DataFrame, likes: DataFrame,
     active months, and the partial aggregation absorbs the rest. The small
     per-key counts are joined to users afterwards.
     """
-    month = F.to_date(F.date_trunc("month", F.col("created_at"))).alias("month")
+    month = F.trunc(utc_date("created_at"), "month").alias("month")
     parts = [
         t.where(F.col(key).isNotNull() & F.col("user_id").isNotNull()).select(
             "user_id", month, *[F.lit(int(kind == k)).alias(k) for k in ("p", "l", "c")]
@@ -335,7 +337,7 @@ def cohort_retention(users: DataFrame, posts: DataFrame, likes: DataFrame, comme
     Activity before the sign-up month and rows without a time don't count. Each table is
     reduced to distinct users and months before it meets the users.
     """
-    month = F.trunc(F.col("created_at").cast("date"), "month")
+    month = F.trunc(utc_date("created_at"), "month")
     actions = [t.where("created_at is not null").select("user_id", month.alias("month")) for t in (posts, likes, comments)]
     active = actions[0].union(actions[1]).union(actions[2]).distinct()
     cohorts = users.where("created_at is not null").select("user_id", month.alias("cohort"))

@@ -51,7 +51,7 @@ def check_lengths(tables: dict) -> DataFrame:
     """(table_name, column_name, row_id, actual, allowed) for strings over their declared size."""
     parts = []
     for (name, col), (limit, unit) in LENGTH_LIMITS.items():
-        if name not in tables or tables[name] is None or name not in CHECKED_TABLES:
+        if name not in tables or tables[name] is None:
             continue
         measure = F.octet_length(col) if unit == BYTES else F.length(col)
         parts.append(
@@ -96,7 +96,7 @@ def check_unique_keys(tables: dict) -> DataFrame:
     task before the shuffle.
     """
     parts = []
-    for name in _present(tables):
+    for name in _present(tables, PRIMARY_KEYS):
         key = PRIMARY_KEYS[name]
         parts.append(_repeats(tables[name], [key], key, name, key))
     if "users" in _present(tables):
@@ -232,12 +232,7 @@ def dataset_audit(ds: Dataset | dict, quarantine_path: str | None = None) -> Dat
 
 
 def publish_audit(tables: dict) -> DataFrame:
-    """(table_name, n_findings) of the not-null, length, unique-key and foreign-key checks."""
-    checked = {k: v for k, v in tables.items() if k in CHECKED_TABLES}
-    parts = [
-        check_not_null(checked).select("table_name"),
-        check_lengths(checked).select("table_name"),
-        check_unique_keys(checked).select("table_name"),
-        check_foreign_keys(checked).select("table_name"),
-    ]
+    """(table_name, n_findings) of the not-null, length, unique-key and foreign-key checks, post log included."""
+    checks = (check_not_null, check_lengths, check_unique_keys, check_foreign_keys)
+    parts = [check(tables).select("table_name") for check in checks]
     return _union_all(parts).groupBy("table_name").agg(F.count(F.lit(1)).cast("bigint").alias("n_findings"))

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from agora.functions.ids import assign_ids, last_issued_id
+from agora.functions.times import utc_date
 from agora.operators import counters, erasure, ingest, reports, search
 from agora.sources import schemas
 from agora.sources.store import publish_dataset
@@ -158,7 +159,7 @@ def stream_trending_posts(
         new = judged.where(F.col("verdict") == ingest.ACCEPTED).select(F.col("seq").alias("like_id"), "post_id", "user_id", "created_at")
         write_batch(new, sink, "likes", batch_id)
         written = read_batches(spark, sink, "likes", schemas.LIKES, before=batch_id + 1, since=batch_id)
-        per_day = written.groupBy(F.to_date("created_at").alias("day"), "post_id").agg(F.count(F.lit(1)).alias("n_likes"))
+        per_day = written.groupBy(utc_date("created_at").alias("day"), "post_id").agg(F.count(F.lit(1)).alias("n_likes"))
         write_batch(per_day, sink, "day_counts", batch_id)
         changed = read_batches(spark, sink, "day_counts", DAY_COUNTS, before=batch_id + 1, since=batch_id).select("day").distinct()
         counts = read_batches(spark, sink, "day_counts", DAY_COUNTS, before=batch_id + 1).join(changed, "day", "left_semi")
