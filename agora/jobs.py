@@ -62,6 +62,11 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return reports.cohort_retention(*[_t(spark, root, n) for n in ("users", "posts", "likes", "comments")])
 
 
+def active_users_rolling(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, how many different users were active that day, in the last 7 days and in the last 30."""
+    return reports.active_users_rolling(*[_t(spark, root, name) for name in ("users", "posts", "likes", "comments")])
+
+
 def home_feed(spark: SparkSession, root: str) -> DataFrame:
     """Every user's newest 20 posts written by their friends."""
     return feeds.home_feed(_t(spark, root, "users"), _t(spark, root, "posts"), _t(spark, root, "friends"))
@@ -539,6 +544,14 @@ def stream_trending_posts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stream_like_surge_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Days and posts with far more new likes than usual, from like requests read as a stream."""
+    from agora.streaming import surges
+
+    stored = [_t(spark, root, name) for name in ("users", "posts", "likes")]
+    return surges.stream_like_surge_alerts(spark, *stored, _feed(root, "like_requests"), scratch_path(spark, "stream_surges"))
+
+
 def stream_user_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Every user's sessions from post, comment and like requests read as streams."""
     from agora.streaming import sessions

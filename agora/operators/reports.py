@@ -344,3 +344,26 @@ def cohort_retention(users: DataFrame, posts: DataFrame, likes: DataFrame, comme
     month_no = F.months_between("month", "cohort").cast("int").alias("month_no")
     counted = cohorts.join(active, "user_id").where("month >= cohort").groupBy("cohort", month_no).agg(F.countDistinct("user_id").alias("n_active"))
     return cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("n_users")).join(counted, "cohort").select("cohort", "month_no", "n_users", "n_active")
+
+
+def active_users_rolling(users: DataFrame, posts: DataFrame, likes: DataFrame, comments: DataFrame) -> DataFrame:
+    """(day, n_day, n_week, n_month): different users active on each UTC day, in its last 7 and in its last 30 days.
+
+    A user counts for a window from the day they were active until it has passed, or
+    until they are active again. So each active day adds one at its start and takes one away
+    at its end, and sums of these along the calendar give every window at once.
+    """
+    actions = [t.where("created_at IS NOT NULL").select("user_id", utc_date("created_at").alias("day")) for t in (posts, likes, comments)]
+    active = actions[0].union(actions[1]).union(actions[2]).distinct().join(users.select("user_id"), "user_id", "left_semi")
+    again = F.lead("day").over(Window.partitionBy("user_id").orderBy("day")).alias("again")
+    days = {"n_day": 1, "n_week": 7, "n_month": 30}
+
+    def change(day, name: str | None, sign: int):
+        return F.struct(day.alias("day"), *[F.lit(sign * (name in (None, n))).cast("bigint").alias(n) for n in days])
+
+    ends = [change(F.coalesce(F.least(F.date_add("day", n), F.col("again")), F.date_add("day", n)), name, -1) for name, n in days.items()]
+    changes = active.select("day", again).select(F.explode(F.array(change(F.col("day"), None, 1), *ends)).alias("change")).select("change.*")
+    per_day = changes.groupBy("day").agg(*[F.sum(n).alias(n) for n in days])
+    # one row per day of the calendar from here on
+    until = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return per_day.select("day", *[F.sum(n).over(until).alias(n) for n in days]).where("n_day > 0")

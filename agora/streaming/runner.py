@@ -89,11 +89,11 @@ def read_batches(
     return df.drop(BATCH)
 
 
-def latest_per_key(spark: SparkSession, sink: str, table: str, schema: T.StructType, key: str) -> DataFrame:
+def latest_per_key(spark: SparkSession, sink: str, table: str, schema: T.StructType, *key: str) -> DataFrame:
     """For update-style sinks: the row of each key from the latest micro-batch that wrote it."""
     path = os.path.join(sink, table)
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])).parquet(path)
-    newest = df.groupBy(key).agg(F.max(BATCH).alias(BATCH))
-    return df.join(newest, [key, BATCH]).drop(BATCH)
+    newest = df.groupBy(*key).agg(F.max(BATCH).alias(BATCH))
+    return df.join(newest, [*key, BATCH]).drop(BATCH)

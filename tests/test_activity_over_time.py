@@ -16,7 +16,7 @@ from agora.operators.moments import counts_before
 from agora.operators.sessions import activity_stretches, merge_sessions
 from agora.session import scratch_path
 from agora.sources.tables import read_table, table_path
-from agora.streaming import sessions
+from agora.streaming import sessions, surges
 from tests.oracle import assert_same
 
 START = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -81,6 +81,34 @@ def test_late_actions_join_sessions_after_a_restart(spark):
     assert rows(sessions.stream_user_sessions(spark, paths, run_dir)) == rows(again)
 
 
+def test_late_likes_raise_and_withdraw_alerts(spark):
+    """One file per micro-batch, a restart in between, requests delivered again and likes that come days late."""
+    feed, run_dir = scratch_path(spark, "surge-feed"), scratch_path(spark, "surge-run")
+    users, posts = spark.range(1, 100).toDF("user_id"), spark.range(1, 4).toDF("post_id")
+    likes = spark.createDataFrame([(50, 1)], "user_id bigint, post_id bigint")
+    seq = iter(range(1, 1000))
+
+    def arrive(*rows):
+        """Each row: day, post, users."""
+        table = [(next(seq), user, post, START + timedelta(days=day)) for day, post, group in rows for user in group]
+        table += table[:2]
+        schema = "seq bigint, user_id bigint, post_id bigint, created_at timestamp"
+        spark.createDataFrame(table, schema).coalesce(1).write.mode("append").parquet(feed)
+
+    def alerts():
+        found = surges.stream_like_surge_alerts(spark, users, posts, likes, feed, run_dir)
+        return sorted(((r["day"] - START.date()).days, *r[1:]) for r in found.collect())
+
+    arrive((10, 1, range(1, 4)), (10, 2, [1, 2]), (10, 3, [1]), (10, 9, range(1, 9)))
+    assert alerts() == [(10, 1, 3, 0)]
+    arrive((11, 1, [1, 2, 50, 4]), (10, 2, [3]))  # known pairs add nothing, a new one is too little; a late one makes three
+    assert alerts() == [(10, 1, 3, 0), (10, 2, 3, 0)]
+    arrive((8, 1, range(10, 20)), (17, 1, range(20, 26)))  # ten late likes before the first alert withdraw it
+    arrive((18, 3, [7]))
+    assert alerts() == [(8, 1, 10, 0), (10, 2, 3, 0), (17, 1, 6, 4)]
+    assert alerts() == [(8, 1, 10, 0), (10, 2, 3, 0), (17, 1, 6, 4)]
+
+
 def test_months_and_days_are_those_of_utc(spark, sf0001):
     expected = {name: set(map(tuple, getattr(jobs, name)(spark, sf0001).collect())) for name in ("cohort_retention", "user_activity_by_month")}
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
