@@ -1,5 +1,5 @@
 -- Child rows blocking a plain delete of each listed user.
-WITH ids AS (SELECT DISTINCT user_id FROM erase_requests WHERE user_id IS NOT NULL),
+WITH ids AS (SELECT user_id FROM users WHERE user_id IN (SELECT user_id FROM erase_requests)),
 refs AS (
   SELECT 'posts' AS child_table, 'user_id' AS child_column, user_id AS id FROM posts
   UNION ALL SELECT 'comments', 'user_id', user_id FROM comments

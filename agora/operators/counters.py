@@ -103,7 +103,7 @@ def distinct_seq(feed: DataFrame) -> DataFrame:
 
 def judge_counter_changes(posts: DataFrame, changes: DataFrame) -> DataFrame:
     """Each distinct change with ``reason``: the first failed rule, NULL when valid."""
-    known = posts.where(F.col("post_id").isNotNull()).select("post_id").distinct().withColumn("_known", F.lit(True))
+    known = posts.where(F.col("post_id").isNotNull()).select("post_id", F.lit(True).alias("_known"))
     c = distinct_seq(changes)
     return (
         c.join(known, "post_id", "left")

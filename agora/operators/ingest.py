@@ -71,7 +71,12 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 
 def _known(df: DataFrame, key: str, alias: str) -> DataFrame:
-    return df.where(F.col(key).isNotNull()).select(F.col(key).alias(alias)).distinct().withColumn(f"{alias}_ok", F.lit(True))
+    """The ids of a stored table, which are unique.
+
+    Nothing may stand between their exchange and the join: only then can Spark split a user
+    or post that a large part of the feed names.
+    """
+    return df.where(F.col(key).isNotNull()).select(F.col(key).alias(alias), F.lit(True).alias(f"{alias}_ok"))
 
 
 def _with_new_ids(judged: DataFrame, last_id: int) -> DataFrame:

@@ -172,10 +172,11 @@ def check_friend_pairs(friends: DataFrame) -> DataFrame:
 def check_delete_restrict(tables: dict, user_ids: DataFrame) -> DataFrame:
     """(id, child_table, child_column, n_rows) of rows that block a plain delete of each listed user.
 
+    Ids that ``users`` does not hold have nothing to delete, even if orphaned rows name them.
     The five referencing columns are projected to (table, column, user) and
     unioned, semi-joined to the id list and counted in one aggregation.
     """
-    ids = user_ids.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    ids = user_ids.select("user_id").distinct().join(tables["users"], "user_id", "left_semi")
     refs = [(c, col) for c, col, parent, _ in FOREIGN_KEYS if parent == "users" and c in tables]
     parts = [
         tables[c].select(F.lit(c).alias("child_table"), F.lit(col).alias("child_column"), F.col(col).alias("user_id"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from agora.operators import versions
+from agora.operators.validation import check_delete_restrict
 from agora.session import scratch_path
 from agora.sources.store import publish_dataset
 from agora.sources.tables import empty_table, load_dataset
@@ -58,3 +59,11 @@ def test_publishing_audits_the_post_log(spark, sf0001):
     log = spark.createDataFrame(rows, empty_table(spark, "post_logs").schema)
     report = publish_dataset(load_dataset(spark, sf0001).with_tables(post_logs=log), scratch_path(spark, "log-audit"))
     assert {r["table_name"]: (r["n_rows"], r["n_findings"]) for r in report.collect()}["post_logs"] == (3, 3)
+
+
+def test_rows_of_unknown_users_block_no_delete(spark):
+    users = spark.createDataFrame([(1,), (2,)], "user_id bigint")
+    posts = spark.createDataFrame([(10, 1), (11, 1), (12, 9)], "post_id bigint, user_id bigint")
+    listed = spark.createDataFrame([(1,), (1,), (2,), (9,), (None,)], "user_id bigint")
+    found = check_delete_restrict({"users": users, "posts": posts}, listed).collect()
+    assert [tuple(r) for r in found] == [(1, "posts", "user_id", 2)]
