@@ -22,9 +22,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agora.llm.columns import cut_lineage, row_id, whole_row
+from agora.llm.columns import cut_lineage, whole_row
 from agora.llm.graph import connected_components
 
+#: What tells rows apart, in the order in which a group chooses its first.
+KEYS = ("unnamed", "doc", "text_key")
 SEED = 42
 MAX_DISTANCE = 2
 SEGMENTS = 16
@@ -53,19 +55,21 @@ def fingerprint(text: bytes | None, shingle: int = 3) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc`` (the id, or a stand-in for a NULL one), ``text_key`` and ``simhash`` of every row."""
+    """``KEYS`` and ``simhash`` of every row."""
 
     def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in found:
             simhash = pa.array([fingerprint(t.as_py(), shingle) for t in batch.column("text")], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("text_key"), simhash], ["doc", "text_key", "simhash"])
+            yield pa.RecordBatch.from_arrays([*[batch.column(key) for key in KEYS], simhash], [*KEYS, "simhash"])
 
     texts = docs.select(*row_keys(), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(batches, "doc bigint, text_key bigint, simhash bigint")
+    return texts.mapInArrow(batches, "unnamed boolean, doc bigint, text_key bigint, simhash bigint")
 
 
-def row_keys() -> tuple[Column, Column]:
-    return row_id(F.col("doc_id"), F.col("text")).alias("doc"), F.xxhash64("text").alias("text_key")
+def row_keys() -> tuple[Column, ...]:
+    """``KEYS``: whether the id is NULL, the id (0 for NULL) and a hash of the text. Rows without an id sort last."""
+    doc_id = F.col("doc_id").cast("bigint")
+    return doc_id.isNull().alias("unnamed"), F.coalesce(doc_id, F.lit(0)).alias("doc"), F.xxhash64("text").alias("text_key")
 
 
 def segment_counts(simhash: Column) -> Column:
@@ -101,9 +105,9 @@ def close_links(prints: DataFrame) -> DataFrame:
 
 
 def grouped(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc``, ``text_key`` and ``simhash`` of every row, with the ``first`` (doc, text_key) of its component."""
+    """``KEYS`` and ``simhash`` of every row, with the ``first`` keys of its component."""
     marked = cut_lineage(with_fingerprints(docs, shingle))
-    prints = cut_lineage(marked.groupBy("simhash").agg(F.min(F.struct("doc", "text_key")).alias("first")))
+    prints = cut_lineage(marked.groupBy("simhash").agg(F.min(F.struct(*KEYS)).alias("first")))
     roots = connected_components(close_links(prints))
     rooted = prints.join(roots, prints["simhash"] == roots["node"], "left").select(
         "simhash", "first", F.coalesce("root", "simhash").alias("root")
@@ -111,7 +115,7 @@ def grouped(docs: DataFrame, shingle: int) -> DataFrame:
     rooted = cut_lineage(rooted)
     named = rooted.groupBy("root").agg(F.min("first").alias("first"))
     named = rooted.select("simhash", "root").join(named, "root").select("simhash", "first")
-    return marked.join(named, "simhash").select("doc", "text_key", "simhash", "first")
+    return marked.join(named, "simhash").select(*KEYS, "simhash", "first")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
@@ -123,10 +127,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     shingle; a component without any id has a NULL one; repeated rows stay; an empty
     table gives an empty result.
     """
-    known = lambda doc: F.when(doc < F.lit(2**62), doc)
-    return grouped(docs, shingle).select(
-        known(F.col("doc")).alias("doc_id"), "simhash", known(F.col("first.doc")).alias("component_id")
-    )
+    doc_id, component_id = F.when(~F.col("unnamed"), F.col("doc")), F.when(~F.col("first.unnamed"), F.col("first.doc"))
+    return grouped(docs, shingle).select(doc_id.alias("doc_id"), "simhash", component_id.alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
@@ -136,4 +138,4 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """
     first = grouped(docs, shingle).select("first.*").distinct()
     keyed = docs.select(whole_row(docs), *row_keys())
-    return keyed.join(first, ["doc", "text_key"]).dropDuplicates(["doc", "text_key"]).select("row.*")
+    return keyed.join(first, list(KEYS)).dropDuplicates(list(KEYS)).select("row.*")
