@@ -130,6 +130,8 @@ def mixing_probabilities(docs: DataFrame, fraction: float = 0.7, exponent: float
     budget = fraction * (cells.agg(F.sum("tokens")).first()[0] or 0.0)
     fitted = rake(cells, tempered_targets(cells, budget, exponent), fraction)
     chances = fitted.select(*DIMENSIONS, (F.col("weight") / F.col("tokens")).alias("chance"))
+    if cells.count() <= LOCAL_CELLS:
+        chances = F.broadcast(chances)  # so that no text is exchanged
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("row.doc_id"), F.col("row.text")), 11) / F.lit(float(2**53))
     return (
         measured.join(chances, list(DIMENSIONS), "left")
