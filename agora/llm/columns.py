@@ -52,13 +52,31 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once as a compressed table in the shared folder, for reading by column.
+class Scratch:
+    """Compressed tables that one run of an operator writes to the shared folder, for reading by column."""
 
-    Asks the JVM to collect garbage afterwards: Spark deletes the files of finished
-    shuffles only when their objects are collected, and the next step needs the disk.
-    """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: dict[str, str] = {}
+
+    def store(self, df: DataFrame, purpose: str) -> DataFrame:
+        """``df``, written once.
+
+        Asks the JVM to collect garbage afterwards: Spark deletes the files of finished
+        shuffles only when their objects are collected, and the next step needs the disk.
+        """
+        self.paths[purpose] = path = scratch_path(self.spark, purpose)
+        df.write.option("compression", "zstd").parquet(path)
+        self.spark.sparkContext._jvm.System.gc()
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def delete(self, *purposes: str) -> None:
+        """Delete tables of this run that only stored ones were made from."""
+        for purpose in purposes:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.paths.pop(purpose))
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as a compressed table in the shared folder."""
+    return Scratch(df.sparkSession).store(df, purpose)

@@ -19,6 +19,7 @@ singly, each under its own hash, and equal ones merge on the way.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -27,12 +28,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.llm.columns import row_id, stored
+from agora.llm.columns import Scratch, row_id
 
 #: Texts are worked on in slices of about this many bytes.
 SLICE_BYTES = 2_000_000
 #: Segments are indexed together up to about this many bytes, whole anchors at a time.
 INDEX_BYTES = 3_000_000
+#: Anchors are dealt into so many rounds, so that only a part of all segments is exchanged at a time.
+ROUNDS = 4
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
 SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
@@ -300,30 +303,37 @@ def repeated_runs(
     )
     texts = keyed.select("doc", "text_key", "text")
     found = texts.select("doc", "text").mapInArrow(find_anchors(read, window, gram), "anchor bigint, doc bigint, times bigint")
-    found = stored(found, "anchors")
+    scratch = Scratch(docs.sparkSession)
+    found = scratch.store(found, "anchors")
     places = F.sum("times").alias("places")
     again = F.col("first") < F.col("last") if across else F.col("places") > 1
     counted = found.groupBy("anchor").agg(places, F.min("doc").alias("first"), F.max("doc").alias("last")).where(again)
     counted = counted.select("anchor", F.when(F.col("places") > crowd, -F.col("anchor")).otherwise(F.col("anchor")).alias("wanted"))
     wanted = found.join(counted, "anchor").groupBy("doc").agg(F.collect_set("wanted").alias("anchors"))
-    wanted = stored(wanted, "wanted-anchors")
+    wanted = scratch.store(wanted, "wanted-anchors")
+    scratch.delete("anchors")
 
     schema = "doc bigint, text_key bigint, start bigint, size bigint, anchor bigint, segment binary"
     segments = texts.join(wanted, "doc").mapInArrow(cut_segments(read, window, gram), f"{schema}, busy boolean")
-    segments = stored(segments.withColumn("segment_key", F.xxhash64("segment")), "segments")
+    segments = scratch.store(segments.withColumn("segment_key", F.xxhash64("segment")), "segments")
+    scratch.delete("wanted-anchors")
     crowded = segments.where("busy").select("anchor", "segment_key").distinct().groupBy("anchor").count()
-    crowded = stored(crowded.where(F.col("count") > crowd).select("anchor"), "crowded-anchors")
+    crowded = scratch.store(crowded.where(F.col("count") > crowd).select("anchor"), "crowded-anchors")
     segments = segments.drop("busy")
     if not crowded.isEmpty():
         cut = segments.join(crowded, "anchor").select("doc", "text_key", "start", F.col("segment").alias("text"))
         cut = cut.mapInArrow(single_windows(read, window), schema).withColumn("segment_key", F.xxhash64("segment"))
-        segments = segments.join(crowded, "anchor", "left_anti").unionByName(stored(cut, "single-windows"))
+        segments = segments.join(crowded, "anchor", "left_anti").unionByName(scratch.store(cut, "single-windows"))
 
-    different = segments.groupBy("anchor", "segment_key", "segment").agg(F.min("doc").alias("first_doc"), F.count(F.lit(1)).alias("times"))
-    by_anchor = different.repartition("anchor").sortWithinPartitions("anchor")
     schema = "anchor bigint, segment_key bigint, first_doc bigint, times bigint, runs array<bigint>"
-    answers = by_anchor.mapInArrow(index_segments(index, window, across), schema)
-    answers = stored(answers.where("times > 1 or size(runs) > 0"), "answers")
+    answers = []
+    for number in range(ROUNDS):
+        own = segments.where(F.pmod(F.xxhash64("anchor"), F.lit(ROUNDS)) == number)
+        different = own.groupBy("anchor", "segment_key", "segment").agg(F.min("doc").alias("first_doc"), F.count(F.lit(1)).alias("times"))
+        by_anchor = different.repartition("anchor").sortWithinPartitions("anchor")
+        found = by_anchor.mapInArrow(index_segments(index, window, across), schema)
+        answers.append(scratch.store(found.where("times > 1 or size(runs) > 0"), f"answers-{number}"))
+    answers = reduce(DataFrame.union, answers)
 
     whole = F.col("doc") > F.col("first_doc") if across else F.col("times") > 1
     runs = F.when(whole, F.array(F.lit(0), F.col("size"))).otherwise(F.col("runs"))
