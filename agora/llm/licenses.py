@@ -70,6 +70,9 @@ MIN_TEXT_MATCH = 10
 #: Shortest stretch of template words that counts, and the most foreign words between two chained stretches.
 MIN_MATCH = 5
 MAX_GAP = 20
+#: Fewest matching words of a span, unless one of them is a name that ordinary prose does not use.
+MIN_SPAN = 10
+NAMES = "apache cc gnu mozilla mpl noncommercial sharealike".split()
 
 #: Byte after folding: A-Z to lower case, other ASCII characters but letters and digits to a blank.
 FOLDED = np.array([c if c > 127 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower()], np.uint8)
@@ -165,10 +168,11 @@ def licence_automaton() -> LicenceAutomaton:
     return LicenceAutomaton(TEMPLATES, [*texts, *(("", wording) for wording in ORDINARY)])
 
 
-def chained(matches: list[tuple[int, int, frozenset[str]]], sizes: dict[str, int]) -> list[dict]:
+def chained(matches: list[tuple[int, int, frozenset[str]]], sizes: dict[str, int], names: list[int]) -> list[dict]:
     """Spans of chained matches: label, first and last word, and the share of the template or span that is covered.
 
-    A match that several templates hold joins a chain but begins none.
+    A match that several templates hold joins a chain but begins none. A chain needs
+    ``MIN_SPAN`` matching words, or one of the word numbers ``names`` in a match.
     """
     spans = []
     for label in sorted({x for m in matches if len(m[2]) == 1 for x in m[2] if x}):
@@ -185,8 +189,9 @@ def chained(matches: list[tuple[int, int, frozenset[str]]], sizes: dict[str, int
                 words, reached = 0, start
                 for a, b, _ in chain:
                     words, reached = words + max(0, b - max(a, reached)), max(reached, b)
-                score = words / min(max(stop - start, MIN_MATCH), sizes[label])
-                spans.append({"label": label, "start": start, "stop": stop, "score": min(1.0, score)})
+                if words >= MIN_SPAN or any(a <= name < b for name in names for a, b, _ in chain):
+                    score = words / min(max(stop - start, MIN_MATCH), sizes[label])
+                    spans.append({"label": label, "start": start, "stop": stop, "score": min(1.0, score)})
     return spans
 
 
@@ -194,6 +199,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     automaton = licence_automaton()
     bigrams = np.array(sorted({hash_pair(np.array([a, b], np.uint64))[0] for a, b in automaton.bigrams}), np.uint64)
     phrases = [(np.array(word_numbers(p), np.uint64), label) for p, label in PHRASES.items()]
+    known_names = np.array(word_numbers(" ".join(NAMES)), np.uint64)
     for rows, data, offsets in slices(batches):
         symbols = word_symbols(FOLDED[data], offsets)
         values, bounds = symbols.values, symbols.bounds
@@ -218,8 +224,11 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shift = start - int(bounds[row])
             matches[row] += [(a + shift, b + shift, labels) for a, b, labels in automaton.matches(values[start:stop].tolist())]
         results = []
-        for n_words, found, own in zip(np.diff(bounds).tolist(), base, matches):
-            spans = chained(own, automaton.sizes) if own else []
+        for first, n_words, found, own in zip(bounds.tolist(), np.diff(bounds).tolist(), base, matches):
+            spans = []
+            if own:
+                names = np.flatnonzero(np.isin(values[first : first + n_words], known_names)).tolist()
+                spans = chained(own, automaton.sizes, names)
             places = [p for at in found.values() for p in at]
             results.append(
                 {

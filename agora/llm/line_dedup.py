@@ -91,7 +91,7 @@ def remove_shared_lines(docs: DataFrame) -> DataFrame:
     trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(AROUND)))
     filled = F.filter(trimmed, lambda line: line != "")
     hashes = F.transform("filled", lambda line: F.xxhash64(line)).alias("hashes")
-    n_words = F.transform("filled", lambda line: F.size(F.split(line, " "))).alias("n_words")
+    n_words = F.transform("filled", lambda line: F.size(F.split(line, f"[{AROUND}]+"))).alias("n_words")
     lines = keyed.select("doc", "text_key", filled.alias("filled")).select("doc", "text_key", hashes, n_words)
     runs = stored(lines.mapInArrow(_runs, "doc bigint, text_key bigint, first int, last int, hash bigint"), "runs")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from importlib.resources import files
 
@@ -57,6 +58,14 @@ def test_full_licence_texts_get_their_own_label_alone(spark):
     assert found["mit"].labels == found["later part"].labels == ["mit"] and found["notice"].labels == []
 
 
+def test_everyday_sentences_quote_no_licence(spark):
+    plain = ["If a copy of the letter was lost", "in the hope that it will help many people", "You may obtain a copy of the report"]
+    notices = {"Photos licensed under CC BY-SA 4.0.": "cc-by-sa", "subject to the terms of the Mozilla Public License": "mpl"}
+    docs = spark.createDataFrame([(t,) for t in [*plain, *notices]], "text string")
+    found = {r["row"]["text"]: r["scan"].labels for r in licenses.scan_licences(docs).collect()}
+    assert found == {t: [] for t in plain} | {t: [label] for t, label in notices.items()}
+
+
 def test_automaton_finds_the_longest_stretches():
     automaton = licenses.LicenceAutomaton({"x": "a b c d e f g", "y": "q c d e f g h i"})
     words = licenses.word_numbers("z a b c d e f g h i z c d e f g")
@@ -86,6 +95,24 @@ def test_blocks_of_short_lines_go_where_the_lines_first_stood_apart(spark):
     assert kept == {0: x, 1: y, 2: f"{x}\n{y}", 3: ""}
 
 
+def test_removed_lines_are_those_of_plain_search(spark):
+    """Lines of one to twelve words, padded with blanks and tabs, drawn from a small stock."""
+    draw = random.Random(8)
+    stock = [invented(i, i % 12 + 1).replace("\n", "").replace(" ", draw.choice([" ", "   ", " \t "])) for i in range(30)]
+    stock += ["Total" + " " * 13 + "5", "", "  "]
+    docs = [(i, [draw.choice(stock) for _ in range(draw.randint(0, 12))]) for i in range(60)]
+    filled = {i: [line.strip() for line in lines if line.strip()] for i, lines in docs}
+    first: dict[tuple, int] = {}
+    left = {}
+    for i, lines in filled.items():
+        blocks = [(a, b) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1) if len(" ".join(lines[a:b]).split()) >= 10]
+        gone = {n for a, b in blocks if first.setdefault(tuple(lines[a:b]), i) < i for n in range(a, b)}
+        left[i] = [line for n, line in enumerate(lines) if n not in gone]
+    rows = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in docs], "doc_id int, text string")
+    kept = {r["row"]["doc_id"]: r["kept"] for r in line_dedup.remove_shared_lines(rows).collect()}
+    assert {i: [line.strip() for line in text.split("\n") if line.strip()] for i, text in kept.items()} == left
+
+
 def test_quality_rejects_what_strays_from_its_language(spark):
     common = "the of and to in is that it was for on are with as they at be this from have".split()
     draw = np.random.default_rng(5)
