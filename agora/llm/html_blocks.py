@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -18,31 +20,48 @@ ENDS_PARAGRAPH = BLOCK_TAGS - {"html", "body", "li", "dd", "dt", "td", "th", "tr
 ENDS_ALIKE = frozenset("li dd dt td th tr option p".split())
 
 
+class Place(NamedTuple):
+    """An open element: its tag, and what it and those around it are (``in`` a tag) and are called (``named``)."""
+
+    tag: str
+    around: frozenset[str]
+
+
 class Block(NamedTuple):
     text: str
-    path: tuple[tuple[str, str], ...]
-    """(tag, class and id) of the elements around it, from the outside in."""
+    place: Place | None
     linked: int
     """Characters inside links."""
 
 
 class _Reader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, known: frozenset[str] | None) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []
+        self.known = known
+        self.open: list[Place] = []
+        self.n_open: Counter[str] = Counter()
         self.blocks: list[Block] = []
         self.parts: list[str] = []
-        self.path: tuple[tuple[str, str], ...] = ()
+        self.place: Place | None = None
         self.linked = self.silent = self.links = 0
 
+    def inside(self, tag: str, names: str) -> Place:
+        """A new element in the innermost open one, whose set it shares if it adds nothing."""
+        around = self.open[-1].around if self.open else frozenset()
+        own = {f"in {tag}", *(f"named {name}" for name in re.findall("[a-z]+", names))} - around
+        if self.known is not None:
+            own &= self.known
+        return Place(tag, around | own if own else around)
+
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, self.path, self.linked))
+            self.blocks.append(Block(text, self.place, self.linked))
         self.parts, self.linked = [], 0
 
     def _pop(self, start: int) -> None:
         for tag, _ in self.open[start:]:
+            self.n_open[tag] -= 1
             self.silent -= tag in SILENT_TAGS
             self.links -= tag == "a"
         del self.open[start:]
@@ -52,7 +71,7 @@ class _Reader(HTMLParser):
             self.flush()
             if tag in ENDS_PARAGRAPH or tag in ENDS_ALIKE:
                 for i in range(len(self.open) - 1, -1, -1):
-                    outer = self.open[i][0]
+                    outer = self.open[i].tag
                     if outer == "p" and tag in ENDS_PARAGRAPH or outer == tag and tag in ENDS_ALIKE:
                         self._pop(i)
                         break
@@ -62,32 +81,38 @@ class _Reader(HTMLParser):
             self.parts.append(" ")
         if tag not in VOID_TAGS:
             named = " ".join(value for name, value in attrs if value and name in ("class", "id", "role")).lower()
-            self.open.append((tag, named))
+            self.open.append(self.inside(tag, named))
+            self.n_open[tag] += 1
             self.silent += tag in SILENT_TAGS
             self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.flush()
+        if not self.n_open[tag]:
+            return
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 self._pop(i)
                 return
-            if tag not in BLOCK_TAGS and self.open[i][0] in BLOCK_TAGS:
+            if tag not in BLOCK_TAGS and self.open[i].tag in BLOCK_TAGS:
                 return
 
     def handle_data(self, data: str) -> None:
         if not self.silent:
             if not self.parts:
-                self.path = tuple(self.open)
+                self.place = self.open[-1] if self.open else None
             self.parts.append(data)
             if self.links:
                 self.linked += len(data)
 
 
-def leaf_blocks(html: str) -> list[Block]:
-    """The page's text blocks in page order, white space collapsed and character references decoded."""
-    reader = _Reader()
+def leaf_blocks(html: str, known: frozenset[str] | None = None) -> list[Block]:
+    """The page's text blocks in page order, white space collapsed and character references decoded.
+
+    Places tell only what is in ``known``, so that deeply nested elements share few sets.
+    """
+    reader = _Reader(known)
     reader.feed(html)
     reader.close()
     reader.flush()

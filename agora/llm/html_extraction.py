@@ -81,25 +81,17 @@ def labelled_page(seed: int) -> tuple[str, set[str]]:
     return f"<html><head><title>{words(2, 6)}</title></head><body>{before}{article()}{after}</body></html>", main
 
 
-@lru_cache(maxsize=100_000)
-def path_features(path: tuple[tuple[str, str], ...]) -> frozenset[str]:
-    found = {f"in {tag}" for tag, _ in path}
-    found.update(f"named {name}" for _, names in path for name in re.findall(r"[a-z]+", names))
-    if path:
-        found.add(f"directly in {path[-1][0]}")
-    return frozenset(found)
-
-
-def features(blocks: list[Block]) -> list[set[str]]:
-    described = []
+def features(blocks: list[Block]) -> Iterator[set[str]]:
     for block in blocks:
         n_words = block.text.count(" ") + 1
         own = {"any", f"words {min(n_words, 64).bit_length()}", f"linked {4 * block.linked // max(len(block.text), 1)}"}
         own.add("sentence" if block.text[-1] in ".!?:\"'" else "no sentence")
         if "©" in block.text:
             own.add("copyright")
-        described.append(own | path_features(block.path))
-    return described
+        if block.place:
+            own |= block.place.around
+            own.add(f"directly in {block.place.tag}")
+        yield own
 
 
 class BlockModel(NamedTuple):
@@ -107,10 +99,12 @@ class BlockModel(NamedTuple):
 
     weights: dict[str, tuple[float, float]]
     steps: tuple[tuple[float, float], tuple[float, float]]
+    known: frozenset[str]
+    """The features that have weights."""
 
     def main_text(self, html: str) -> str:
         """The blocks labelled main by the best path, joined by line feeds."""
-        blocks = leaf_blocks(html)
+        blocks = leaf_blocks(html, self.known)
         other = main = 0.0
         back = []
         (oo, om), (mo, mm) = self.steps
@@ -129,7 +123,7 @@ class BlockModel(NamedTuple):
 def train(pages: list[tuple[str, set[str]]], sweeps: int = 200, rate: float = 0.1, decay: float = 1e-3) -> BlockModel:
     """Maximum likelihood by gradient ascent (Adam), with the forward-backward algorithm over all pages at once."""
     read = [(blocks, main) for html, main in pages if (blocks := leaf_blocks(html))]
-    described = [features(blocks) for blocks, _ in read]
+    described = [list(features(blocks)) for blocks, _ in read]
     number = {f: i for i, f in enumerate(sorted({f for page in described for own in page for f in own}))}
     n, longest = len(read), max(len(blocks) for blocks, _ in read)
     labels = np.zeros((n, longest), int)
@@ -167,7 +161,8 @@ def train(pages: list[tuple[str, set[str]]], sweeps: int = 200, rate: float = 0.
         scale = 0.999 * scale + 0.001 * gradient**2
         values = values + rate * (momentum / (1 - 0.9**sweep)) / (np.sqrt(scale / (1 - 0.999**sweep)) + 1e-8)
     weights = values[:-4].reshape(-1, 2).tolist()
-    return BlockModel({f: tuple(weights[i]) for f, i in number.items()}, tuple(map(tuple, values[-4:].reshape(2, 2).tolist())))
+    steps = tuple(map(tuple, values[-4:].reshape(2, 2).tolist()))
+    return BlockModel({f: tuple(weights[i]) for f, i in number.items()}, steps, frozenset(number))
 
 
 @lru_cache(maxsize=1)

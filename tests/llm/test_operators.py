@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 from importlib.resources import files
 
@@ -221,3 +222,16 @@ def test_pages_with_odd_rows(spark):
     got = sorted((r["row"]["page_id"], r["text"]) for r in html_extraction.extract_main_text(pages).collect())
     assert got == [(1, "One & two\nThree."), (1, "One & two\nThree."), (2, ""), (3, "")]
     assert [b.text for b in leaf_blocks("<ul><li>a<li>b</ul><script>var t='</p>'</script>c<br>d")] == ["a", "b", "c d"]
+
+
+def test_deeply_nested_and_clashing_pages(spark):
+    model = html_extraction.trained_model()
+    nested = "".join(f'<div class="x{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}">{i}' for i in range(20_000)) + "</section>" * 20_000
+    tracemalloc.start()
+    model.main_text(nested)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    pages = spark.createDataFrame([("a", "b", "<article><p>Words of some length stand here.</p></article>")], "text string, row string, html string")
+    assert [tuple(r["row"]) for r in html_extraction.extract_main_text(pages).collect()] == [("a", "b")]
+    assert html_extraction.extract_main_text(pages.limit(0)).collect() == []
