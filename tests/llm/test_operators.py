@@ -165,11 +165,32 @@ def test_items_are_found_with_small_edits(spark, odd_docs, no_docs):
     assert decontamination.find_test_items(no_docs, items).isEmpty()
 
 
-def test_items_of_one_shingle_are_not_missed():
+def test_items_of_one_shingle_are_not_missed(spark):
     texts = invented(9, 20_000).split()
-    items = decontamination.read_items([(i, " ".join(texts[20 * i : 20 * i + 5])) for i in range(1000)])
-    shingles = Rolling(np.array(licenses.word_numbers(" ".join(texts)), np.uint64)).grams(5)
-    assert {item for _, _, item in decontamination.candidates(shingles, items)} == set(range(1000))
+    items = [(i, " ".join(texts[20 * i : 20 * i + 5])) for i in range(1000)]
+    items = spark.createDataFrame([*items, items[0]], "item_id int, text string")
+    docs = spark.createDataFrame([(1, " ".join(texts)), (2, "")], "doc_id int, text string")
+    found = {r["row"]["doc_id"]: [f["item_id"] for f in r["found"]] for r in decontamination.find_test_items(docs, items).collect()}
+    assert sorted(found[1]) == [0, *range(1000)] and found[2] == []
+
+
+def test_items_found_are_those_of_plain_counting(spark):
+    draw = random.Random(4)
+    pool = [invented(i, draw.randint(3, 70)) for i in range(40)]
+    docs = [(i, " ".join(draw.choices(pool, k=draw.randint(0, 4)) + [invented(100 + i, draw.randint(0, 90))])) for i in range(60)]
+    docs += [(60, docs[5][1]), (None, docs[6][1]), (5, docs[5][1])]
+
+    def shingles(text: str) -> set:
+        words = text.split()
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    def share(item: str, text: str) -> float:
+        return len(shingles(item) & shingles(text)) / max(len(shingles(item)), 1)
+
+    wanted = Counter((d, i) for d, text in docs for i, item in enumerate(pool) if share(item, text) >= 0.8)
+    items = spark.createDataFrame(list(enumerate(pool)), "item_id int, text string")
+    rows = decontamination.find_test_items(spark.createDataFrame(docs, "doc_id int, text string"), items).collect()
+    assert Counter((r["row"]["doc_id"], f["item_id"]) for r in rows for f in r["found"]) == wanted and len(rows) == len(docs)
 
 
 def test_shards_are_even_and_keep_equal_texts_together(spark):
