@@ -20,6 +20,7 @@ from agora.operators import (
 )
 from agora.plans.clean_import import import_clean
 from agora.plans.daily_ingest import run_daily_ingest
+from agora.plans.index_refresh import refresh_index
 from agora.session import DEFAULT_NOW, scratch_path
 from agora.sources import store
 from agora.sources.store import bootstrap_namespace, write_tables
@@ -414,8 +415,12 @@ def _n_docs(posts: DataFrame) -> int:
     return int(search.count_documents(posts).first()["n_docs"])
 
 
-def fulltext_search(spark: SparkSession, root: str, query: str = DEFAULT_QUERY, k: int = 10, require_all: bool = False) -> DataFrame:
-    """Top k posts for a query by TF-IDF score."""
+def fulltext_search(
+    spark: SparkSession, root: str, query: str = DEFAULT_QUERY, k: int = 10, require_all: bool = False, index_at: str | None = None
+) -> DataFrame:
+    """Top k posts for a query by TF-IDF score, from the index stored at ``index_at`` or else straight from the posts."""
+    if index_at:
+        return stored_search.search_index(stored_search.open_index(spark, index_at), query, k, require_all)
     posts = _t(spark, root, "posts")
     return search.fulltext_search(search.fulltext_index(posts), _n_docs(posts), query, k, require_all)
 
@@ -441,6 +446,13 @@ def fulltext_index_store(spark: SparkSession, root: str) -> DataFrame:
     return stored_search.store_index(_t(spark, root, "search_posts"), scratch_path(spark, "search_index")).terms
 
 
+def fulltext_index_refresh_run(spark: SparkSession, root: str) -> DataFrame:
+    """Store the index of the posts and bring it up to date after erasures and new posts; per term its statistics."""
+    users, posts, requests = (_t(spark, root, name) for name in ("users", "posts", "post_requests"))
+    index = stored_search.store_index(posts, scratch_path(spark, "search_index"))
+    return refresh_index(index, users, posts, _erase_ids(spark, root), requests, scratch_path(spark, "refreshed_index")).terms
+
+
 def fulltext_search_ranked_pruned(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top ten posts for every search request, from a stored index."""
     index = stored_search.store_index(_t(spark, root, "search_posts"), scratch_path(spark, "search_index"))
