@@ -21,6 +21,7 @@ from agora.operators import (
 from agora.plans.clean_import import import_clean
 from agora.plans.daily_ingest import run_daily_ingest
 from agora.plans.index_refresh import refresh_index
+from agora.plans.merge_accounts import merge_accounts
 from agora.session import DEFAULT_NOW, scratch_path
 from agora.sources import store
 from agora.sources.store import bootstrap_namespace, write_tables
@@ -478,6 +479,11 @@ def approx_top_terms(spark: SparkSession, root: str) -> DataFrame:
 
 # --- datasets -------------------------------------------------------------------
 
+def merge_accounts_run(spark: SparkSession, root: str) -> DataFrame:
+    """Merge users who share an email and publish the merged tables; every row that was dropped or changed hands."""
+    return merge_accounts(_stored(spark, root), scratch_path(spark, "merged"))
+
+
 def publish_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Write the stored tables to a new folder, audit them there, report rows and findings."""
     has_log = path_exists(spark, table_path(root, "post_logs"))
