@@ -1,7 +1,9 @@
 """Running feeds as Structured Streaming queries with exactly-once table sinks.
 
 A feed is a folder of Parquet files (or one file) read with its declared
-schema; ``max_files`` files make one micro-batch. Jobs either use built-in
+schema. A micro-batch takes all files that have arrived since the last one, or
+``max_files`` at most: each micro-batch reads the stored tables anew, so a backlog
+of many files taken in small steps costs their size once per step. Jobs either use built-in
 stateful operators (deduplication, aggregation, ``applyInPandasWithState``)
 or a ``foreachBatch`` step that judges each micro-batch against the tables
 the previous micro-batches left.
@@ -21,6 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from agora.sources import schemas
 from agora.sources.tables import path_exists
@@ -35,14 +38,15 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def read_feed_stream(spark: SparkSession, path: str, table: str, max_files: int = 1) -> DataFrame:
+def read_feed_stream(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
     """A streaming DataFrame over a feed folder (or single file) with the table's declared schema."""
     source = f"{path}*" if _is_file(spark, path) else path
-    return (
-        spark.readStream.schema(schemas.SCHEMAS[table])
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(source)
-    )
+    return feed_reader(spark, max_files).schema(schemas.SCHEMAS[table]).parquet(source)
+
+
+def feed_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    """A reader whose micro-batches take all files available, or at most ``max_files``."""
+    return spark.readStream if max_files is None else spark.readStream.option("maxFilesPerTrigger", max_files)
 
 
 def run_available(

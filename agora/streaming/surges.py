@@ -29,7 +29,7 @@ def _first_requests(stream: DataFrame, users: DataFrame, posts: DataFrame, likes
 
 
 def stream_like_surge_alerts(
-    spark: SparkSession, users: DataFrame, posts: DataFrame, likes: DataFrame, feed: str, run_dir: str, max_files: int = 1
+    spark: SparkSession, users: DataFrame, posts: DataFrame, likes: DataFrame, feed: str, run_dir: str, max_files: int | None = 1
 ) -> DataFrame:
     """Days and posts with far more new likes than the week before: (day, post_id, n_likes, n_before).
 

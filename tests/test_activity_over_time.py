@@ -72,13 +72,13 @@ def test_late_actions_join_sessions_after_a_restart(spark):
     spark.createDataFrame([(1, 8, 1, hours(15))], like).write.parquet(paths["likes"])
     columns = ("user_id", "n_posts", "n_comments", "n_likes")
     rows = lambda df: sorted(tuple(r[c] for c in columns) for r in df.collect())
-    assert rows(sessions.stream_user_sessions(spark, paths, run_dir)) == [(7, 0, 1, 0), (7, 1, 0, 0), (8, 0, 0, 1), (8, 1, 0, 0)]
+    assert rows(sessions.stream_user_sessions(spark, paths, run_dir, max_files=1)) == [(7, 0, 1, 0), (7, 1, 0, 0), (8, 0, 0, 1), (8, 1, 0, 0)]
     late = spark.createDataFrame([(2, 7, 1, hours(10)), (2, 7, 1, hours(10))], like)
     late.coalesce(1).write.mode("append").parquet(paths["likes"])
     late.coalesce(1).write.mode("append").parquet(paths["likes"])
-    again = sessions.stream_user_sessions(spark, paths, run_dir)
+    again = sessions.stream_user_sessions(spark, paths, run_dir, max_files=1)
     assert rows(again) == [(7, 1, 1, 1), (8, 0, 0, 1), (8, 1, 0, 0)]
-    assert rows(sessions.stream_user_sessions(spark, paths, run_dir)) == rows(again)
+    assert rows(sessions.stream_user_sessions(spark, paths, run_dir, max_files=1)) == rows(again)
 
 
 def test_late_likes_raise_and_withdraw_alerts(spark):
@@ -96,7 +96,7 @@ def test_late_likes_raise_and_withdraw_alerts(spark):
         spark.createDataFrame(table, schema).coalesce(1).write.mode("append").parquet(feed)
 
     def alerts():
-        found = surges.stream_like_surge_alerts(spark, users, posts, likes, feed, run_dir)
+        found = surges.stream_like_surge_alerts(spark, users, posts, likes, feed, run_dir, max_files=1)
         return sorted(((r["day"] - START.date()).days, *r[1:]) for r in found.collect())
 
     arrive((10, 1, range(1, 4)), (10, 2, [1, 2]), (10, 3, [1]), (10, 9, range(1, 9)))

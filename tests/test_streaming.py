@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from agora.operators import counters, erasure, ingest, reports, search
 from agora.sources.tables import load_dataset, read_table
 from agora.streaming import jobs as streams
+from agora.streaming.runner import read_feed_stream, run_available
 from tests.oracle import spark_rows
 
 NOW = datetime(2025, 2, 1, tzinfo=timezone.utc)
@@ -74,7 +75,7 @@ def test_stream_signup_guard_equals_batch(spark, root):
     users, reqs = read_table(spark, root, "users"), read_table(spark, root, "signup_requests")
     folder, files = _split(reqs, "seq")
     run_dir = tempfile.mkdtemp(prefix="run-")
-    got = _run_twice(lambda: streams.stream_signup_guard(spark, users, folder, run_dir), files)
+    got = _run_twice(lambda: streams.stream_signup_guard(spark, users, folder, run_dir, max_files=1), files)
     _same(got, ingest.register_users(users, reqs).verdicts)
 
 
@@ -82,7 +83,7 @@ def test_stream_post_ingest_equals_batch(spark, root):
     users, posts, reqs = (read_table(spark, root, n) for n in ("users", "posts", "post_requests"))
     folder, files = _split(reqs, "seq")
     run_dir = tempfile.mkdtemp(prefix="run-")
-    got = _run_twice(lambda: streams.stream_post_ingest(spark, users, posts, folder, run_dir), files)
+    got = _run_twice(lambda: streams.stream_post_ingest(spark, users, posts, folder, run_dir, max_files=1), files)
     _same(got, ingest.ingest_posts(users, posts, reqs).verdicts)
 
 
@@ -90,7 +91,7 @@ def test_stream_comment_ingest_equals_batch(spark, root):
     users, posts, comments, reqs = (read_table(spark, root, n) for n in ("users", "posts", "comments", "comment_requests"))
     folder, files = _split(reqs, "seq")
     run_dir = tempfile.mkdtemp(prefix="run-")
-    got = _run_twice(lambda: streams.stream_comment_ingest(spark, users, posts, comments, folder, run_dir), files)
+    got = _run_twice(lambda: streams.stream_comment_ingest(spark, users, posts, comments, folder, run_dir, max_files=1), files)
     batch = ingest.ingest_comments(users, posts, comments, reqs)
     _same(got, batch.verdicts)
     live = streams.live_counters(spark, posts, run_dir, "comment_counts", "comment_count")
@@ -101,7 +102,7 @@ def test_stream_like_ingest_equals_batch(spark, root):
     users, posts, likes, reqs = (read_table(spark, root, n) for n in ("users", "posts", "likes", "like_requests"))
     folder, files = _split(reqs, "seq")
     run_dir = tempfile.mkdtemp(prefix="run-")
-    got = _run_twice(lambda: streams.stream_like_ingest(spark, users, posts, likes, folder, run_dir), files)
+    got = _run_twice(lambda: streams.stream_like_ingest(spark, users, posts, likes, folder, run_dir, max_files=1), files)
     batch = ingest.ingest_likes(users, posts, likes, reqs)
     _same(got, batch.verdicts)
     live = streams.live_counters(spark, posts, run_dir, "like_counts", "like_count")
@@ -112,7 +113,7 @@ def test_stream_like_dedup_equals_accepted_pairs(spark, root):
     users, posts, likes, reqs = (read_table(spark, root, n) for n in ("users", "posts", "likes", "like_requests"))
     folder, files = _split(reqs, "seq")
     run_dir = tempfile.mkdtemp(prefix="run-")
-    got = _run_twice(lambda: streams.stream_like_dedup(spark, users, posts, likes, folder, run_dir), files)
+    got = _run_twice(lambda: streams.stream_like_dedup(spark, users, posts, likes, folder, run_dir, max_files=1), files)
     accepted = ingest.ingest_likes(users, posts, likes, reqs).tables["new_likes"].select("user_id", "post_id")
     _same(got, accepted)
 
@@ -122,7 +123,7 @@ def test_stream_friend_guard_equals_batch(spark, root, job):
     users, friends, reqs = (read_table(spark, root, n) for n in ("users", "friends", "friend_requests"))
     folder, files = _split(reqs, "seq")
     run_dir = tempfile.mkdtemp(prefix="run-")
-    got = _run_twice(lambda: job(spark, users, friends, folder, run_dir), files)
+    got = _run_twice(lambda: job(spark, users, friends, folder, run_dir, max_files=1), files)
     _same(got, ingest.ingest_friend_requests(users, friends, reqs).verdicts.select("seq", "verdict"))
 
 
@@ -131,7 +132,7 @@ def test_stream_counters_equal_replay(spark, root, job):
     posts, changes = read_table(spark, root, "posts"), read_table(spark, root, "counter_changes")
     folder, files = _split(changes, "seq")
     run_dir = tempfile.mkdtemp(prefix="run-")
-    got = _run_twice(lambda: job(spark, posts, folder, run_dir), files)
+    got = _run_twice(lambda: job(spark, posts, folder, run_dir, max_files=1), files)
     _same(got, counters.replay_counter_changes(posts, changes))
 
 
@@ -143,13 +144,13 @@ def test_stream_activity_report_equals_batch(spark, root):
     run_dir = tempfile.mkdtemp(prefix="run-")
     for files in (pfiles, lfiles, cfiles):
         _deliver(files, PARTS - 1)
-    streams.stream_activity_report(spark, users, pf, lf, cf, run_dir)
+    streams.stream_activity_report(spark, users, pf, lf, cf, run_dir, max_files=1)
     for files in (pfiles, lfiles, cfiles):
         _deliver(files, PARTS)
     # Redeliver one posts file: its rows must not count twice.
     src = pfiles[0][1]
     os.link(src, os.path.join(pf, "part-999.parquet"))
-    got = streams.stream_activity_report(spark, users, pf, lf, cf, run_dir)
+    got = streams.stream_activity_report(spark, users, pf, lf, cf, run_dir, max_files=1)
     _same(got, reports.user_activity_report(users, posts, likes, comments))
 
 
@@ -157,7 +158,7 @@ def test_stream_fulltext_index_equals_rebuild(spark, root):
     posts = read_table(spark, root, "posts")
     folder, files = _split(posts, "post_id")
     run_dir = tempfile.mkdtemp(prefix="run-")
-    got = _run_twice(lambda: streams.stream_fulltext_index(spark, folder, run_dir), files)
+    got = _run_twice(lambda: streams.stream_fulltext_index(spark, folder, run_dir, max_files=1), files)
     _same(got, search.fulltext_index(posts))
 
 
@@ -166,7 +167,7 @@ def test_stream_erase_users_equals_one_erasure(spark, root):
     reqs = read_table(spark, root, "erase_requests")
     folder, files = _split(reqs, "seq")
     run_dir = tempfile.mkdtemp(prefix="run-")
-    got = _run_twice(lambda: streams.stream_erase_users(spark, ds, folder, run_dir, NOW), files)
+    got = _run_twice(lambda: streams.stream_erase_users(spark, ds, folder, run_dir, NOW, max_files=1), files)
     once = erasure.table_summary(erasure.erase_users(ds, reqs, NOW))
     _same(got, once)
 
@@ -178,6 +179,17 @@ def test_stream_post_delete_log_logs_each_post_once(spark, root):
     run_dir = tempfile.mkdtemp(prefix="run-")
     _deliver(files, PARTS)
     os.link(files[0][1], os.path.join(folder, "part-999.parquet"))
-    got = streams.stream_post_delete_log(spark, folder, run_dir, NOW)
+    got = streams.stream_post_delete_log(spark, folder, run_dir, NOW, max_files=1)
     expected = deleted.select("post_id", F.col("content").alias("post_content"), F.lit(NOW).cast("timestamp").alias("deleted_at"))
     _same(got, expected)
+
+
+def test_backlog_of_files_is_one_micro_batch_unless_limited(spark):
+    rows = spark.range(1, 7).selectExpr("id AS seq", "id AS user_id", "id AS post_id", "current_timestamp() AS created_at")
+    for max_files, expected in ((None, [6]), (1, [2, 2, 2])):
+        folder, files = _split(rows, "seq")
+        _deliver(files, PARTS)
+        sizes = []
+        stream = read_feed_stream(spark, folder, "like_requests", max_files)
+        run_available(stream, tempfile.mkdtemp(prefix="run-"), lambda batch, batch_id: sizes.append(batch.count()))
+        assert sizes == expected
