@@ -130,7 +130,12 @@ def erase_users(ds: Dataset, user_ids: DataFrame, now: datetime) -> Dataset:
 
 
 def table_summary(ds: Dataset) -> DataFrame:
-    """One row per stored table: n_rows, id_sum, and for posts the counter sums."""
+    """One row per stored table: n_rows, id_sum, and for posts the counter sums.
+
+    Large ids of many rows can add up to more than 64 bits hold; such a sum is NULL, and
+    the other figures stand.
+    """
+    total = lambda column: F.sum(F.col(column).cast("decimal(38,0)")).try_cast("bigint")
     parts = []
     for name, key in PRIMARY_KEYS.items():
         df = ds.table(name)
@@ -138,9 +143,9 @@ def table_summary(ds: Dataset) -> DataFrame:
         parts.append(
             df.agg(
                 F.count(F.lit(1)).alias("n_rows"),
-                F.sum(key).cast("bigint").alias("id_sum"),
-                (F.sum("like_count") if is_posts else F.lit(None)).cast("bigint").alias("like_sum"),
-                (F.sum("comment_count") if is_posts else F.lit(None)).cast("bigint").alias("comment_sum"),
+                total(key).alias("id_sum"),
+                (total("like_count") if is_posts else F.lit(None).cast("bigint")).alias("like_sum"),
+                (total("comment_count") if is_posts else F.lit(None).cast("bigint")).alias("comment_sum"),
             ).select(F.lit(name).alias("table_name"), "n_rows", "id_sum", "like_sum", "comment_sum")
         )
     out = parts[0]

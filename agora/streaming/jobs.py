@@ -499,7 +499,7 @@ def _latest_version(spark: SparkSession, versions: str) -> str | None:
 
 
 def stream_erase_users(
-    spark: SparkSession, base: Dataset, feed: str, run_dir: str, now: datetime, max_files: int | None = 1
+    spark: SparkSession, base: Dataset, feed: str, run_dir: str, now: datetime, max_files: int | None = None
 ) -> DataFrame:
     """Erase users as their requests arrive; every micro-batch publishes a new dataset version.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from agora import jobs
 from agora.functions.text import fold, py_fold
-from agora.operators.erasure import erase_users
+from agora.operators.erasure import erase_users, table_summary
 from agora.operators.ingest import ingest_posts, register_users
 from agora.operators.search import fulltext_index
 from agora.operators.validation import dataset_audit
@@ -88,3 +88,10 @@ def test_profile_view_shows_new_users_without_passwords(spark, sf0001):
     assert view.columns == ["user_id", "username", "email", "created_at"]
     assert view.count() > stored.count() and view.agg(F.countDistinct("user_id")).first()[0] == view.count()
     spark.sql("DROP DATABASE profile_view_test CASCADE")
+
+
+def test_summary_stands_when_ids_add_up_to_more_than_64_bits(spark):
+    ds = small_dataset(spark)
+    large = ds.with_tables(users=ds.users.withColumn("user_id", F.col("user_id") + 2**62))
+    found = {row["table_name"]: (row["n_rows"], row["id_sum"]) for row in table_summary(large).collect()}
+    assert found["users"] == (3, None) and found["posts"] == (2, 21)
