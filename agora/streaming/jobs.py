@@ -181,7 +181,7 @@ def live_counters(spark: SparkSession, posts: DataFrame, run_dir: str, table: st
 
 
 def stream_like_dedup(
-    spark: SparkSession, users: DataFrame, posts: DataFrame, likes: DataFrame, feed: str, run_dir: str, max_files: int | None = 1
+    spark: SparkSession, users: DataFrame, posts: DataFrame, likes: DataFrame, feed: str, run_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """Each valid new (user_id, post_id) pair once, appended to a likes sink.
 
