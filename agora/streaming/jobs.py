@@ -142,7 +142,7 @@ def stream_like_ingest(
 
 
 def stream_trending_posts(
-    spark: SparkSession, users: DataFrame, posts: DataFrame, likes: DataFrame, feed: str, run_dir: str, k: int = 10, max_files: int | None = 1
+    spark: SparkSession, users: DataFrame, posts: DataFrame, likes: DataFrame, feed: str, run_dir: str, k: int = 10, max_files: int | None = None
 ) -> DataFrame:
     """Per UTC day, the ``k`` posts that gained the most likes: (day, rank, post_id, n_likes).
 
