@@ -24,7 +24,7 @@ STRETCHES = T.StructType(
 )
 
 
-def stream_user_sessions(spark: SparkSession, feeds: dict[str, str], run_dir: str, max_files: int | None = 1) -> DataFrame:
+def stream_user_sessions(spark: SparkSession, feeds: dict[str, str], run_dir: str, max_files: int | None = None) -> DataFrame:
     """Sessions of every user (user_id, started_at, ended_at, n_posts, n_comments, n_likes) after all input.
 
     ``feeds`` has the path of each kind of action in ``FEEDS``. A micro-batch only writes the
