@@ -54,7 +54,7 @@ def _max_id(*parts: tuple[DataFrame, str]) -> int:
 
 # --- guarded ingestion -------------------------------------------------------------
 
-def stream_signup_guard(spark: SparkSession, users: DataFrame, feed: str, run_dir: str, max_files: int | None = 1) -> DataFrame:
+def stream_signup_guard(spark: SparkSession, users: DataFrame, feed: str, run_dir: str, max_files: int | None = None) -> DataFrame:
     """Sign-up verdicts and ids as register_users gives them; accepted users go to a users sink."""
     ckpt, sink = _dirs(run_dir)
 
