@@ -474,7 +474,7 @@ POSTINGS = T.StructType(
 )
 
 
-def stream_fulltext_index(spark: SparkSession, feed: str, run_dir: str, max_files: int | None = 1) -> DataFrame:
+def stream_fulltext_index(spark: SparkSession, feed: str, run_dir: str, max_files: int | None = None) -> DataFrame:
     """The post search index maintained from a stream of posts; a post delivered twice adds nothing."""
     ckpt, sink = _dirs(run_dir)
     stream = read_feed_stream(spark, feed, "posts", max_files).where(F.col("post_id").isNotNull()).dropDuplicates(["post_id"])
