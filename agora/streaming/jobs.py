@@ -258,7 +258,7 @@ def _judge_pair(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
 
 
 def stream_friend_guard_keyed(
-    spark: SparkSession, users: DataFrame, friends: DataFrame, feed: str, run_dir: str, max_files: int | None = 1
+    spark: SparkSession, users: DataFrame, friends: DataFrame, feed: str, run_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """Friend-request verdicts across micro-batches, as ingest_friend_requests gives them.
 
@@ -546,7 +546,7 @@ def stream_post_delete_log(spark: SparkSession, deletions: str, run_dir: str, no
 
 
 def stream_friend_guard(
-    spark: SparkSession, users: DataFrame, friends: DataFrame, feed: str, run_dir: str, max_files: int | None = 1
+    spark: SparkSession, users: DataFrame, friends: DataFrame, feed: str, run_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """Friend-request verdicts across micro-batches, as ingest_friend_requests gives them.
 
