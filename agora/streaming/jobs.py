@@ -70,7 +70,7 @@ def stream_signup_guard(spark: SparkSession, users: DataFrame, feed: str, run_di
 
 
 def stream_post_ingest(
-    spark: SparkSession, users: DataFrame, posts: DataFrame, feed: str, run_dir: str, max_files: int | None = 1
+    spark: SparkSession, users: DataFrame, posts: DataFrame, feed: str, run_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """Post verdicts and ids as ingest_posts gives them; accepted posts go to a posts sink."""
     ckpt, sink = _dirs(run_dir)
