@@ -86,7 +86,7 @@ def stream_post_ingest(
 
 
 def stream_comment_ingest(
-    spark: SparkSession, users: DataFrame, posts: DataFrame, comments: DataFrame, feed: str, run_dir: str, max_files: int | None = 1
+    spark: SparkSession, users: DataFrame, posts: DataFrame, comments: DataFrame, feed: str, run_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """Comment verdicts and ids as ingest_comments gives them.
 

@@ -11,6 +11,7 @@ import os
 import tempfile
 import time
 from datetime import datetime, timezone
+from inspect import signature
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from agora.operators import counters, erasure, ingest, reports, search
 from agora.sources.tables import load_dataset, read_table
 from agora.streaming import jobs as streams
+from agora.streaming import sessions, surges
 from agora.streaming.runner import read_feed_stream, run_available
 from tests.oracle import spark_rows
 
@@ -193,3 +195,9 @@ def test_backlog_of_files_is_one_micro_batch_unless_limited(spark):
         stream = read_feed_stream(spark, folder, "like_requests", max_files)
         run_available(stream, tempfile.mkdtemp(prefix="run-"), lambda batch, batch_id: sizes.append(batch.count()))
         assert sizes == expected
+
+
+def test_jobs_take_a_backlog_at_once_by_default():
+    jobs = [job for name, job in vars(streams).items() if name.startswith("stream_")]
+    jobs += [sessions.stream_user_sessions, surges.stream_like_surge_alerts]
+    assert all(signature(job).parameters["max_files"].default is None for job in jobs)
