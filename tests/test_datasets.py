@@ -95,3 +95,11 @@ def test_summary_stands_when_ids_add_up_to_more_than_64_bits(spark):
     large = ds.with_tables(users=ds.users.withColumn("user_id", F.col("user_id") + 2**62))
     found = {row["table_name"]: (row["n_rows"], row["id_sum"]) for row in table_summary(large).collect()}
     assert found["users"] == (3, None) and found["posts"] == (2, 21)
+
+
+def test_users_with_very_large_ids_are_erased(spark):
+    ds, where = small_dataset(spark), scratch_path(spark, "large-ids")
+    publish_dataset(ds.with_tables(users=ds.users.withColumn("user_id", F.col("user_id") + 2**62)), where)
+    spark.createDataFrame([(1, 2**62 + 3, NOW)], SCHEMAS["erase_requests"]).write.parquet(table_path(where, "erase_requests"))
+    found = {row["table_name"]: (row["n_rows"], row["id_sum"]) for row in jobs.erase_users(spark, where).collect()}
+    assert found["users"] == (2, None) and found["posts"] == (2, 21)
