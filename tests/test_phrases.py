@@ -80,6 +80,13 @@ def test_corrections_equal_comparing_every_term(spark):
     assert {r["typed"]: r["term"] for r in found.collect()} == {t: e for t, e in expected.items() if e}
 
 
+def test_terms_are_compared_without_gathering_all_pairs(spark):
+    typed = spark.createDataFrame([("bycicle",)], "typed string")
+    near = spelling._reached(typed, spark.createDataFrame([("bicycle", 2), ("bicycles", 1), ("tricycle", 1)], "term string, n_posts bigint"), 2)
+    assert {r["term"] for r in near.collect()} == {"bicycle"}
+    assert "Aggregate" not in near._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_mistyped_searches_find_what_was_meant(spark):
     posts = spark.createDataFrame(POSTS + [(10, "bicycle repair"), (11, "bicycle bicycle")], "post_id bigint, content string")
     stored = stored_search.store_index(posts, scratch_path(spark, "typo-test"))
