@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from agora.session import checkpoint_root
 
-#: Friends of one person that a task pairs with all the others at a time.
-FRIENDS_PER_BLOCK = 1000
+#: People with more friends than this are popular: their friends meet as groups, not in pairs.
+MANY_FRIENDS = 200
 
 
 def friendships(users: DataFrame, friends: DataFrame) -> DataFrame:
@@ -36,26 +36,49 @@ def home_feed(users: DataFrame, posts: DataFrame, friends: DataFrame, k: int = 2
 
 
 def friend_suggestions(users: DataFrame, friends: DataFrame, k: int = 10) -> DataFrame:
-    """Per user, the ``k`` people with whom they share the most friends and have no edge of any status.
+    """Per user, the ``k`` people with whom they share the most friends and have no edge of any status."""
+    checkpoint_root(users.sparkSession)
+    links = friendships(users, friends).select("user_id", "friend_id").checkpoint()
+    linked = friends.select("user_id", F.col("friend_id").alias("suggested_id")).union(friends.select("friend_id", "user_id"))
+    candidates = _candidates(links, linked, k).join(linked, ["user_id", "suggested_id"], "left_anti")
+    common = candidates.groupBy("user_id", "suggested_id").agg(F.max("n_common").alias("n_common"))
+    best = Window.partitionBy("user_id").orderBy(F.col("n_common").desc(), "suggested_id")
+    ranked = common.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("user_id", "rank", "suggested_id", "n_common")
+
+
+def _candidates(links: DataFrame, linked: DataFrame, k: int) -> DataFrame:
+    """(user_id, suggested_id, n_common) with at least the ``k`` best unlinked people of every user.
 
-    Two people share a friend if both appear in that friend's list, so each list is paired
-    with itself. Long lists are cut into blocks that different tasks pair, and each pair
-    of people is counted once, for both of them.
+    The friends of a person with few friends are paired, and such pairs have all their
+    common friends counted. Those of a popular person would be far too many pairs, but most
+    of them share nobody else. So users with the same popular friends form a circle, which
+    has one list of people with whom its members share the most of these. A member looks
+    no further down that list than people linked to them can fill it. People who share
+    other friends too are listed with fewer than they have, and once more among the pairs.
     """
-    checkpoint_root(users.sparkSession)
-    links = friendships(users, friends).select(F.col("user_id").alias("shared_id"), F.col("friend_id").alias("low")).checkpoint()
-    blocks = links.groupBy("shared_id").agg(F.ceil(F.count(F.lit(1)) / FRIENDS_PER_BLOCK).cast("int").alias("n_blocks"))
-    sized = links.join(blocks, "shared_id")
-    dealt = sized.select("shared_id", "low", F.pmod(F.xxhash64("low"), "n_blocks").cast("int").alias("block"))
-    copied = sized.select("shared_id", F.col("low").alias("high"), F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"))
-    common = dealt.join(copied, ["shared_id", "block"]).where("low < high").groupBy("low", "high").agg(F.count(F.lit(1)).alias("n_common"))
-    linked = friends.select(F.least("user_id", "friend_id").alias("low"), F.greatest("user_id", "friend_id").alias("high"))
+    popular = links.groupBy("friend_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MANY_FRIENDS).select("friend_id")
+    of_popular = links.join(popular, "friend_id", "left_semi")
+    circles = of_popular.groupBy("user_id").agg(F.sort_array(F.collect_list("friend_id")).alias("popular")).checkpoint()
+
+    few = links.join(popular, "friend_id", "left_anti")
+    pairs = few.select("friend_id", F.col("user_id").alias("low")).join(few.select("friend_id", F.col("user_id").alias("high")), "friend_id")
+    pairs = pairs.where("low < high").groupBy("low", "high").agg(F.count(F.lit(1)).alias("n_few"))
+    for side in ("low", "high"):
+        pairs = pairs.join(circles.select(F.col("user_id").alias(side), F.col("popular").alias(f"{side}_popular")), side, "left")
+    n_popular = F.coalesce(F.array_size(F.array_intersect("low_popular", "high_popular")), F.lit(0))
     both_ways = F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("high").alias("b")), F.struct(F.col("high").alias("a"), F.col("low").alias("b"))))
-    candidates = common.join(linked, ["low", "high"], "left_anti").select(both_ways.alias("pair"), "n_common")
-    best = Window.partitionBy("user_id").orderBy(F.col("n_common").desc(), "suggested_id")
-    return (
-        candidates.select(F.col("pair.a").alias("user_id"), F.col("pair.b").alias("suggested_id"), "n_common")
-        .withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= k)
-        .select("user_id", "rank", "suggested_id", "n_common")
-    )
+    paired = pairs.select(both_ways.alias("pair"), (F.col("n_few") + n_popular).alias("n_common")).select("pair.a", "pair.b", "n_common")
+
+    depth = linked.groupBy("user_id").agg((F.count(F.lit(1)) + k + 1).alias("depth"))
+    named = circles.groupBy("popular").agg(F.min("user_id").alias("circle"))
+    members = circles.join(named, "popular").join(depth, "user_id").select("circle", "user_id", "depth").checkpoint()
+    seats = named.select("circle", F.explode("popular").alias("friend_id"))
+    near = seats.join(seats.withColumnRenamed("circle", "other"), "friend_id").groupBy("circle", "other").agg(F.count(F.lit(1)).alias("n_common"))
+    near = near.join(members.groupBy("circle").agg(F.max("depth").alias("deepest")), "circle")
+    in_circle = F.row_number().over(Window.partitionBy("circle").orderBy("user_id"))
+    placed = members.select(F.col("circle").alias("other"), F.col("user_id").alias("suggested_id"), in_circle.alias("place"))
+    in_list = F.row_number().over(Window.partitionBy("circle").orderBy(F.col("n_common").desc(), "suggested_id"))
+    lists = near.join(placed, "other").where("place <= deepest").withColumn("place", in_list).where("place <= deepest")
+    listed = members.join(lists.select("circle", "suggested_id", "n_common", "place"), "circle").where("place <= depth AND user_id <> suggested_id")
+    return paired.toDF("user_id", "suggested_id", "n_common").union(listed.select("user_id", "suggested_id", "n_common"))
