@@ -1,13 +1,14 @@
 """Phrase search: posts in which a request's words stand next to each other, in order.
 
-The phrase index is a table of postings with places: ``word``, ``post_id`` and the array
-``places`` at which the word stands in the post, counted in words from 0. It is sorted by
-word, so that a search reads only the row groups of its own words. Words are folded as
-search terms are, but of any length, since a phrase may hold short ones.
-
-A search starts from each phrase's rarest word. Every place of it proposes one start
-of the phrase; the places of the other words then confirm or refuse these starts. Common
-words therefore only meet the posts that hold the rare one.
+The phrase index is a table of postings with places: ``word``, the ``next`` word (NULL after
+the last one), ``post_id`` and the array ``places`` at which the two stand in the post, counted
+in words from 0. It is sorted by word, so that a search reads only the row groups of its own
+words. Words are folded as search terms are, but of any length, since a phrase may hold short ones.
+
+A search starts from each phrase's rarest pair of neighbouring words. Every place of it
+proposes one start of the phrase; the places of the other pairs then confirm or refuse these
+starts. Common words therefore only meet the posts that hold the rare pair: two words that
+stand in many posts each are seldom neighbours.
 """
 
 from __future__ import annotations
@@ -21,14 +22,12 @@ from pyspark.sql import functions as F
 from agora.functions.text import TERM_PATTERN, fold
 from agora.session import checkpoint_root
 
-PLACES = "word string, post_id bigint, places array<int>"
-WORDS = "word string, n_posts bigint"
+PLACES = "word string, next string, post_id bigint, places array<int>"
 
 
 @dataclass(frozen=True)
 class PhraseIndex:
     places: DataFrame
-    words: DataFrame
 
 
 def words_of(text: Column | str) -> Column:
@@ -36,11 +35,17 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(fold(text), F.lit(TERM_PATTERN), F.lit(0))
 
 
+def _with_next(words: str) -> Column:
+    """Each of ``words`` as a struct of the word and the ``next`` one, NULL for the last."""
+    return F.transform(words, lambda word, i: F.struct(word.alias("word"), F.get(words, i + 1).alias("next")))
+
+
 def word_places(posts: DataFrame) -> DataFrame:
-    """(word, post_id, places) of ``posts`` (post_id, content), ``places`` in ascending order."""
+    """(word, next, post_id, places) of ``posts`` (post_id, content), ``places`` in ascending order."""
     held = posts.where("post_id IS NOT NULL AND content IS NOT NULL")
-    single = held.select("post_id", F.posexplode(words_of("content")).alias("place", "word"))
-    return single.groupBy("word", "post_id").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    texts = held.select("post_id", words_of("content").alias("words"))
+    single = texts.select("post_id", F.posexplode(_with_next("words")).alias("place", "pair")).select("post_id", "place", "pair.*")
+    return single.groupBy("word", "next", "post_id").agg(F.sort_array(F.collect_list("place")).alias("places"))
 
 
 def store_phrase_index(posts: DataFrame, location: str) -> PhraseIndex:
@@ -49,51 +54,52 @@ def store_phrase_index(posts: DataFrame, location: str) -> PhraseIndex:
     Ranges run over word and post, so that a very common word is spread over several files.
     """
     checkpoint_root(posts.sparkSession)
-    places = word_places(posts).checkpoint()
-    ordered = places.repartitionByRange("word", "post_id").sortWithinPartitions("word", "post_id")
+    ordered = word_places(posts).checkpoint().repartitionByRange("word", "post_id").sortWithinPartitions("word", "post_id")
     ordered.write.parquet(os.path.join(location, "places"))
-    places.groupBy("word").agg(F.count(F.lit(1)).alias("n_posts")).write.parquet(os.path.join(location, "words"))
     return open_phrase_index(posts.sparkSession, location)
 
 
 def open_phrase_index(spark: SparkSession, location: str) -> PhraseIndex:
     """The index that :func:`store_phrase_index` wrote to ``location``."""
-    return PhraseIndex(
-        spark.read.schema(PLACES).parquet(os.path.join(location, "places")),
-        spark.read.schema(WORDS).parquet(os.path.join(location, "words")),
-    )
+    return PhraseIndex(spark.read.schema(PLACES).parquet(os.path.join(location, "places")))
 
 
 def _starts(offset: str) -> Column:
-    """Where a phrase would start if its word number ``offset`` stood at each of ``places``."""
-    return F.filter(F.transform("places", lambda place: place - F.col(offset)), lambda start: start >= 0)
+    """Where a phrase would start if its pair number ``offset`` stood at each of ``places``."""
+    return F.array_distinct(F.filter(F.transform("places", lambda place: place - F.col(offset)), lambda start: start >= 0))
 
 
 def _matches(index: PhraseIndex, phrases: DataFrame) -> DataFrame:
     """(phrase_id, post_id, n_matches) of ``phrases`` (phrase_id, words)."""
-    asked = phrases.select("phrase_id", F.size("words").alias("n_words"), F.posexplode("words").alias("offset", "word"))
-    known = asked.join(index.words, "word").checkpoint()
-    rarest = F.min_by(F.struct("offset", "word"), F.struct("n_posts", "offset")).alias("first")
-    complete = known.groupBy("phrase_id", "n_words").agg(F.count(F.lit(1)).alias("n_known"), rarest).where("n_known = n_words")
-    first = complete.select("phrase_id", "n_words", "first.*")
-    proposed = first.join(index.places, "word").select("phrase_id", "n_words", "offset", "post_id", _starts("offset").alias("starts"))
+    single = phrases.where(F.size("words") == 1).select("phrase_id", F.col("words")[0].alias("word"))
+    holding = single.join(index.places, "word").groupBy("phrase_id", "post_id").agg(F.sum(F.size("places")).alias("n_matches"))
+
+    pair = ["word", "next"]
+    asked = phrases.select("phrase_id", (F.size("words") - 1).alias("n_pairs"), F.posexplode(_with_next("words")).alias("offset", "pair"))
+    asked = asked.select("phrase_id", "n_pairs", "offset", "pair.*").where("next IS NOT NULL").checkpoint()
+    held = index.places.join(asked.select(*pair).distinct(), pair, "left_semi").checkpoint()
+    known = asked.join(held.groupBy(*pair).agg(F.count(F.lit(1)).alias("n_posts")), pair)
+    rarest = F.min_by(F.struct("offset", *pair), F.struct("n_posts", "offset")).alias("first")
+    complete = known.groupBy("phrase_id", "n_pairs").agg(F.count(F.lit(1)).alias("n_known"), rarest).where("n_known = n_pairs")
+    first = complete.select("phrase_id", "n_pairs", "first.*")
+    proposed = first.join(held, pair).select("phrase_id", "n_pairs", "offset", "post_id", _starts("offset").alias("starts"))
     proposed = proposed.where(F.size("starts") > 0).checkpoint()
 
-    others = known.select("phrase_id", "word", F.col("offset").alias("at"))
-    held = index.places.join(known.where("n_words > 1").select("word").distinct(), "word", "left_semi")
+    others = asked.select("phrase_id", *pair, F.col("offset").alias("at"))
     confirmed = (
-        proposed.join(others, "phrase_id")
+        proposed.where("n_pairs > 1")
+        .join(others, "phrase_id")
         .where("offset <> at")
-        .join(held, ["word", "post_id"])
-        .select("phrase_id", "n_words", "post_id", F.explode(F.array_intersect("starts", _starts("at"))).alias("start"))
-        .groupBy("phrase_id", "n_words", "post_id", "start")
+        .join(held, [*pair, "post_id"])
+        .select("phrase_id", "n_pairs", "post_id", F.explode(F.array_intersect("starts", _starts("at"))).alias("start"))
+        .groupBy("phrase_id", "n_pairs", "post_id", "start")
         .agg(F.count(F.lit(1)).alias("n_confirmed"))
-        .where("n_confirmed = n_words - 1")
+        .where("n_confirmed = n_pairs - 1")
         .groupBy("phrase_id", "post_id")
         .agg(F.count(F.lit(1)).alias("n_matches"))
     )
-    single = proposed.where("n_words = 1").select("phrase_id", "post_id", F.size("starts").cast("bigint").alias("n_matches"))
-    return single.unionByName(confirmed)
+    of_two = proposed.where("n_pairs = 1").select("phrase_id", "post_id", F.size("starts").cast("bigint").alias("n_matches"))
+    return holding.unionByName(of_two).unionByName(confirmed)
 
 
 def phrase_search(index: PhraseIndex, queries: DataFrame, k: int = 10) -> DataFrame:

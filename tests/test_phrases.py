@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from agora.operators import phrases, spelling, stored_search
 from agora.session import scratch_path
@@ -48,6 +49,16 @@ def test_single_words_empty_requests_and_repeats(spark, index):
     assert found == [[(1, 3), (2, 2)], [], [], [], [(1, 3), (2, 2)], [(2, 1)], [(1, 1)]]
 
 
+def test_posts_with_common_words_apart_are_not_proposed(spark, monkeypatch):
+    posts = [(n, "common filler word" if n % 2 else "word common") for n in range(200)] + [(200, "a common word")]
+    stored = phrases.store_phrase_index(spark.createDataFrame(posts, "post_id bigint, content string"), scratch_path(spark, "apart-test"))
+    looked_at, starts = spark.sparkContext.accumulator(0), phrases._starts
+    seen = F.udf(lambda places: looked_at.add(1) or places, "array<int>")
+    monkeypatch.setattr(phrases, "_starts", lambda offset: F.transform(seen(starts(offset)), lambda start: start))
+    assert search(spark, stored, "common word") == [[(200, 1)]]
+    assert 0 < looked_at.value < 10
+
+
 def test_searching_filters_words_in_the_scan(spark, index):
     plan = index.places.where("word = 'cat'")._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(word,cat)" in plan
