@@ -82,6 +82,19 @@ def test_daily_run_keeps_the_log_and_the_audit(spark, sf0001):
     assert {r["table_name"] for r in spark.read.parquet(f"{run}/audit.parquet").collect()} >= {"users", "post_logs"}
 
 
+def test_feeds_write_only_new_rows_and_counters_count_them(spark, sf0001):
+    run = scratch_path(spark, "run")
+    accepted = {r["feed"]: r["n_rows"] for r in run_daily_ingest(spark, sf0001, run).where("verdict = 'ACCEPTED'").collect()}
+    before, after = load_dataset(spark, sf0001), load_dataset(spark, f"{run}/published")
+    written = {name: spark.read.parquet(table_path(f"{run}/new", name)) for name in ("users", "posts", "comments", "likes", "friends")}
+    feeds = ("signup_requests", "post_requests", "comment_requests", "like_requests", "friend_requests")
+    assert [table.count() for table in written.values()] == [accepted[feed] for feed in feeds]
+    for counter, name in (("like_count", "likes"), ("comment_count", "comments")):
+        known = before.posts.unionByName(written["posts"]).where(F.col(counter).isNotNull())
+        raised = known.agg(F.sum(counter)).first()[0] + written[name].join(known, "post_id", "left_semi").count()
+        assert after.posts.agg(F.sum(counter)).first()[0] == raised
+
+
 def test_profile_view_shows_new_users_without_passwords(spark, sf0001):
     view = jobs.profile_view_current(spark, sf0001, "profile_view_test")
     stored = spark.read.parquet(table_path(sf0001, "users"))
