@@ -8,6 +8,8 @@ and clean data gives no rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,15 @@ from agora.sources.tables import Dataset
 CHECKED_TABLES = ("users", "posts", "comments", "likes", "friends")
 
 
+#: Rows that one task of the audit of a published dataset sorts or groups at a time.
+ROWS_PER_TASK = 500_000
+
+
+def _dealt(df: DataFrame, n_rows: int | None, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` in parts of limited size if its number of rows is known."""
+    return df if n_rows is None else df.repartition(math.ceil(max(n_rows, 1) / ROWS_PER_TASK), *keys)
+
+
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -69,12 +80,12 @@ def check_lengths(tables: dict) -> DataFrame:
     return _union_all(parts)
 
 
-def _repeats(df: DataFrame, key_cols, row_id: str, table: str, key_name: str) -> DataFrame:
+def _repeats(df: DataFrame, key_cols, row_id: str, table: str, key_name: str, n_rows: int | None) -> DataFrame:
     cond = F.lit(True)
     for c in key_cols:
         cond = cond & F.col(c).isNotNull()
     return (
-        df.where(cond)
+        _dealt(df.where(cond).select(*{*key_cols, row_id}), n_rows, *key_cols)
         .groupBy(*key_cols)
         .agg(F.count(F.lit(1)).alias("n_rows"), F.min(row_id).alias("first_row_id"))
         .where(F.col("n_rows") > 1)
@@ -87,38 +98,42 @@ def _repeats(df: DataFrame, key_cols, row_id: str, table: str, key_name: str) ->
     )
 
 
-def check_unique_keys(tables: dict) -> DataFrame:
+def check_unique_keys(tables: dict, n_rows: dict | None = None) -> DataFrame:
     """(table_name, key_name, first_row_id, n_rows) per key value held by two or more rows.
 
     Usernames and emails compare case- and accent-insensitively (spaces
     count); the like pair is (user_id, post_id). Each key is one grouped
     aggregation with partial aggregation, so a hot value costs one row per
-    task before the shuffle.
+    task before the shuffle. With the ``n_rows`` of each table, large ones are
+    grouped in parts of limited size.
     """
-    parts = []
+    parts, known = [], n_rows or {}
     for name in _present(tables, PRIMARY_KEYS):
         key = PRIMARY_KEYS[name]
-        parts.append(_repeats(tables[name], [key], key, name, key))
+        parts.append(_repeats(tables[name], [key], key, name, key, known.get(name)))
     if "users" in _present(tables):
         u = tables["users"]
         for col in ("username", "email"):
             keyed = u.select("user_id", identity_key(col).alias("_k"))
-            parts.append(_repeats(keyed, ["_k"], "user_id", "users", col))
+            parts.append(_repeats(keyed, ["_k"], "user_id", "users", col, known.get("users")))
     if "likes" in _present(tables):
-        parts.append(_repeats(tables["likes"], ["user_id", "post_id"], "like_id", "likes", "user_post"))
+        parts.append(_repeats(tables["likes"], ["user_id", "post_id"], "like_id", "likes", "user_post", known.get("likes")))
     return _union_all(parts)
 
 
-def check_foreign_keys(tables: dict) -> DataFrame:
-    """(table_name, column_name, row_id, missing_id) for each non-NULL reference without a parent."""
-    parts = []
+def check_foreign_keys(tables: dict, n_rows: dict | None = None) -> DataFrame:
+    """(table_name, column_name, row_id, missing_id) for each non-NULL reference without a parent.
+
+    With the ``n_rows`` of each table, large ones are compared in parts of limited size.
+    """
+    parts, known = [], n_rows or {}
     for child, col, parent, pcol in FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue
         parents = tables[parent].where(F.col(pcol).isNotNull()).select(F.col(pcol).alias(col))
+        references = tables[child].where(F.col(col).isNotNull()).select(*{PRIMARY_KEYS[child], col})
         parts.append(
-            tables[child]
-            .where(F.col(col).isNotNull())
+            _dealt(references, known.get(child), col)
             .join(parents, col, "left_anti")
             .select(
                 F.lit(child).alias("table_name"),
@@ -233,7 +248,11 @@ def dataset_audit(ds: Dataset | dict, quarantine_path: str | None = None) -> Dat
 
 
 def publish_audit(tables: dict) -> DataFrame:
-    """(table_name, n_findings) of the not-null, length, unique-key and foreign-key checks, post log included."""
-    checks = (check_not_null, check_lengths, check_unique_keys, check_foreign_keys)
-    parts = [check(tables).select("table_name") for check in checks]
+    """(table_name, n_findings) of the not-null, length, unique-key and foreign-key checks, post log included.
+
+    ``tables`` are stored ones, whose rows are quickly counted.
+    """
+    n_rows = {name: table.count() for name, table in tables.items()}
+    checks = [check_not_null(tables), check_lengths(tables), check_unique_keys(tables, n_rows), check_foreign_keys(tables, n_rows)]
+    parts = [check.select("table_name") for check in checks]
     return _union_all(parts).groupBy("table_name").agg(F.count(F.lit(1)).cast("bigint").alias("n_findings"))

@@ -13,6 +13,7 @@ from agora.functions.text import fold, py_fold
 from agora.operators.erasure import erase_users, table_summary
 from agora.operators.ingest import ingest_posts, register_users
 from agora.operators.search import fulltext_index
+from agora.operators import validation
 from agora.operators.validation import dataset_audit
 from agora.plans.daily_ingest import run_daily_ingest
 from agora.session import scratch_path
@@ -95,6 +96,16 @@ def test_feeds_write_only_new_rows_and_counters_count_them(spark, sf0001):
         assert after.posts.agg(F.sum(counter)).first()[0] == raised
 
 
+def test_published_tables_are_audited_in_parts_of_limited_size(spark, monkeypatch):
+    monkeypatch.setattr(validation, "ROWS_PER_TASK", 2)
+    tables = small_dataset(spark).tables()
+    tables["users"] = tables["users"].union(tables["users"].limit(1))
+    tables["likes"] = tables["likes"].withColumn("post_id", F.lit(99).cast("bigint"))
+    keys = validation.check_unique_keys({"users": tables["users"]}, {"users": 4})
+    assert "REPARTITION_BY_NUM" in keys._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in validation.publish_audit(tables).collect()} == {("users", 3), ("likes", 1)}
+
+
 def test_profile_view_shows_new_users_without_passwords(spark, sf0001):
     view = jobs.profile_view_current(spark, sf0001, "profile_view_test")
     stored = spark.read.parquet(table_path(sf0001, "users"))
