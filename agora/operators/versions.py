@@ -37,6 +37,12 @@ def _digests(table: DataFrame, key: str) -> DataFrame:
     return table.groupBy(_range(key)).agg(F.struct(F.count(F.lit(1)), *sums).alias("digest"))
 
 
+def _comparable(table: DataFrame, row: str = "") -> list[Column]:
+    """The columns of ``table``, texts as digests: equal only if the texts are, and short enough to exchange."""
+    texts = {name for name, kind in table.dtypes if kind == "string"}
+    return [(F.unhex(F.md5(F.col(row + c))) if c in texts else F.col(row + c)).alias(c) for c in table.columns]
+
+
 def table_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """(row_id, change, changed_columns, new) for every row that differs; ``new`` is its later version as a struct.
 
@@ -47,14 +53,14 @@ def table_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     old, new = _digests(before, key), _digests(after, key).withColumnRenamed("digest", "new_digest")
     differing = old.join(new, "id_range", "full").where(~F.col("digest").eqNullSafe(F.col("new_digest"))).select("id_range")
 
-    def rows(table: DataFrame, name: str) -> DataFrame:
-        packed = table.select(F.col(key).alias("row_id"), _range(key), F.struct(*columns).alias(name))
+    def rows(table: DataFrame, name: str, values: list) -> DataFrame:
+        packed = table.select(F.col(key).alias("row_id"), _range(key), F.struct(*values).alias(name))
         return packed.join(differing, "id_range", "left_semi").drop("id_range")
 
-    both = rows(before, "old").join(rows(after, "new"), "row_id", "full")
+    both = rows(before, "old", _comparable(before)).join(rows(after, "new", columns), "row_id", "full")
     change = F.when(F.col("old").isNull(), ADDED).when(F.col("new").isNull(), REMOVED).otherwise(CHANGED)
-    same = lambda c: F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
-    names = F.concat_ws(",", *[F.when(~same(c), F.lit(c)) for c in columns])
+    new_values = zip(columns, _comparable(after, "new."))
+    names = F.concat_ws(",", *[F.when(~F.col(f"old.{c}").eqNullSafe(value), F.lit(c)) for c, value in new_values])
     found = both.select("row_id", change.alias("change"), names.alias("changed_columns"), "new").where("changed_columns <> ''")
     return found.withColumn("changed_columns", F.when(F.col("change") == CHANGED, F.col("changed_columns")))
 

@@ -28,6 +28,14 @@ def test_changes_name_rows_and_columns(spark):
         after[7][0]: ("CHANGED", "a,b", after[7]),  # a value that only moved to another column
         after[2000][0]: ("CHANGED", "n", after[2000]),
     }
+
+
+def test_earlier_texts_are_exchanged_as_digests(spark):
+    old, new = (spark.createDataFrame([(1, text, None, 1)], COLUMNS) for text in ("Text", "text"))
+    changes = versions.table_changes(old, new, "id")
+    assert [r["changed_columns"] for r in changes.collect()] == ["a"]
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    assert "md5(cast(a#" in next(row for row in plan.splitlines() if " AS old#" in row)
     caught_up = versions.catch_up(old, changes, "id")
     assert caught_up.exceptAll(new).isEmpty() and new.exceptAll(caught_up).isEmpty()
     assert versions.table_changes(new, new, "id").isEmpty()
