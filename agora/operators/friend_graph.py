@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from agora.operators.feeds import friendships
 from agora.session import checkpoint_root
 
+PAIR = ["low", "high"]
 LAST, NOW, NEXT = 2, 1, 0  # how long ago a search reached a user
+FEW = 100  # friends whom both sides of a search may meet in the same step
 
 
 def _links(users: DataFrame, friends: DataFrame) -> DataFrame:
@@ -28,39 +30,68 @@ def _pair_distances(links: DataFrame, pairs: DataFrame) -> DataFrame:
     """(low, high, distance) of the ``pairs`` of different users that a chain of friends links.
 
     A search spreads from both users of a pair, a whole step at a time on the side whose
-    outermost users have fewer friends. It ends when a step reaches the outermost
-    users of the other side, or nobody new. Only the last two steps are kept: no friend of
-    the outermost users can have been reached earlier. So a pair costs little even if one
-    of its users, or someone in between, has very many friends.
+    outermost users have fewer friends, and on the other side as well if those have ``FEW``
+    friends at most. It ends when the two sides meet or a step reaches nobody new. Only the
+    last two steps of a side are kept: no friend of the outermost users can have been
+    reached earlier. So a pair costs little even if one of its users, or someone in
+    between, has very many friends.
     """
     ends = F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("low").alias("user")), F.struct(F.lit(1).alias("side"), F.col("high").alias("user"))))
     sizes = links.select(F.col("friend").alias("user"), "n_friends").distinct()
-    reached = pairs.select("low", "high", ends.alias("end")).select("low", "high", "end.*").join(sizes, "user")
-    reached = reached.select("low", "high", "user", "side", F.lit(NOW).alias("age"), "n_friends").checkpoint()
-    found, steps = [], 0
-    pair = ["low", "high"]
+    start = pairs.select(*PAIR, ends.alias("end")).select(*PAIR, "end.*").join(sizes, "user")
+    start = start.withColumns({"age": F.lit(NOW), "steps": F.lit(0), "met": F.lit(None).cast("int")})
+    searches, found = _plan_step(_by_pair(start)).checkpoint(), []
     while True:
-        steps += 1
-        width = lambda side: F.sum(F.when((F.col("side") == side) & (F.col("age") == NOW), F.col("n_friends"))).alias(f"width_{side}")
-        both = reached.groupBy(*pair).agg(width(0), width(1)).where("width_0 IS NOT NULL AND width_1 IS NOT NULL")
-        grows = both.select(*pair, F.when(F.col("width_0") <= F.col("width_1"), 0).otherwise(1).alias("grows"))
-        open_ = reached.join(grows, pair)
-        outermost = open_.where((F.col("side") == F.col("grows")) & (F.col("age") == NOW)).drop("n_friends")
-        step = outermost.join(links, "user").select(*pair, F.col("friend").alias("user"), "side", F.lit(NEXT).alias("age"), "n_friends", "grows")
-        new, old = F.col("age") == NEXT, F.col("age") != NEXT
-        met = F.bool_or(new) & F.bool_or(old & (F.col("side") != F.col("grows")))
-        known = F.min(F.when(old, F.struct("side", "age")))
-        merged = open_.unionByName(step).groupBy(*pair, "user", "grows").agg(met.alias("met"), known.alias("known"), F.first("n_friends").alias("n_friends"))
-        merged = merged.checkpoint()
-        if merged.isEmpty():
+        found.append(searches.where("distance IS NOT NULL").select(*PAIR, "distance"))
+        reached = searches.where("distance IS NULL").drop("distance")
+        if reached.isEmpty():
             break
-        linked = merged.where("met").select(*pair).distinct()
-        found.append(linked.withColumn("distance", F.lit(steps)))
-        side = F.coalesce("known.side", "grows")
-        aged = F.when(side == F.col("grows"), F.coalesce("known.age", F.lit(NEXT)) + 1).otherwise(F.col("known.age"))
-        reached = merged.join(linked, pair, "left_anti").select(*pair, "user", side.alias("side"), aged.alias("age"), "n_friends")
-        reached = reached.where(F.col("age") <= LAST)
-    return reduce(DataFrame.union, found) if found else pairs.select(*pair, F.lit(None).cast("int").alias("distance")).limit(0)
+        searches = _plan_step(_take_step(links, reached)).checkpoint()
+    return reduce(DataFrame.union, found).distinct()
+
+
+def _by_pair(reached: DataFrame) -> DataFrame:
+    """``reached`` partitioned by pair; the number is given, as Spark would merge small partitions into ones that take much memory to sort."""
+    return reached.repartition(int(reached.sparkSession.conf.get("spark.sql.shuffle.partitions")), *PAIR)
+
+
+def _plan_step(reached: DataFrame) -> DataFrame:
+    """The searches that go on, with the sides that take the next step, and the ``distance`` of the pairs that ``met``.
+
+    ``reached`` is partitioned by pair, so that nothing is shuffled.
+    """
+    of_pair = Window.partitionBy(*PAIR)
+    width = lambda side: F.sum(F.when((F.col("side") == side) & (F.col("age") == NOW), F.col("n_friends"))).over(of_pair)
+    known = reached.withColumns({"distance": F.min("met").over(of_pair), "width_0": width(0), "width_1": width(1)})
+    goes_on = F.col("distance").isNull() & F.col("width_0").isNotNull() & F.col("width_1").isNotNull() & (F.col("age") <= LAST)
+    narrow = F.when(F.col("width_0") <= F.col("width_1"), 0).otherwise(1).alias("narrow")
+    both = (F.greatest("width_0", "width_1") <= FEW).alias("both")
+    return known.where((F.col("met") == F.col("distance")) | goes_on).select(*PAIR, "user", "side", "age", "n_friends", "steps", narrow, both, "distance")
+
+
+def _take_step(links: DataFrame, reached: DataFrame) -> DataFrame:
+    """``reached`` after the planned step; ``met`` is the length of a chain through a user whom both sides have reached."""
+    grows = lambda side: F.col("both") | (side == F.col("narrow"))
+    outermost = reached.where(grows(F.col("side")) & (F.col("age") == NOW)).drop("n_friends")
+    step = outermost.join(links, "user").withColumns({"user": F.col("friend"), "age": F.lit(NEXT)}).select(*reached.columns)
+    new = F.col("age") == NEXT
+    merged = _by_pair(reached.union(step)).groupBy(*PAIR, "user", "steps", "narrow", "both").agg(
+        F.max(F.when(~new, F.col("side"))).alias("old_side"),
+        F.max(F.when(~new, F.col("age"))).alias("old_age"),
+        F.bool_or(new & (F.col("side") == 0)).alias("new_0"),
+        F.bool_or(new & (F.col("side") == 1)).alias("new_1"),
+        F.first("n_friends").alias("n_friends"),
+    )
+    met_old = F.when(F.col("old_side") == 0, F.col("new_1")).when(F.col("old_side") == 1, F.col("new_0"))
+    met_new = F.col("old_side").isNull() & F.col("new_0") & F.col("new_1")
+    side = F.coalesce("old_side", F.when(F.col("new_0"), 0).otherwise(1))
+    return merged.select(
+        *PAIR, "user", "n_friends",
+        side.alias("side"),
+        F.when(grows(side), F.coalesce("old_age", F.lit(NEXT)) + 1).otherwise(F.col("old_age")).alias("age"),
+        (F.col("steps") + F.when(F.col("both"), 2).otherwise(1)).alias("steps"),
+        F.when(met_old, F.col("steps") + 1).when(met_new, F.col("steps") + 2).alias("met"),
+    )
 
 
 def friend_distances(users: DataFrame, friends: DataFrame, requests: DataFrame) -> DataFrame:

@@ -63,6 +63,17 @@ def test_distances_equal_searching_from_each_user(spark, tables, neighbours):
     assert max(d for _, _, d in expected.values() if d) > 15
 
 
+def test_long_chains_are_searched_from_both_ends_at_once(spark, monkeypatch):
+    users = spark.range(41).withColumnRenamed("id", "user_id")
+    chain = spark.createDataFrame([(i, i, i + 1, "accepted") for i in range(40)], FRIENDS)
+    requests = spark.createDataFrame([(1, 0, 40), (2, 39, 0)], "seq bigint, user_id bigint, friend_id bigint")
+    frame, steps = type(users), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *args: steps.append(1) or checkpoint(self, *args))
+    assert {r["seq"]: r["distance"] for r in friend_distances(users, chain, requests).collect()} == {1: 40, 2: 39}
+    assert len(steps) < 30
+
+
 def test_nobody_knows_anybody(spark, tables):
     requests = spark.createDataFrame([(1, 10, 11), (2, 10, 10)], "seq bigint, user_id bigint, friend_id bigint")
     found = friend_distances(tables[0], tables[1].limit(0), requests).collect()
