@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agora.functions.text import TERM_PATTERN, fold
+from agora.operators.search import in_sorted_parts
 from agora.session import checkpoint_root
 
 PLACES = "word string, next string, post_id bigint, places array<int>"
@@ -54,8 +55,8 @@ def store_phrase_index(posts: DataFrame, location: str) -> PhraseIndex:
     Ranges run over word and post, so that a very common word is spread over several files.
     """
     checkpoint_root(posts.sparkSession)
-    ordered = word_places(posts).checkpoint().repartitionByRange("word", "post_id").sortWithinPartitions("word", "post_id")
-    ordered.write.parquet(os.path.join(location, "places"))
+    places = word_places(posts).checkpoint()
+    in_sorted_parts(places, places.count(), "word", "post_id").write.parquet(os.path.join(location, "places"))
     return open_phrase_index(posts.sparkSession, location)
 
 
