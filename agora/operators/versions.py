@@ -2,7 +2,9 @@
 
 Ids are given out in order, so new rows sit together at the end of a table and most of
 its id ranges stay as they were. Both versions are therefore first reduced to one digest
-per range of ids. Only ranges whose digests differ are compared row by row.
+per range of ids. Only ranges whose digests differ are compared row by row. These are
+written down first: Spark then knows how few they are and leaves out all other rows where
+it reads them, instead of exchanging both versions to find the rows to compare.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agora.session import scratch_path
 from agora.sources import schemas
 from agora.sources.tables import empty_table, load_dataset
 
@@ -37,6 +40,15 @@ def _digests(table: DataFrame, key: str) -> DataFrame:
     return table.groupBy(_range(key)).agg(F.struct(F.count(F.lit(1)), *sums).alias("digest"))
 
 
+def _differing_ranges(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """The id ranges in which the two versions differ, as a stored table."""
+    old, new = _digests(before, key), _digests(after, key).withColumnRenamed("digest", "new_digest")
+    differing = old.join(new, "id_range", "full").where(~F.col("digest").eqNullSafe(F.col("new_digest")))
+    location = scratch_path(before.sparkSession, "differing-ranges")
+    differing.select("id_range").write.parquet(location)
+    return before.sparkSession.read.schema("id_range bigint").parquet(location)
+
+
 def _comparable(table: DataFrame, row: str = "") -> list[Column]:
     """The columns of ``table``, texts as digests: equal only if the texts are, and short enough to exchange."""
     texts = {name for name, kind in table.dtypes if kind == "string"}
@@ -50,8 +62,7 @@ def table_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     joined by commas; NULL equals NULL and text is compared exactly.
     """
     columns = after.columns
-    old, new = _digests(before, key), _digests(after, key).withColumnRenamed("digest", "new_digest")
-    differing = old.join(new, "id_range", "full").where(~F.col("digest").eqNullSafe(F.col("new_digest"))).select("id_range")
+    differing = _differing_ranges(before, after, key)
 
     def rows(table: DataFrame, name: str, values: list) -> DataFrame:
         packed = table.select(F.col(key).alias("row_id"), _range(key), F.struct(*values).alias(name))

@@ -75,3 +75,11 @@ def test_rows_of_unknown_users_block_no_delete(spark):
     listed = spark.createDataFrame([(1,), (1,), (2,), (9,), (None,)], "user_id bigint")
     found = check_delete_restrict({"users": users, "posts": posts}, listed).collect()
     assert [tuple(r) for r in found] == [(1, "posts", "user_id", 2)]
+
+
+def test_ranges_that_are_equal_are_left_out_before_rows_are_exchanged(spark):
+    old = spark.range(10_000).selectExpr("id", "id % 7 AS a")
+    changes = versions.table_changes(old, old.selectExpr("id", "CASE WHEN id = 5000 THEN 99 ELSE a END AS a"), "id")
+    assert [tuple(r)[:3] for r in changes.collect()] == [(5000, "CHANGED", "a")]
+    plan = changes._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "BroadcastHashJoin [id_range" in plan and "hashpartitioning(id_range" not in plan
