@@ -59,23 +59,20 @@ def check_not_null(tables: dict) -> DataFrame:
 
 
 def check_lengths(tables: dict) -> DataFrame:
-    """(table_name, column_name, row_id, actual, allowed) for strings over their declared size."""
+    """(table_name, column_name, row_id, actual, allowed) for strings over their declared size; each table is read once."""
     parts = []
-    for (name, col), (limit, unit) in LENGTH_LIMITS.items():
-        if name not in tables or tables[name] is None:
-            continue
-        measure = F.octet_length(col) if unit == BYTES else F.length(col)
+    for name in _present(tables, dict.fromkeys(table for table, _ in LENGTH_LIMITS)):
+        too_long = []
+        for (table, col), (limit, unit) in LENGTH_LIMITS.items():
+            if table == name:
+                actual = (F.octet_length(col) if unit == BYTES else F.length(col)).cast("bigint")
+                found = F.struct(F.lit(col).alias("column_name"), actual.alias("actual"), F.lit(limit).cast("bigint").alias("allowed"))
+                too_long.append(F.when(actual > limit, found))
         parts.append(
             tables[name]
-            .select(F.col(PRIMARY_KEYS[name]).alias("row_id"), measure.cast("bigint").alias("actual"))
-            .where(F.col("actual") > limit)
-            .select(
-                F.lit(name).alias("table_name"),
-                F.lit(col).alias("column_name"),
-                F.col("row_id").cast("bigint"),
-                "actual",
-                F.lit(limit).cast("bigint").alias("allowed"),
-            )
+            .where(F.coalesce(*too_long).isNotNull())
+            .select(F.col(PRIMARY_KEYS[name]).cast("bigint").alias("row_id"), F.explode(F.array_compact(F.array(*too_long))).alias("found"))
+            .select(F.lit(name).alias("table_name"), "found.column_name", "row_id", "found.actual", "found.allowed")
         )
     return _union_all(parts)
 
@@ -247,12 +244,12 @@ def dataset_audit(ds: Dataset | dict, quarantine_path: str | None = None) -> Dat
     return findings.groupBy("table_name", "check").agg(F.count(F.lit(1)).cast("bigint").alias("n_findings"))
 
 
-def publish_audit(tables: dict) -> DataFrame:
+def publish_audit(tables: dict, n_rows: dict | None = None) -> DataFrame:
     """(table_name, n_findings) of the not-null, length, unique-key and foreign-key checks, post log included.
 
-    ``tables`` are stored ones, whose rows are quickly counted.
+    ``tables`` are stored ones. Their rows are counted unless ``n_rows`` tells how many each has.
     """
-    n_rows = {name: table.count() for name, table in tables.items()}
+    n_rows = n_rows or {name: table.count() for name, table in tables.items()}
     checks = [check_not_null(tables), check_lengths(tables), check_unique_keys(tables, n_rows), check_foreign_keys(tables, n_rows)]
     parts = [check.select("table_name") for check in checks]
     return _union_all(parts).groupBy("table_name").agg(F.count(F.lit(1)).cast("bigint").alias("n_findings"))

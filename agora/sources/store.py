@@ -12,8 +12,9 @@ a location only after publishing returns.
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from agora.sources import schemas
@@ -45,21 +46,12 @@ def _remove_own(spark: SparkSession, path: str) -> None:
 
 
 def write_tables(tables: dict[str, DataFrame], location: str, mode: str = "errorifexists") -> dict[str, int]:
-    """Write each table as ``<location>/<name>.parquet``; returns rows written per table."""
-    spark = None
+    """Write each table as ``<location>/<name>.parquet``; returns rows written per table, counted as they are written."""
+    counts = {}
     for name, df in tables.items():
-        df.write.mode(mode).parquet(table_path(location, name))
-        spark = df.sparkSession
-    # One job counts every written table (Parquet footers answer most of it).
-    parts = [
-        spark.read.parquet(table_path(location, name)).select(F.lit(name).alias("t")).groupBy("t").count()
-        for name in tables
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    counts = {name: 0 for name in tables}
-    counts.update({r["t"]: r["count"] for r in union.collect()})
+        written = Observation()
+        df.observe(written, F.count(F.lit(1)).alias("n_rows")).write.mode(mode).parquet(table_path(location, name))
+        counts[name] = written.get["n_rows"]
     return counts
 
 
@@ -99,7 +91,7 @@ def publish_dataset(
         if audit is None:
             from agora.operators.validation import publish_audit
 
-            audit = publish_audit
+            audit = partial(publish_audit, n_rows=counts)
         findings = {r["table_name"]: r["n_findings"] for r in audit(written).collect()}
         if strict and any(findings.values()):
             raise PublishError(f"audit found problems: {findings}")

@@ -106,6 +106,24 @@ def test_published_tables_are_audited_in_parts_of_limited_size(spark, monkeypatc
     assert {tuple(r) for r in validation.publish_audit(tables).collect()} == {("users", 3), ("likes", 1)}
 
 
+def test_rows_are_counted_while_they_are_written(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda self: pytest.fail("stored rows are read again to count them"))
+    ds = small_dataset(spark)
+    users = ds.users.union(ds.users.limit(1))
+    report = publish_dataset(ds.with_tables(users=users, posts=ds.posts.where("false")), scratch_path(spark, "counted-rows"))
+    found = {r["table_name"]: (r["n_rows"], r["n_findings"]) for r in report.collect()}
+    assert found["users"] == (len(users.collect()), 3) and found["posts"][0] == 0
+
+
+def test_lengths_are_checked_in_one_scan_per_table(spark):
+    ds, where = small_dataset(spark), scratch_path(spark, "long-texts")
+    long = F.when(F.col("user_id") == 1, F.repeat(F.lit("đ"), 101))
+    publish_dataset(ds.with_tables(users=ds.users.withColumns({"username": long, "email": long})), where)
+    found = validation.check_lengths({"users": load_dataset(spark, where).users})
+    assert {tuple(r) for r in found.collect()} == {("users", "username", 1, 101, 50), ("users", "email", 1, 101, 100)}
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
 def test_profile_view_shows_new_users_without_passwords(spark, sf0001):
     view = jobs.profile_view_current(spark, sf0001, "profile_view_test")
     stored = spark.read.parquet(table_path(sf0001, "users"))
