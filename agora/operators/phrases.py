fulltext_phrase_search: split texts into words in parts of limited size

Symptom: fulltext_phrase_search spilled to disk while building its index, because each task gathered and sorted all words of its input file split, then shuffled them one row per word.
Evidence: on 600,000 posts, with 8 cores and 1.8 GB of memory, that step spilled 1,220 MB and shuffled 525 of the run's 1,038 MB.
Fix: the texts are dealt out by post in parts of about 1 MB before they are split, so a task holds few words however large the table is, and only texts are shuffled.
Effect: at 1 GB of input CPU 1730 -> 1213 s, shuffle 4.08 -> 2.63 GB, spill 1.97 -> 0.00 GB, read 1.22 -> 1.44 GB, longest task 57 -> 7 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 9294 -> 7209 s, shuffle 39.87 -> 31.62 GB, spill 8.92 -> 0.00 GB, read 7.41 -> 8.74 GB, longest task 142 -> 13 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1528 -> 1424 s, shuffle 4.08 -> 2.63 GB, spill 1.97 -> 0.00 GB, read 1.22 -> 1.44 GB, longest task 51 -> 8 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -23,6 +23,9 @@ from agora.functions.text import TERM_PATTERN, fold
 from agora.operators.search import in_sorted_parts
 from agora.session import checkpoint_root
 
+#: Text that a task splits into words at a time.
+BYTES_PER_PART = 1_000_000
+
 PLACES = "word string, next string, post_id bigint, places array<int>"
 
 
@@ -42,9 +45,16 @@ def _with_next(words: str) -> Column:
 
 
 def word_places(posts: DataFrame) -> DataFrame:
-    """(word, next, post_id, places) of ``posts`` (post_id, content), ``places`` in ascending order."""
-    held = posts.where("post_id IS NOT NULL AND content IS NOT NULL")
-    texts = held.select("post_id", words_of("content").alias("words"))
+    """(word, next, post_id, places) of ``posts`` (post_id, content), ``places`` in ascending order.
+
+    The texts are dealt out by post in parts of limited size before they are split into words.
+    A part holds all words of its posts, so that only texts are exchanged, and no task gathers
+    more words for a larger table.
+    """
+    held = posts.where("post_id IS NOT NULL AND content IS NOT NULL").select("post_id", "content")
+    size = held.agg(F.sum(F.octet_length("content").cast("bigint"))).first()[0] or 0
+    dealt = held.repartition(2 + size // BYTES_PER_PART, "post_id")
+    texts = dealt.select("post_id", words_of("content").alias("words"))
     single = texts.select("post_id", F.posexplode(_with_next("words")).alias("place", "pair")).select("post_id", "place", "pair.*")
     return single.groupBy("word", "next", "post_id").agg(F.sort_array(F.collect_list("place")).alias("places"))
 

@@ -59,6 +59,16 @@ def test_posts_with_common_words_apart_are_not_proposed(spark, monkeypatch):
     assert 0 < looked_at.value < 10
 
 
+def test_words_are_gathered_in_parts_of_limited_size(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "BYTES_PER_PART", 20)
+    repeated = spark.createDataFrame([*POSTS, (3, "the cat"), (None, "the cat")], "post_id bigint, content string")
+    places = phrases.word_places(repeated)
+    found = {(r["word"], r["next"]): r["places"] for r in places.where("post_id = 3").collect()}
+    assert found == {("sat", "cat"): [0], ("cat", "the"): [1], ("the", None): [2], ("the", "cat"): [0], ("cat", None): [1]}
+    plan = places._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "REPARTITION_BY_NUM" in plan and places.rdd.getNumPartitions() > 5
+
+
 def test_searching_filters_words_in_the_scan(spark, index):
     plan = index.places.where("word = 'cat'")._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(word,cat)" in plan
